@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyward.session import build_session
+from tests.messy import MessyClinic
+from tests.support import write_clinic
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,24 @@ def clinic() -> str:
 @pytest.fixture(scope="session")
 def small_clinic() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def messy_clinic(tmp_path_factory) -> str:
+    return MessyClinic(seed=1).write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_clinic(tmp_path_factory) -> str:
+    return write_clinic(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def make_clinic(tmp_path_factory):
+    """Write the given records as a new folder of tables."""
+    return lambda **records: write_clinic(tmp_path_factory.mktemp("clinic"), **records)
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
