@@ -54,7 +54,8 @@ class BillingHistory:
 
     def start_from(self, billing: DataFrame) -> None:
         """Write each bill of the snapshot as its first version, unless the history exists."""
-        self._versions.create(billing.withColumns({"version_no": F.lit(1), "is_current": F.lit(True)}))
+        first_versions = billing.withColumns({"version_no": F.lit(1), "is_current": F.lit(True)})
+        self._versions.create(first_versions)
 
     def apply(self, changes: DataFrame) -> None:
         """Add a batch of changes. A late one takes its place in time and renumbers what follows."""

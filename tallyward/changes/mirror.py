@@ -26,8 +26,11 @@ class Mirror:
         """Write the snapshot as the first content, unless the copy exists already."""
         self._stored.create(snapshot)
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply inserts, updates and deletes. Only the rows that they change are written."""
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Apply inserts, updates and deletes. Only the rows that they change are written.
+
+        The snapshot is version 0. A merge is skipped if its ``version`` was already written.
+        """
         key = self.table.key
         applied = (
             self._stored.read()
@@ -39,7 +42,7 @@ class Mirror:
             .join(applied, key, "left")
             .filter(F.isnull("applied") | (change_order() > F.col("applied")))
         )
-        self._stored.upsert(newer)
+        self._stored.upsert(newer, version=version)
 
     def read(self) -> DataFrame:
         return self._stored.read().filter(leaves_a_row()).select(self.table.columns)

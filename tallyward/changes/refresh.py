@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.changes.feed import ChangeLog, apply_changes
 from tallyward.operators.relational import first_label, union_all
+from tallyward.operators.skew import join_skewed
 from tallyward.schema import ENCOUNTER_CHANGES, ENCOUNTERS
 from tallyward.sources.files import child
 from tallyward.sources.raw import RawLayer
@@ -17,16 +18,21 @@ from tallyward.staging.rules import VISIT_KEY, stage_encounters
 
 
 def visit_keys_of(encounter_ids: DataFrame, *states: DataFrame) -> DataFrame:
-    """The visit keys that some encounters have in any of several states of the table.
+    """The visit keys that some distinct encounters have in any of several states of the table.
 
     A change can alter which encounter is staged only under these keys. They are stored, so that
     later joins know their true size and can leave the large tables unshuffled if they are few.
     """
     narrow = union_all(state.select("encounter_id", *VISIT_KEY) for state in states)
-    concerned = narrow.join(encounter_ids.distinct(), "encounter_id", "left_semi")
+    concerned = narrow.join(encounter_ids, "encounter_id", "left_semi")
     return materialize(concerned.select(VISIT_KEY).dropna().distinct())
 
 
+def encounters_under(keys: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The raw encounters, repeats included, that have one of some visit keys."""
+    return join_skewed(encounters, keys, VISIT_KEY, "left_semi", spread_by="encounter_id")
+
+
 def visit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Visits that were 'added', 'removed' or 'changed', with their latest values."""
 
@@ -61,14 +67,15 @@ class RefreshedVisits:
         """
         raw = self.snapshot
         self._staged.create(stage_encounters(raw.encounters, raw.patients))
-        stored = self._staged.read()
-        current = apply_changes(raw.encounters, self._log.record(changes), ENCOUNTERS)
-
-        keys = visit_keys_of(changes.select("encounter_id"), stored, current)
-        restaged = stage_encounters(current.join(keys, VISIT_KEY, "left_semi"), raw.patients)
-        differences = materialize(
-            visit_differences(stored.join(keys, VISIT_KEY, "left_semi"), restaged)
-        )
+        stored, logged = self._staged.read(), self._log.record(changes)
+
+        keys = visit_keys_of(changes.select("encounter_id").distinct(), stored, logged)
+        current = apply_changes(encounters_under(keys, raw.encounters), logged, ENCOUNTERS)
+        # The log also holds rows of earlier batches, whose keys are not being restaged.
+        candidates = materialize(current.join(keys, VISIT_KEY, "left_semi"))
+        before = stored.join(keys, VISIT_KEY, "left_semi")
+        after = stage_encounters(candidates, raw.patients)
+        differences = materialize(visit_differences(before, after))
         self._staged.upsert(differences, deleted=F.col("action") == "removed")
         return differences
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.changes.feed import ChangeLog, apply_changes
-from tallyward.changes.refresh import visit_keys_of
+from tallyward.changes.refresh import encounters_under, visit_keys_of
 from tallyward.functions.numbers import money, money_sum
 from tallyward.operators.relational import union_all
 from tallyward.reports.monthly import (
@@ -19,7 +19,8 @@ from tallyward.schema import BILLING, BILLING_CHANGES, ENCOUNTER_CHANGES, ENCOUN
 from tallyward.sources.files import child
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.stored import KeyedTable
-from tallyward.staging.rules import VISIT_KEY, bill_visits, stage_encounters
+from tallyward.sources.workspace import materialize
+from tallyward.staging.rules import bill_visits, join_encounters, staged_visits
 
 
 class RestatedRevenue:
@@ -45,11 +46,12 @@ class RestatedRevenue:
         visit_changes = self._visit_log.record(encounter_changes)
         bill_changes = self._bill_log.record(billing_changes)
 
-        keys = self._concerned_visits(visit_changes, bill_changes)
-        encounters = apply_changes(raw.encounters, visit_changes, ENCOUNTERS)
-        billing = apply_changes(raw.billing, bill_changes, BILLING)
-        was = self._revenue(raw.encounters.join(keys, VISIT_KEY, "left_semi"), raw.billing)
-        now = self._revenue(encounters.join(keys, VISIT_KEY, "left_semi"), billing)
+        encounters, billing = self._concerned_rows(visit_changes, bill_changes)
+        was = self._revenue(encounters, billing)
+        now = self._revenue(
+            apply_changes(encounters, visit_changes, ENCOUNTERS),
+            apply_changes(billing, bill_changes, BILLING),
+        )
 
         # The stored months take part with no weight, so that those now empty are found and removed.
         restated = add_up_months((self._original(), 1), (was, -1), (now, 1), (self.read(), 0))
@@ -63,15 +65,14 @@ class RestatedRevenue:
         sides = {"before": self._original(), "after": self.read()}
         both = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
 
-        def of(side: str, column: str):
+        def of(side: str, column: str) -> Column:
             return F.when(F.col("side") == side, F.col(column)).otherwise(0)
 
+        visits = (F.sum(of(side, "total_encounters")).alias(f"encounters_{side}") for side in sides)
+        revenues = (money_sum(of(side, "total_revenue")).alias(f"revenue_{side}") for side in sides)
         return (
             both.groupBy(MONTHLY_KEY)
-            .agg(
-                *(F.sum(of(side, "total_encounters")).alias(f"encounters_{side}") for side in sides),
-                *(money_sum(of(side, "total_revenue")).alias(f"revenue_{side}") for side in sides),
-            )
+            .agg(*visits, *revenues)
             .withColumn("revenue_change", money(F.col("revenue_after") - F.col("revenue_before")))
         )
 
@@ -79,15 +80,26 @@ class RestatedRevenue:
         return self._months.read(before=1)
 
     def _revenue(self, encounters: DataFrame, billing: DataFrame) -> DataFrame:
-        visits = stage_encounters(encounters, self.snapshot.patients)
+        visits = staged_visits(encounters, self.snapshot.patients)
         return monthly_revenue_by_payer(bill_visits(visits, billing))
 
-    def _concerned_visits(self, visit_changes: DataFrame, bill_changes: DataFrame) -> DataFrame:
-        """Visit keys of changed encounters, and of encounters that a changed bill is or was for."""
+    def _concerned_rows(
+        self, visit_changes: DataFrame, bill_changes: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The part of the snapshot's encounters and bills whose revenue the changes can alter.
+
+        That is every changed encounter and every one that a changed bill is or was for, together
+        with their repeats, and all the bills of these.
+        """
         raw = self.snapshot
         changed_bills = bill_changes.select("billing_id").distinct()
         replaced_bills = raw.billing.join(changed_bills, "billing_id", "left_semi")
-        ids = union_all(
-            rows.select("encounter_id") for rows in (visit_changes, bill_changes, replaced_bills)
-        )
-        return visit_keys_of(ids, raw.encounters, visit_changes)
+        touched = _encounter_ids(visit_changes, bill_changes, replaced_bills)
+        keys = visit_keys_of(touched, raw.encounters, visit_changes)
+        encounters = materialize(encounters_under(keys, raw.encounters))
+        billed = materialize(_encounter_ids(encounters, visit_changes))
+        return encounters, materialize(join_encounters(raw.billing, billed, "left_semi"))
+
+
+def _encounter_ids(*frames: DataFrame) -> DataFrame:
+    return union_all(rows.select("encounter_id") for rows in frames).distinct()

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import as_column
@@ -65,9 +65,9 @@ def fit(cases: DataFrame, label: str) -> PipelineModel:
     return Pipeline(stages=[hashing, regression]).fit(weighted)
 
 
-def load(target: str) -> PipelineModel:
+def load(spark: SparkSession, target: str) -> PipelineModel:
     """The model that ``train_and_test`` stored in a folder."""
-    return PipelineModel.load(child(target, "model"))
+    return PipelineModel.read().session(spark).load(child(target, "model"))
 
 
 def score(model: PipelineModel, cases: DataFrame) -> DataFrame:
@@ -111,6 +111,7 @@ def train_and_test(cases: DataFrame, label: str, target: str) -> DataFrame:
     cases = materialize(cases)
     fit(cases.filter(~F.col("held_out")), label).write().overwrite().save(child(target, "model"))
     held_out = cases.filter("held_out").drop("held_out")
-    predictions = write_table(score(load(target), held_out), target, "predictions")
+    model = load(cases.sparkSession, target)
+    predictions = write_table(score(model, held_out), target, "predictions")
     write_table(quality(predictions, label), target, "quality")
     return predictions

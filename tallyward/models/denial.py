@@ -27,7 +27,7 @@ def described_patients(staging: StagingLayer) -> DataFrame:
 
 
 def denial_cases(staging: StagingLayer, cutoff: date, reason: str = DENIAL_REASON) -> DataFrame:
-    """Patients with a discharge date and reason. Those discharged from ``cutoff`` on are held out."""
+    """Patients with a discharge date and reason. Discharges from ``cutoff`` on are held out."""
     return (
         described_patients(staging)
         .dropna(subset=["discharge_date", "discharge_reason"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import months_apart
@@ -27,7 +27,7 @@ DAMPING = 0.95
 
 
 def revenue_forecast(staging: StagingLayer, start: date, months: int = 6) -> DataFrame:
-    """Forecast and actual revenue from the month ``start`` on, for providers active the year before.
+    """Forecast and actual revenue from ``start`` on, for providers active in the year before.
 
     ``baseline_revenue``, a twelfth of that year's revenue, is what the forecast has to beat.
     """
@@ -74,7 +74,7 @@ def revenue_forecast(staging: StagingLayer, start: date, months: int = 6) -> Dat
 def quality(forecasts: DataFrame) -> DataFrame:
     """The summed squared error of the forecast and of the baseline."""
 
-    def squared_error(column: str):
+    def squared_error(column: str) -> Column:
         return F.sum(F.pow(F.col(column) - F.col("actual_revenue"), 2))
 
     return forecasts.agg(

@@ -12,6 +12,7 @@ from tallyward.models.features import age_band, with_diagnosis_traits
 from tallyward.operators.ordered import before_here
 from tallyward.operators.relational import join_groups
 from tallyward.reports import measures
+from tallyward.sources.workspace import materialize
 from tallyward.staging.layer import StagingLayer
 
 # A patient's record starts as if one of five visits had been missed, and is banded in steps of 5%.
@@ -22,8 +23,10 @@ RECORD_BANDS = 20
 def no_show_cases(staging: StagingLayer, cutoff: date) -> DataFrame:
     """Each staged visit with what was known before it. Those from ``cutoff`` on are held out."""
     patients = with_diagnosis_traits(staging.patients, staging.diagnoses)
-    days = _attendance_records(staging.visits)
-    visits = join_groups(staging.visits, days, ["patient_id", "visit_date"])
+    visits = materialize(
+        staging.visits.select("encounter_id", "patient_id", "visit_date", "visit_type", "no_show")
+    )
+    patient_days = _attendance_records(visits).join(patients, "patient_id")
     described = traits(
         visit_type="visit_type",
         weekday=F.weekday("visit_date"),
@@ -32,7 +35,7 @@ def no_show_cases(staging: StagingLayer, cutoff: date) -> DataFrame:
         age=age_band("visit_date"),
         record="record",
     )
-    return join_groups(visits, patients, ["patient_id"]).select(
+    return join_groups(visits, patient_days, ["patient_id", "visit_date"]).select(
         "encounter_id",
         "no_show",
         F.concat(described, "diagnosis_traits").alias("traits"),

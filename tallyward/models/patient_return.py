@@ -16,7 +16,7 @@ LATELY_DAYS = 45
 
 
 def return_cases(staging: StagingLayer, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Patients seen within ``horizon`` days before a day, and whether they came within as many after.
+    """Patients seen in the ``horizon`` days before a day, and whether they came in those after.
 
     The held-out cases are those of ``cutoff``. The others pose the same question one horizon
     earlier, so that their answers too lie wholly before the cutoff.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import join_groups
@@ -78,5 +78,5 @@ def train_and_test(staging: StagingLayer, cutoff: date, target: str) -> DataFram
     return predictions
 
 
-def _overall(model: DataFrame, figure: str):
+def _overall(model: DataFrame, figure: str) -> Column:
     return model.filter(F.col("depth") == 0).select(figure).scalar()

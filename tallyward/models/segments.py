@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.reports.attendance import attendance_by_patient
+from tallyward.session import shuffle_partitions
 from tallyward.sources.tables import concurrently
 from tallyward.sources.workspace import checkpoint, materialize
 from tallyward.staging.layer import StagingLayer
@@ -43,7 +44,7 @@ def patient_segments(staging: StagingLayer, as_of: date, segments: int = 5) -> D
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
 
     # The random starts depend on where each row lies, so that is fixed for repeatable segments.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(points.sparkSession)
     placed = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
     training = checkpoint(placed.select("features"))
 

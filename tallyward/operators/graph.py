@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import join_groups
+from tallyward.operators.skew import join_skewed
 from tallyward.sources.workspace import checkpoint, materialize
 
 STEPS_PER_CHECKPOINT = 5
@@ -19,11 +20,14 @@ def label_components(
     ``edges`` has two columns of node keys. A node without edges is a component of one.
     """
     stars = _spanning_stars(edges)
-    sizes = stars.groupBy(F.col("parent").alias(label)).agg((F.count("*") + 1).alias(size))
-    labelled = nodes.join(stars.toDF(key, label), key, "left").withColumn(
-        label, F.coalesce(label, key)
+    sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
+    leaves = join_skewed(stars, sizes, ["parent"], spread_by="node")
+    members = sizes.select(F.col("parent").alias("node"), "parent", "size").unionByName(leaves)
+    return (
+        nodes.join(members.toDF(key, label, size), key, "left")
+        .withColumn(label, F.coalesce(label, key))
+        .fillna({size: 1})
     )
-    return join_groups(labelled, sizes, [label], "left").fillna({size: 1})
 
 
 def _spanning_stars(edges: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent to that parent's own lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return join_groups(links, above, ["parent"], "left").select(
+    return join_skewed(links, above, ["parent"], "left", spread_by="node").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 

@@ -11,6 +11,7 @@ from tallyward.operators.relational import union_all
 from tallyward.quality import defects
 from tallyward.schema import BILLING, ENCOUNTERS, PATIENTS
 from tallyward.sources.raw import RawLayer
+from tallyward.staging.rules import join_encounters, join_patients
 
 
 def missing_provider(raw: RawLayer) -> DataFrame:
@@ -22,10 +23,11 @@ def missing_provider(raw: RawLayer) -> DataFrame:
 
 def visits_before_intake(raw: RawLayer) -> DataFrame:
     """Visits dated strictly before their patient's intake, usually by a typing error."""
+    intakes = raw.patients.select("patient_id", full_name().alias("patient_name"), "intake_date")
     return (
-        raw.encounters.join(raw.patients, "patient_id")
+        join_patients(raw.encounters, intakes)
         .filter(defects.is_before_intake())
-        .select(full_name().alias("patient_name"), "encounter_id", "visit_date", "intake_date")
+        .select("patient_name", "encounter_id", "visit_date", "intake_date")
     )
 
 
@@ -48,7 +50,7 @@ def overpaid_bills(raw: RawLayer) -> DataFrame:
 
 def orphaned_bills(raw: RawLayer) -> DataFrame:
     """Bills that name no encounter, or one that was never recorded."""
-    orphans = raw.billing.join(raw.encounters, "encounter_id", "left_anti")
+    orphans = join_encounters(raw.billing, raw.encounters.select("encounter_id"), "left_anti")
     return orphans.select(BILLING.columns).drop("payment_status")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.ordered import rank_by_value
 from tallyward.operators.relational import join_groups
+from tallyward.operators.skew import join_skewed
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.workspace import materialize
-from tallyward.staging.rules import NO_SHOW
+from tallyward.staging.rules import NO_SHOW, join_encounters
 
 # Visits and bills for which no payment is to be expected.
 UNKEPT_STATUSES = (NO_SHOW, "Cancelled")
@@ -52,13 +53,15 @@ def billing_anomaly_scores(raw: RawLayer) -> DataFrame:
     price_levels = materialize(
         compared.filter(F.isnotnull("provider_id")).groupBy("provider_id").agg(level.alias("level"))
     )
+    levelled = join_skewed(
+        compared, price_levels, ["provider_id"], "left", spread_by="billing_id", sample_from=bills
+    )
 
     charge_score = _in_spreads(markup - F.zeroifnull("level"), F.col("charges"))
     payment_score = _in_spreads(F.col("paid_share") - F.col("paid_shares")[1], F.col("paid_shares"))
     anomaly_score = F.greatest(F.abs("charge_score"), F.abs("payment_score"), F.lit(0.0))
     scored = (
-        join_groups(compared, price_levels, ["provider_id"], "left")
-        .withColumns({"charge_score": charge_score, "payment_score": payment_score})
+        levelled.withColumns({"charge_score": charge_score, "payment_score": payment_score})
         .withColumn("anomaly_score", anomaly_score)
         .drop("payment_due", "charge", "charges", "paid_share", "paid_shares", "level")
     )
@@ -70,7 +73,8 @@ def _measured_bills(raw: RawLayer) -> DataFrame:
     billed = F.col("amount_billed").cast("double")
     excused = F.trim("show_status").isin(*UNKEPT_STATUSES) | (F.col("payment_status") == DENIED)
     paid_share = _clamp(100 * F.try_divide("amount_paid", billed), MAX_SHARE_POINTS)
-    return raw.billing.join(raw.encounters, "encounter_id", "left").select(
+    visits = raw.encounters.select("encounter_id", "visit_type", "provider_id", "show_status")
+    return join_encounters(raw.billing, visits, "left").select(
         "billing_id",
         "encounter_id",
         "insurance_type",
@@ -100,7 +104,8 @@ def billing_review_sample(billing: DataFrame, size: int = 100, seed: int = 0) ->
     a size of 1,000, Spark keeps only the best lots of each task before it shuffles.
     """
     stratum = ["insurance_type", "payment_status"]
-    by_lot = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), "billing_id"), "billing_id")
+    lot = F.xxhash64(F.lit(seed), "billing_id")
+    by_lot = Window.partitionBy(stratum).orderBy(lot, "billing_id")
     drawn = billing.withColumn("draw", F.row_number().over(by_lot)).filter(F.col("draw") <= size)
     sizes = billing.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))

@@ -69,9 +69,9 @@ def city_name_repair(patients: DataFrame) -> DataFrame:
 
 def _cleaned(city: Column) -> Column:
     """The words of a name, spelled out and without any note in brackets; null if none are left."""
-    spelled_out = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
+    in_full = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
     words = F.regexp_extract_all(F.regexp_replace(city, r"(?s)\(.*", ""), F.lit(r"[^\s\h.]+"), 0)
-    expanded = F.transform(words, lambda word: F.coalesce(F.try_element_at(spelled_out, word), word))
+    expanded = F.transform(words, lambda word: F.coalesce(F.try_element_at(in_full, word), word))
     return F.nullif(F.array_join(expanded, " "), F.lit(""))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.values import fits, has_one_value_per_column, per_table, value_of
@@ -63,7 +63,7 @@ def check_foreign_keys(export: DataFrame) -> DataFrame:
 def misfit_values(export: DataFrame) -> DataFrame:
     """Each record once per value that does not fit, with that value's ``column_name``."""
 
-    def misfit_columns(table: Table):
+    def misfit_columns(table: Table) -> Column:
         values = F.col("field_values")
         return F.array(
             *(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import tidy
-from tallyward.operators.relational import join_groups
+from tallyward.operators.skew import join_skewed
 from tallyward.staging.rules import VISIT_KEY
 
 
@@ -42,8 +42,8 @@ def repeated_visits(encounters: DataFrame) -> DataFrame:
 def with_repeat_flag(encounters: DataFrame) -> DataFrame:
     """Add ``is_repeat``, which is true if the same visit was also imported under a lower id."""
     firsts = repeated_visits(encounters).drop("occurrence_count")
-    return (
-        join_groups(encounters, firsts, VISIT_KEY, "left")
-        .withColumn("is_repeat", F.col("encounter_id") > F.col("first_id"))
-        .drop("first_id")
+    joined = join_skewed(
+        encounters, firsts, VISIT_KEY, "left", spread_by="encounter_id", nulls_match=True
     )
+    is_repeat = F.col("encounter_id") > F.col("first_id")
+    return joined.withColumn("is_repeat", is_repeat).drop("first_id")

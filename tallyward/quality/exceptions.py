@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import money
 from tallyward.operators.relational import each_label
+from tallyward.operators.skew import join_skewed
 from tallyward.sources.raw import RawLayer
 from tallyward.staging.layer import StagingLayer
+from tallyward.staging.rules import join_patients
 
 
 def visit_validity_exceptions(raw: RawLayer) -> DataFrame:
-    """Raw visits before the provider's hire, after the patient's discharge, or of no known provider.
+    """Raw visits before the provider's hire, after the discharge, or with an unlisted provider.
 
     ``days_off`` says how far outside the allowed period a visit lies.
     """
-    providers = raw.providers.select("provider_id", "hire_date", F.lit(True).alias("listed"))
+    staff = raw.providers.select("provider_id", "hire_date", F.lit(True).alias("listed"))
+    discharges = raw.patients.select("patient_id", "discharge_date").dropna()
+    visits = join_skewed(raw.encounters, staff, ["provider_id"], "left", spread_by="encounter_id")
     days_early = F.datediff("hire_date", "visit_date")
     days_late = F.datediff("visit_date", "discharge_date")
     issues = {
@@ -24,11 +28,10 @@ def visit_validity_exceptions(raw: RawLayer) -> DataFrame:
         "after_discharge": days_late > 0,
         "unknown_provider": F.isnotnull("provider_id") & F.isnull("listed"),
     }
-    issue = F.col("issue")
-    days_off = F.when(issue == "before_hire", days_early).when(issue == "after_discharge", days_late)
+    is_early, is_late = F.col("issue") == "before_hire", F.col("issue") == "after_discharge"
+    days_off = F.when(is_early, days_early).when(is_late, days_late)
     return (
-        raw.encounters.join(providers, "provider_id", "left")
-        .join(raw.patients.select("patient_id", "discharge_date"), "patient_id", "left")
+        join_patients(visits, discharges, "left", sample_from=raw.encounters)
         .withColumn("issue", each_label(issues))
         .withColumn("days_off", days_off)
         .select("encounter_id", "issue", "patient_id", "provider_id", "visit_date", "days_off")
@@ -55,13 +58,9 @@ def billing_exceptions(staging: StagingLayer) -> DataFrame:
         "payer_mismatch": (F.col("least_payer") != payer) | (F.col("greatest_payer") != payer),
         "paid_no_show": F.col("no_show") & (F.col("highest_payment") > 0),
     }
-    return (
-        staging.visits.join(staging.patients.select("patient_id", "insurance_type"), "patient_id")
-        .join(bills, "encounter_id", "left")
-        .select(
-            "encounter_id",
-            each_label(issues).alias("issue"),
-            F.zeroifnull("bill_count").alias("bill_count"),
-            money("total_paid").alias("total_paid"),
-        )
+    return staging.visits_with_payer.join(bills, "encounter_id", "left").select(
+        "encounter_id",
+        each_label(issues).alias("issue"),
+        F.zeroifnull("bill_count").alias("bill_count"),
+        money("total_paid").alias("total_paid"),
     )

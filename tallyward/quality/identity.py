@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.text import standardize
 from tallyward.operators.graph import label_components
-from tallyward.operators.relational import join_groups
+from tallyward.operators.skew import join_skewed
 
 # What the front desk enters when a birth date is not known.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
@@ -32,8 +32,8 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("anchor_id"), F.count("*").alias("records"))
         .filter(F.col("records") > 1)
     )
-    links = join_groups(keyed, anchors, match_key).select("patient_id", "anchor_id")
-    records = patients.select("patient_id")
+    anchored = join_skewed(keyed, anchors, match_key, spread_by="patient_id")
+    records, links = patients.select("patient_id"), anchored.select("patient_id", "anchor_id")
     return label_components(records, "patient_id", links, "person_id", "record_count")
 
 

@@ -10,12 +10,14 @@ from tallyward.functions.numbers import MONEY
 from tallyward.operators.relational import first_label
 from tallyward.quality import defects
 from tallyward.sources.raw import RawLayer
+from tallyward.staging.rules import join_patients
 
 
 def _encounters_in_context(raw: RawLayer) -> DataFrame:
     """All raw encounters with ``is_repeat``, their patient's intake and ``known_patient``."""
     intakes = raw.patients.select("patient_id", "intake_date", F.lit(True).alias("known_patient"))
-    return defects.with_repeat_flag(raw.encounters).join(intakes, "patient_id", "left")
+    flagged = defects.with_repeat_flag(raw.encounters)
+    return join_patients(flagged, intakes, "left", sample_from=raw.encounters)
 
 
 def quality_trend_by_month(raw: RawLayer) -> DataFrame:

@@ -19,13 +19,9 @@ PERCENTILES = (25, 50, 90, 99)
 
 def monthly_patient_sketches(staging: StagingLayer) -> DataFrame:
     """Per month and patient's payer: the exact number of visits and a sketch of their patients."""
-    return (
-        staging.visits.join(staging.patients, "patient_id")
-        .groupBy(month_start("visit_date").alias("month_start"), "insurance_type")
-        .agg(
-            measures.total_encounters(),
-            F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients"),
-        )
+    month = month_start("visit_date").alias("month_start")
+    return staging.visits_with_payer.groupBy(month, "insurance_type").agg(
+        measures.total_encounters(), F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients")
     )
 
 

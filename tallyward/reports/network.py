@@ -28,8 +28,8 @@ def provider_care_teams(
     )
     sizes = panels.groupBy("owner").agg(F.count("*").alias("patient_count"))
     fraction = F.ceil(F.col("patient_count") * F.lit(Decimal(str(min_fraction))))
-    needs = sizes.select("owner", F.greatest(F.lit(min_shared), fraction).cast("long").alias("need"))
-    links = materialize(overlapping_sets(panels, needs))
+    need = F.greatest(F.lit(min_shared), fraction).cast("long").alias("need")
+    links = materialize(overlapping_sets(panels, sizes.select("owner", need)))
 
     ends = links.select(F.explode(F.array("owner_a", "owner_b")).alias("owner"))
     degrees = ends.groupBy("owner").agg(F.count("*").alias("linked_providers"))

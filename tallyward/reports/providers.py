@@ -6,7 +6,7 @@ Reports that show an id cover every provider with visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.defaults import REPORT_YEAR
@@ -136,7 +136,7 @@ def provider_rolling_caseload(staging: StagingLayer, days: int = 90) -> DataFram
     continues = day - F.lag(day).over(same_patient) < days
     is_continued = F.lead(day).over(same_patient) - day < days
 
-    def move(on, visits: int, change):
+    def move(on: Column, visits: int, change: Column) -> Column:
         return F.struct(on.alias("day"), F.lit(visits).alias("visits"), change.alias("change"))
 
     moves = (

@@ -81,7 +81,7 @@ def intake_wait_times(staging: StagingLayer) -> DataFrame:
     """
     group = ["referral_source", "intake_year"]
     shortest_first = Window.partitionBy(group).orderBy("wait")
-    first_visits = staging.visits.groupBy("patient_id").agg(F.min("visit_date").alias("first_visit"))
+    starts = staging.visits.groupBy("patient_id").agg(F.min("visit_date").alias("first_visit"))
 
     def percentile(percent: int) -> Column:
         reached = F.col("seen_so_far") * 100 >= F.col("seen_in_all") * percent
@@ -89,7 +89,7 @@ def intake_wait_times(staging: StagingLayer) -> DataFrame:
 
     return (
         staging.patients.filter(F.isnotnull("intake_date"))
-        .join(first_visits, "patient_id", "left")
+        .join(starts, "patient_id", "left")
         .withColumn("intake_year", F.year("intake_date"))
         .groupBy(*group, F.datediff("first_visit", "intake_date").alias("wait"))
         .agg(F.count("*").alias("patients"), F.count("first_visit").alias("seen"))

@@ -73,7 +73,7 @@ def revenue_by_payer_year(staging: StagingLayer) -> DataFrame:
 
 
 def payer_yearly_change(staging: StagingLayer) -> DataFrame:
-    """Each billed payer's mean payment per year, and its change in revenue since the year before."""
+    """Each billed payer's mean payment per year, and the change since its previous year."""
     by_year = Window.partitionBy("insurance_type").orderBy("year")
     return _yearly_totals(staging, "insurance_type").select(
         "year",
@@ -123,12 +123,12 @@ def period_revenue_split(
 ) -> DataFrame:
     """A year's revenue up to and including ``cut_month`` against the rest of it."""
     period = F.when(F.month("visit_date") <= cut_month, "first").otherwise("second")
-    whole_year = F.sum("total_revenue").over(Window.partitionBy("year"))
+    pct_of_year = percent("total_revenue", F.sum("total_revenue").over(Window.partitionBy("year")))
     return (
         staging.billed_visits.filter(in_year("visit_date", year))
         .groupBy(F.year("visit_date").alias("year"), period.alias("period"))
         .agg(measures.total_revenue())
-        .select("period", "total_revenue", percent("total_revenue", whole_year).alias("pct_of_year"))
+        .select("period", "total_revenue", pct_of_year.alias("pct_of_year"))
     )
 
 

@@ -8,8 +8,9 @@ WITH gaps AS (
     FROM staged_visits AS visit
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY patient_id ORDER BY visit_date) AS breaks
+    SELECT *, count(*) FILTER (gap > 90) OVER history AS breaks
     FROM gaps
+    WINDOW history AS (PARTITION BY patient_id ORDER BY visit_date)
 )
 SELECT
     patient_id,

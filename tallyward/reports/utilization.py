@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.numbers import WIDE_INTEGER, Moments, money, ratio, share, square
+from tallyward.functions.numbers import Moments, money, ratio, share, square
 from tallyward.functions.text import full_name
 from tallyward.operators.ordered import range_blocks, up_to_here
 from tallyward.operators.relational import join_groups

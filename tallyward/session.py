@@ -13,6 +13,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     FORCE_SKEW_SPLIT: "true",
 }
 
@@ -50,3 +53,12 @@ def allow_skew_splitting(spark: SparkSession) -> None:
     """
     if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:
         spark.conf.set(FORCE_SKEW_SPLIT, "true")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a side of a join; -1 if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

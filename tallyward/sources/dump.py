@@ -20,6 +20,7 @@ from tallyward.functions.values import all_fit, has_one_value_per_column, per_ta
 from tallyward.operators.ordered import before_here, up_to_here
 from tallyward.operators.relational import first_label
 from tallyward.schema import RAW_TABLES, Table
+from tallyward.session import shuffle_partitions
 
 # The dump's syntax: a header line, one value, and a line that holds a tuple of values.
 HEADER = r"\AINSERT INTO (.+) VALUES\z"
@@ -63,8 +64,7 @@ def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) ->
 def unpack_archive(dump_files: DataFrame, folder: str) -> None:
     """Write each row of an archive table as a text file, replacing an earlier unpacking."""
     files = dump_files.filter(F.isnotnull("sql_text")).select("file_id", "sql_text")
-    writers = int(dump_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.repartition(writers, "file_id")
+    spread = files.repartition(shuffle_partitions(dump_files.sparkSession), "file_id")
     spread.write.partitionBy("file_id").mode("overwrite").text(folder)
 
 

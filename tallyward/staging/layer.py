@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.relational import row_counts
 from tallyward.schema import BILLING, ENCOUNTERS, PATIENTS, Table
+from tallyward.session import shuffle_partitions
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.tables import concurrently, read_table, write_tables
 from tallyward.sources.workspace import materialize
@@ -57,8 +58,14 @@ class StagingLayer:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Staged encounters with ``no_show``. Flagging first keeps the status out of shuffles."""
-        return rules.stage_encounters(rules.with_no_show(self.raw.encounters), self.raw.patients)
+        """Staged encounters with the flag ``no_show``."""
+        return rules.staged_visits(self.raw.encounters, self.raw.patients)
+
+    @cached_property
+    def visits_with_payer(self) -> DataFrame:
+        """``visits`` with the patient's own ``insurance_type``."""
+        payers = self.patients.select("patient_id", "insurance_type")
+        return rules.join_patients(self.visits, payers, sample_from=self._scanned_encounters)
 
     @cached_property
     def billed_visits(self) -> DataFrame:
@@ -72,6 +79,10 @@ class StagingLayer:
         payments = valid.groupBy("encounter_id").agg(F.sum("amount_paid").alias("amount_paid"))
         return self.visits.join(payments, "encounter_id", "left")
 
+    @cached_property
+    def _scanned_encounters(self) -> DataFrame:
+        return self.raw.encounters
+
     @cached_property
     def _bills(self) -> DataFrame:
         """The bills to join to visits. Raw ones will do, which saves looking for orphans first."""
@@ -106,7 +117,7 @@ class StagingLayer:
         """
         tables = self.tables()
         spark = self.patients.sparkSession
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or shuffle_partitions(spark)
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
         def save(name: str) -> None:
@@ -124,7 +135,7 @@ class StoredStagingLayer(StagingLayer):
     def __init__(self, raw: RawLayer, stored: Mapping[str, DataFrame]):
         super().__init__(raw)
         self.patients = stored[STG_PATIENTS.name]
-        self.encounters = stored[STG_ENCOUNTERS.name]
+        self.encounters = self._scanned_encounters = stored[STG_ENCOUNTERS.name]
         self.billing = self._bills = stored[STG_BILLING.name]
         self.visits = rules.with_no_show(self.encounters)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import standardize
+from tallyward.operators.skew import join_skewed
 
 # Encounters that agree in these columns are one visit, imported more than once.
 VISIT_KEY = ["patient_id", "provider_id", "visit_date"]
@@ -13,26 +14,59 @@ VISIT_KEY = ["patient_id", "provider_id", "visit_date"]
 NO_SHOW = "No Show"
 
 
+def join_patients(
+    encounters: DataFrame,
+    patients: DataFrame,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join encounters to one row per patient, spreading out patients with very many of them."""
+    return join_skewed(
+        encounters, patients, ["patient_id"], how, spread_by="encounter_id", sample_from=sample_from
+    )
+
+
+def join_encounters(billing: DataFrame, encounters: DataFrame, how: str = "inner") -> DataFrame:
+    """Join bills to one row per encounter, spreading out ids that very many bills name."""
+    return join_skewed(billing, encounters, ["encounter_id"], how, spread_by="billing_id")
+
+
 def stage_patients(patients: DataFrame) -> DataFrame:
     """All patients, with the city standardised."""
     return patients.withColumn("city", standardize("city"))
 
 
 def eligible_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Encounters that have a provider and lie on or after a known patient's intake."""
+    """Encounters that have a provider and lie on or after a known patient's intake.
+
+    This depends only on the visit key, so repeats may be removed before or after. Removing them
+    afterwards reuses the join's shuffle by patient.
+    """
+    assigned = encounters.filter(F.isnotnull("provider_id"))
     return (
-        encounters.filter(F.isnotnull("provider_id"))
-        .join(patients.select("patient_id", "intake_date"), "patient_id")
+        join_patients(assigned, patients.select("patient_id", "intake_date"))
         .filter(F.col("visit_date") >= F.col("intake_date"))
         .select(encounters.columns)
     )
 
 
+def stage_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """The eligible encounter with the lowest id of each visit.
+
+    Spark applies the limit of one row per visit before any shuffle too, so a visit that was
+    imported a great many times is not gathered in one task.
+    """
+    import_no = F.row_number().over(Window.partitionBy(VISIT_KEY).orderBy("encounter_id"))
+    numbered = eligible_visits(encounters, patients).withColumn("import_no", import_no)
+    return numbered.filter(F.col("import_no") == 1).drop("import_no")
+
+
 def first_imports(encounters: DataFrame) -> DataFrame:
-    """The encounter with the lowest id of each visit.
+    """The encounter with the lowest id of each visit, as an aggregate.
 
-    As an aggregate this collapses repeats before any shuffle and works on streams. Each column is
-    its own aggregate so that unused ones are never read; unique ids keep them on the same row.
+    Unlike the window above this works on streams, and needs no sort unless text columns are read.
+    Each column is its own aggregate so that unused ones are pruned; unique ids keep all of them on
+    the same row.
     """
     details = [name for name in encounters.columns if name not in (*VISIT_KEY, "encounter_id")]
     return (
@@ -45,13 +79,14 @@ def first_imports(encounters: DataFrame) -> DataFrame:
     )
 
 
-def stage_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Eligible visits, each once. Columns added to ``encounters`` are carried along.
+def with_no_show(encounters: DataFrame) -> DataFrame:
+    """Add the flag ``no_show``. A missing status does not count as a missed visit."""
+    return encounters.withColumn("no_show", F.col("show_status").eqNullSafe(NO_SHOW))
 
-    Eligibility depends only on the visit key, so the two rules commute. Joining first lets the
-    removal of repeats reuse the join's shuffle by patient.
-    """
-    return first_imports(eligible_visits(encounters, patients))
+
+def staged_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of ``stage_encounters`` with ``no_show``, for reports that read few columns."""
+    return first_imports(eligible_visits(with_no_show(encounters), patients))
 
 
 def has_valid_amounts() -> Column:
@@ -61,13 +96,8 @@ def has_valid_amounts() -> Column:
 
 def stage_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
     """Bills with valid amounts whose encounter exists in the raw layer, staged or not."""
-    valid = billing.filter(has_valid_amounts())
-    return valid.join(encounters, "encounter_id", "left_semi").select(billing.columns)
-
-
-def with_no_show(encounters: DataFrame) -> DataFrame:
-    """Add the flag ``no_show``. A missing status does not count as a missed visit."""
-    return encounters.withColumn("no_show", F.col("show_status").eqNullSafe(NO_SHOW))
+    valid, recorded = billing.filter(has_valid_amounts()), encounters.select("encounter_id")
+    return join_encounters(valid, recorded, "left_semi").select(billing.columns)
 
 
 def bill_visits(visits: DataFrame, billing: DataFrame) -> DataFrame:
@@ -75,4 +105,4 @@ def bill_visits(visits: DataFrame, billing: DataFrame) -> DataFrame:
 
     The join itself leaves out orphaned bills, so ``billing`` may be raw or staged.
     """
-    return visits.join(billing.filter(has_valid_amounts()), "encounter_id")
+    return join_encounters(billing.filter(has_valid_amounts()), visits)

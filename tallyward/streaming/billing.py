@@ -13,6 +13,7 @@ from tallyward.schema import AMOUNT, BILLING
 from tallyward.sources.files import child
 from tallyward.sources.stored import AppendTable
 from tallyward.staging.layer import STG_BILLING
+from tallyward.staging.rules import join_encounters
 from tallyward.streaming.job import StreamJob
 
 ALERT_SCHEMA = (
@@ -37,8 +38,8 @@ class BillingAlerts(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         # Narrowing the encounters to those in the batch spares them a shuffle if it is small.
         recorded = (
-            self.encounters.join(rows, "encounter_id", "left_semi")
-            .select("encounter_id")
+            self.encounters.select("encounter_id")
+            .join(rows.select("encounter_id").distinct(), "encounter_id", "left_semi")
             .withColumn("recorded", F.lit(True))
         )
         issues = {
@@ -46,7 +47,7 @@ class BillingAlerts(StreamJob):
             "missing_amount": defects.lacks_amount(),
             "orphaned_bill": F.isnull("recorded"),
         }
-        checked = rows.join(recorded, "encounter_id", "left")
+        checked = join_encounters(rows, recorded, "left")
         alerts = self._alerts.append(checked.withColumn("issue", each_label(issues)), batch)
         self._staged.append(rows.join(alerts, "billing_id", "left_anti"), batch)
 
@@ -70,7 +71,7 @@ class BillingMirror(StreamJob):
         return changes
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._mirror.merge(rows)
+        self._mirror.merge(rows, version=batch + 1)
 
     def read(self) -> DataFrame:
         return self._mirror.read()

@@ -39,7 +39,7 @@ class VisitLedger:
         arrived = eligible_visits(with_no_show(encounters), self.patients).select(columns)
         earlier = (
             self.read(before=batch)
-            .join(encounters.select(VISIT_KEY), VISIT_KEY, "left_semi")
+            .join(encounters.select(VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
             .select(*columns, F.col("encounter_id").alias("earlier_id"))
         )
 

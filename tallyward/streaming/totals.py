@@ -48,14 +48,16 @@ class PatientRisk(StreamJob):
         self._risk = KeyedTable(spark, child(target, "patient_risk"), RISK_SCHEMA, ["patient_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        entries = self._ledger.post(rows, batch)
-        moves = entries.select(
-            "patient_id",
-            F.col("weight").alias("total_encounters"),
-            (F.col("weight") * F.col("no_show").cast("int")).alias("no_shows"),
-            F.col("visit_date").alias("last_visit"),
+        moves = (
+            self._ledger.post(rows, batch)
+            .groupBy("patient_id")
+            .agg(
+                F.sum("weight").alias("total_encounters"),
+                F.sum(F.col("weight") * F.col("no_show").cast("int")).alias("no_shows"),
+                F.max("visit_date").alias("last_visit"),
+            )
         )
-        so_far = self._risk.read(before=batch).join(entries, "patient_id", "left_semi")
+        so_far = self._risk.read(before=batch).join(moves, "patient_id", "left_semi")
         attendance = (
             moves.unionByName(so_far.select(moves.columns))
             .groupBy("patient_id")

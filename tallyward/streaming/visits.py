@@ -11,7 +11,7 @@ from tallyward.reports import measures
 from tallyward.sources.files import child
 from tallyward.sources.stored import KeyedTable
 from tallyward.staging.layer import STG_ENCOUNTERS
-from tallyward.staging.rules import VISIT_KEY, stage_encounters, with_no_show
+from tallyward.staging.rules import VISIT_KEY, eligible_visits, first_imports, with_no_show
 from tallyward.streaming.job import StreamJob
 
 PERIOD_KEY = ["period_start", "department"]
@@ -25,6 +25,14 @@ PERIOD_SCHEMA = (
 )
 
 
+def _was_stored(table: KeyedTable, rows: DataFrame, batch: int) -> bool:
+    """Whether a batch is in the table already. It is then only computed, to advance the state."""
+    if batch >= table.next_version():
+        return False
+    rows.write.format("noop").mode("append").save()
+    return True
+
+
 class VisitStaging(StreamJob):
     """Keeps the staged visits current. A late repeat with a lower id replaces the stored visit."""
 
@@ -35,10 +43,18 @@ class VisitStaging(StreamJob):
         self._staged = KeyedTable(spark, folder, STG_ENCOUNTERS.schema, VISIT_KEY)
 
     def prepare(self, encounters: DataFrame) -> DataFrame:
-        return stage_encounters(encounters, self.patients)
+        return first_imports(encounters.dropna(subset=VISIT_KEY))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._staged.upsert(rows)
+        if _was_stored(self._staged, rows, batch):
+            return
+        # The join may read the rows twice, which must not run the stateful step twice. The sort
+        # replaces the aggregate's own ordering, with which Spark 4.1 cannot cache a batch.
+        updated = rows.sortWithinPartitions("encounter_id").persist()
+        try:
+            self._staged.upsert(eligible_visits(updated, self.patients), version=batch)
+        finally:
+            updated.unpersist()
 
     def read(self) -> DataFrame:
         return self._staged.read()
@@ -72,7 +88,8 @@ class VisitMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._periods.upsert(rows)
+        if not _was_stored(self._periods, rows, batch):
+            self._periods.upsert(rows, version=batch)
 
     def read(self) -> DataFrame:
         return self._periods.read()

@@ -18,3 +18,8 @@ def test_job_matches_its_plain_sql(spark, name, clinic, messy_clinic, empty_clin
             raise AssertionError(f"on {folder}: {error}") from error
 
     concurrently(spark, check, [clinic, messy_clinic, empty_clinic])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not catalog.has_plain_sql(name)])
+def test_other_jobs_give_no_rows_for_empty_tables(spark, name, empty_clinic):
+    assert JOBS[name](spark, empty_clinic).collect() == []
