@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyward.changes.feed import ChangeLog, leaves_a_row
 from tallyward.operators.ordered import range_blocks
+from tallyward.operators.skew import join_skewed
 from tallyward.schema import BILLING, BILLING_CHANGES, INT, TIMESTAMP
 from tallyward.sources.files import child
 from tallyward.sources.stored import KeyedTable
@@ -65,7 +66,7 @@ class BillingHistory:
         self._versions.upsert(
             bill_versions(
                 snapshot.join(touched, "billing_id", "left_semi"),
-                logged.join(touched, "billing_id", "left_semi"),
+                join_skewed(logged, touched, ["billing_id"], "left_semi", spread_by="change_id"),
             )
         )
 

@@ -30,3 +30,8 @@ def tidy(text: Column | str) -> Column:
         return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
 
     return F.array_join(F.transform(F.split(_respace(text), " "), capitalize), " ")
+
+
+def diagnosis_family(code: Column | str) -> Column:
+    """A code's letter and first digit, such as F3 for mood disorders; null for other text."""
+    return F.regexp_substr(F.trim(code), F.lit(r"\A[A-Z][0-9]"))

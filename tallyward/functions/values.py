@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyward.schema import AMOUNT, DATE, ID, INT, RAW_TABLES, TEXT, Field, Table
+from tallyward.schema import AMOUNT, DATE, ID, INT, RAW_TABLES, TEXT, Table
 
 # How each type must be written. A cast alone is too lenient: it trims, rounds and reads "2023"
 # as a date.
@@ -21,19 +20,35 @@ WRITTEN_FORMS = {
 }
 
 
-def fits(value: Column, field: Field) -> Column:
-    """Whether a text value can be stored in a column as it stands. Null always can."""
-    if field.dtype == TEXT:
-        acceptable = F.length(value) <= field.max_length
+def fits(value: Column, dtype: DataType, max_length: Column | int | None = None) -> Column:
+    """Whether a text value can be stored as it stands in a column of a type. Null always can."""
+    if dtype == TEXT:
+        acceptable = F.length(value) <= max_length
     else:
-        in_range = value.try_cast(field.dtype).isNotNull()
-        acceptable = value.rlike(WRITTEN_FORMS[field.dtype]) & in_range
+        acceptable = value.rlike(WRITTEN_FORMS[dtype]) & value.try_cast(dtype).isNotNull()
     return value.isNull() | acceptable
 
 
-def all_fit(values: Column, table: Table) -> Column:
-    """Whether every value of a record fits its column."""
-    return reduce(and_, (fits(F.get(values, i), field) for i, field in enumerate(table.fields)))
+def misfit_columns(values: Column) -> Column:
+    """The names of the columns, of the row's ``table_name``, that a record's values do not fit.
+
+    The declared columns are looped over as data. One expression per column would generate a method
+    too long for the JVM to compile.
+    """
+
+    def declared(table: Table) -> Column:
+        specs = ((field.name, field.dtype.typeName(), field.max_length) for field in table.fields)
+        columns = F.array(*(F.struct(*map(F.lit, spec)) for spec in specs))
+        return columns.cast("array<struct<name: string, type: string, max_length: int>>")
+
+    def is_misfit(column: Column, position: Column) -> Column:
+        value, type_name, limit = F.get(values, position), column["type"], column["max_length"]
+        types = (TEXT, *WRITTEN_FORMS)
+        return ~F.coalesce(
+            *(F.when(type_name == dtype.typeName(), fits(value, dtype, limit)) for dtype in types)
+        )
+
+    return F.filter(per_table(declared), is_misfit)["name"]
 
 
 def value_of(values: Column, table: Table, column: str) -> Column:

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import as_column
-
-# A family of diagnoses is a code's letter and first digit, such as F3 for mood disorders.
-DIAGNOSIS_FAMILY = r"\A\s*([A-Z][0-9])"
+from tallyward.functions.text import diagnosis_family
 
 
 def age_band(on: Column | str) -> Column:
@@ -23,9 +21,9 @@ def doubling_band(count: Column | str) -> Column:
 
 def with_diagnosis_traits(patients: DataFrame, diagnoses: DataFrame) -> DataFrame:
     """Add ``diagnosis_traits``, one per family of the patient's codes. There are 260 at most."""
-    family = F.regexp_extract("icd_code", DIAGNOSIS_FAMILY, 1)
+    family = diagnosis_family("icd_code")
     families = (
-        diagnoses.filter(family != "")
+        diagnoses.filter(family.isNotNull())
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set(F.concat(F.lit("diagnosis="), family))).alias("families"))
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.reports.attendance import attendance_by_patient
-from tallyward.session import shuffle_partitions
 from tallyward.sources.tables import concurrently
 from tallyward.sources.workspace import checkpoint, materialize
 from tallyward.staging.layer import StagingLayer
@@ -22,6 +21,9 @@ STARTS = 3
 MAX_ITERATIONS = 40
 TOLERANCE = 0.01
 
+MIN_PARTITIONS = 8
+PATIENTS_PER_PARTITION = 1_000_000
+
 
 def patient_segments(staging: StagingLayer, as_of: date, segments: int = 5) -> DataFrame:
     """Each patient with visits, their three features and their ``segment``.
@@ -37,14 +39,14 @@ def patient_segments(staging: StagingLayer, as_of: date, segments: int = 5) -> D
             F.datediff(F.lit(as_of), "last_visit").alias("days_since_last_visit"),
         )
     )
-    deviations = patients.agg(*(F.stddev_pop(feature) for feature in FEATURES)).first()
+    patient_count, *deviations = patients.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
     scaled = [F.col(name) / deviation for name, deviation in zip(FEATURES, deviations) if deviation]
     if not scaled:
         return patients.withColumn("segment", F.lit(0))
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
 
     # The random starts depend on where each row lies, so that is fixed for repeatable segments.
-    partitions = shuffle_partitions(points.sparkSession)
+    partitions = max(MIN_PARTITIONS, patient_count // PATIENTS_PER_PARTITION)
     placed = points.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
     training = checkpoint(placed.select("features"))
 

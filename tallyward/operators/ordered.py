@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import join_groups
+from tallyward.session import shuffle_partitions
 from tallyward.sources.workspace import materialize
 
 
@@ -88,8 +89,9 @@ def range_blocks(
     A block is a partition of a range shuffle. Its bounds come from a sample, so the rows are
     stored with their block number: every later read and every retried task sees the same cut.
     """
-    blocked = rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-    return materialize(blocked), BlockedWindow(group, "_block", order)
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+    blocked = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return blocked, BlockedWindow(group, "_block", order)
 
 
 def rank_by_value(rows: DataFrame, value: str, rank: str, dense_rank: str) -> DataFrame:

@@ -12,6 +12,8 @@ from tallyward.sources.workspace import materialize
 # About how many owners of one member are paired in a single row. A member with more is "common".
 TILE = 32
 
+PAIR = ["owner_a", "owner_b"]
+
 
 def shared_member_counts(sets: DataFrame, tile: int = TILE) -> DataFrame:
     """``owner_a < owner_b`` with the number of members they share, for all sets that meet.
@@ -65,16 +67,11 @@ def overlapping_sets(sets: DataFrame, needs: DataFrame, tile: int = TILE) -> Dat
     common = materialize(_common_members(sets, needs, tile))
     set_aside = common.filter("set_aside").select("owner", "member")
     kept = sets.join(set_aside, ["owner", "member"], "left_anti")
-    candidates = materialize(shared_member_counts(kept, tile))
+    candidates = materialize(_within_reach(shared_member_counts(kept, tile), needs, common))
 
-    pair = ["owner_a", "owner_b"]
-    return (
-        candidates.join(_shared_but_set_aside(candidates, common), pair, "left")
-        .join(needs.select("owner", "need").toDF("owner_a", "need_a"), "owner_a")
-        .join(needs.select("owner", "need").toDF("owner_b", "need_b"), "owner_b")
-        .filter(F.col("shared") + F.zeroifnull("missed") >= F.greatest("need_a", "need_b"))
-        .select(pair)
-    )
+    enough = F.col("shared") >= F.col("need")
+    completed = _with_members_set_aside(candidates.filter(~enough), common)
+    return candidates.unionByName(completed).filter(enough).select(PAIR)
 
 
 def _common_members(sets: DataFrame, needs: DataFrame, tile: int) -> DataFrame:
@@ -99,19 +96,38 @@ def _common_members(sets: DataFrame, needs: DataFrame, tile: int) -> DataFrame:
     return join_groups(common, levels, ["owner", "owners"]).select("owner", "member", "set_aside")
 
 
-def _shared_but_set_aside(candidates: DataFrame, common: DataFrame) -> DataFrame:
-    """Per candidate pair, the shared members that were ``missed`` as either set them aside."""
-    pairs = candidates.select("owner_a", "owner_b")
-    both_ways = pairs.toDF("owner", "partner").unionByName(pairs.toDF("partner", "owner"))
-    partners = common.toDF("partner", "member", "partner_set_aside")
-    counted_from_this_side = ~F.col("partner_set_aside") | (F.col("owner") < F.col("partner"))
+def _within_reach(pairs: DataFrame, needs: DataFrame, common: DataFrame) -> DataFrame:
+    """The pairs that could meet their ``need`` if all their common members turned out shared.
+
+    ``lighter`` is the owner with fewer of those.
+    """
+    owners = needs.join(common.groupBy("owner").count(), "owner", "left").select(
+        "owner", "need", F.zeroifnull("count")
+    )
+    for side in "ab":
+        figures = owners.toDF(f"owner_{side}", f"need_{side}", f"common_{side}")
+        pairs = join_groups(pairs, figures, [f"owner_{side}"])
+    need = F.greatest("need_a", "need_b")
+    a_is_lighter = F.col("common_a") <= F.col("common_b")
+    lighter = F.when(a_is_lighter, F.col("owner_a")).otherwise(F.col("owner_b"))
+    return pairs.filter(F.col("shared") + F.least("common_a", "common_b") >= need).select(
+        *PAIR, "shared", need.alias("need"), lighter.alias("lighter")
+    )
+
+
+def _with_members_set_aside(pairs: DataFrame, common: DataFrame) -> DataFrame:
+    """The pairs that share members which either had set aside, with these added to ``shared``.
+
+    Only the lighter owner's members are listed, so a huge set is never repeated for each partner.
+    """
+    heavier = F.coalesce(F.nullif("owner_a", "lighter"), "owner_b")
     return (
-        both_ways.join(common.filter("set_aside"), "owner")
-        .join(partners, ["partner", "member"])
-        .filter(counted_from_this_side)
-        .groupBy(
-            F.least("owner", "partner").alias("owner_a"),
-            F.greatest("owner", "partner").alias("owner_b"),
-        )
-        .agg(F.count("*").alias("missed"))
+        pairs.withColumn("heavier", heavier)
+        .join(common.toDF("lighter", "member", "by_lighter"), "lighter")
+        .join(common.toDF("heavier", "member", "by_heavier"), ["heavier", "member"])
+        .filter(F.col("by_lighter") | F.col("by_heavier"))
+        .groupBy(pairs.columns)
+        .count()
+        .withColumn("shared", F.col("shared") + F.col("count"))
+        .drop("count")
     )

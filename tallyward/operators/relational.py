@@ -53,8 +53,9 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None) -> Colu
     return F.coalesce(*labels, F.lit(otherwise))
 
 
-def complete(counts: DataFrame, keys: Sequence[str], expected: Iterable[tuple]) -> DataFrame:
-    """One row for each of a fixed list of text keys, with zero for counts that did not occur."""
+def complete(counts: DataFrame, labels: Sequence[str], expected: Iterable[tuple]) -> DataFrame:
+    """One row for each of a fixed list of labels, with zero for counts that did not occur."""
     rows = F.array(*(F.struct(*map(F.lit, values)) for values in expected))
-    wanted = counts.sparkSession.range(0, 1, 1, 1).select(F.inline(rows)).toDF(*keys)
-    return wanted.join(counts, list(keys), "left").fillna(0)
+    wanted = counts.sparkSession.range(0, 1, 1, 1).select(F.inline(rows)).toDF(*labels)
+    keys = [label for label in labels if label in counts.columns]
+    return wanted.join(counts, keys, "left").fillna(0)

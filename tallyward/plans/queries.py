@@ -76,4 +76,4 @@ def dump_to_reports(
 
 def _unpacked(spark: SparkSession, source: str, target: str) -> str:
     archive = read_table(spark, source, DUMP_FILES)
-    return workflow.unpack_once(archive, child(target, "unpacked_dump_files"))
+    return workflow.unpack_once(archive, child(target, "unpacked"))

@@ -44,7 +44,9 @@ def run_workflow(
         write_table(load_dump(tuples_in_folder(spark, dumps), folder), folder, "load_counts")
 
     def stage(folder: str) -> None:
-        write_table(StagingLayer(raw).store(folder).row_counts(), folder, "row_counts")
+        stored = StagingLayer(raw).store(folder)
+        stored.verify()
+        write_table(stored.row_counts(), folder, "row_counts")
 
     def report(folder: str) -> None:
         staging = StoredStagingLayer.from_folder(spark, child(target, "staging"), raw)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import fits, has_one_value_per_column, per_table, value_of
+from tallyward.functions.values import has_one_value_per_column, misfit_columns, per_table, value_of
 from tallyward.operators.relational import complete
 from tallyward.schema import PATIENTS, RAW_TABLES, Table
 
@@ -62,17 +62,7 @@ def check_foreign_keys(export: DataFrame) -> DataFrame:
 
 def misfit_values(export: DataFrame) -> DataFrame:
     """Each record once per value that does not fit, with that value's ``column_name``."""
-
-    def misfit_columns(table: Table) -> Column:
-        values = F.col("field_values")
-        return F.array(
-            *(
-                F.when(~fits(value_of(values, table, field.name), field), field.name)
-                for field in table.fields
-            )
-        )
-
-    column = F.explode(F.array_compact(per_table(misfit_columns)))
+    column = F.explode(misfit_columns(F.col("field_values")))
     return _records_of(export, RAW_TABLES).withColumn("column_name", column)
 
 

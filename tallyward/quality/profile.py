@@ -2,54 +2,46 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
 
 from tallyward.operators.relational import complete, union_all
 
-COLUMN_KEY = ["table_name", "column_name"]
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, the exact number of different values, and the least and greatest.
 
-    All tables are read once and share one shuffle. Every cell becomes a row that has a slot for
-    each data type, so that values are compared in their own order before they are shown as text.
+    Columns of the same type are stacked and share one shuffle. So each column is read once, and
+    values are compared in their own order before they are shown as text.
     """
-    types = dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema)
-    slots = {f"slot_{i}": dtype for i, dtype in enumerate(types)}
-    cells = union_all(
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.inline(F.array(*(_cell(field, slots) for field in rows.schema))),
-        )
-        for name, rows in tables.items()
-    )
-    is_null = F.isnull(F.coalesce(*(F.col(slot).cast("string") for slot in slots)))
-    profile = (
-        cells.groupBy(*COLUMN_KEY, *slots)
+    numbered = []
+    stacks = defaultdict(list)
+    for name, rows in tables.items():
+        cells = defaultdict(list)
+        for column, dtype in rows.dtypes:
+            number = F.lit(len(numbered)).alias("column_no")
+            cells[dtype].append(F.struct(number, F.col(column).alias("value")))
+            numbered.append((len(numbered), name, column))
+        for dtype, of_type in cells.items():
+            stacks[dtype].append(rows.select(F.inline(F.array(*of_type))))
+
+    figures = union_all(_figures(union_all(stack)) for stack in stacks.values())
+    return complete(figures, ["column_no", "table_name", "column_name"], numbered).drop("column_no")
+
+
+def _figures(cells: DataFrame) -> DataFrame:
+    return (
+        cells.groupBy("column_no", "value")
         .count()
-        .groupBy(COLUMN_KEY)
+        .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.coalesce(*(F.min(slot).cast("string") for slot in slots)).alias("min_value"),
-            F.coalesce(*(F.max(slot).cast("string") for slot in slots)).alias("max_value"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
         )
     )
-    columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    return complete(profile, COLUMN_KEY, columns)
-
-
-def _cell(field: StructField, slots: Mapping[str, DataType]) -> Column:
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        *(
-            (F.col(field.name) if dtype == field.dataType else F.lit(None).cast(dtype)).alias(slot)
-            for slot, dtype in slots.items()
-        ),
-    )

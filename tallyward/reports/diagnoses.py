@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import money_sum
+from tallyward.functions.text import diagnosis_family
 from tallyward.operators.overlap import shared_member_counts
 from tallyward.reports import measures
 from tallyward.staging.layer import StagingLayer
@@ -18,9 +19,7 @@ def revenue_by_diagnosis(staging: StagingLayer) -> DataFrame:
     so the revenues add up to more than the clinic's. Both sides are summed before they meet, and
     visits are never paired with diagnoses.
     """
-    per_patient = staging.billed_visits.groupBy("patient_id").agg(
-        measures.total_encounters(), measures.total_revenue()
-    )
+    per_patient = measures.billed_totals(staging.billed_visits, "patient_id")
     repeats = F.col("count")
     return (
         staging.diagnoses.groupBy("patient_id", "icd_code")
@@ -38,6 +37,32 @@ def revenue_by_diagnosis(staging: StagingLayer) -> DataFrame:
     )
 
 
+def revenue_by_diagnosis_family(staging: StagingLayer) -> DataFrame:
+    """Revenue per family of codes, shared out so that it adds up to the clinic's.
+
+    A patient's visits and revenue are split evenly between their different families. Patients
+    without a readable code form the null family.
+    """
+    # A family is a letter and a digit, so a patient has 260 at most.
+    families = staging.diagnoses.groupBy("patient_id").agg(
+        F.collect_set(diagnosis_family("icd_code")).alias("families")
+    )
+    parts = F.greatest(F.array_size("families"), F.lit(1))
+    mean_payment = F.col("allocated_revenue") / F.col("allocated_encounters")
+    return (
+        measures.billed_totals(staging.billed_visits, "patient_id")
+        .join(families, "patient_id", "left")
+        .withColumn("diagnosis_family", F.explode_outer("families"))
+        .groupBy("diagnosis_family")
+        .agg(
+            F.count("*").alias("patient_count"),
+            F.sum(F.col("total_encounters") / parts).alias("allocated_encounters"),
+            F.sum(F.col("total_revenue").cast("double") / parts).alias("allocated_revenue"),
+        )
+        .withColumn("avg_revenue_per_encounter", mean_payment)
+    )
+
+
 def diagnosis_pairs(staging: StagingLayer) -> DataFrame:
     """Codes that occur together in patients. A ``lift`` above 1 is more often than by chance."""
     diagnosed = staging.diagnoses.select("icd_code", "patient_id").dropna().distinct()

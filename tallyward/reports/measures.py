@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import money_sum, ratio, share
@@ -24,6 +24,11 @@ def no_shows() -> Column:
     return F.count_if("no_show").alias("no_shows")
 
 
+def billed_totals(billed_visits: DataFrame, *keys: Column | str) -> DataFrame:
+    """Visits, revenue and no-shows per group. Spark computes only those that are then used."""
+    return billed_visits.groupBy(*keys).agg(total_encounters(), total_revenue(), no_shows())
+
+
 def summed(*measures: str) -> list[Column]:
     """Roll the measures above up to a coarser grain."""
     amounts = ("total_billed", "total_revenue")

@@ -22,11 +22,7 @@ TOTALS = ("total_encounters", "total_revenue", "no_shows")
 
 
 def _totals_by(staging: StagingLayer, year: int, *keys: str) -> DataFrame:
-    return (
-        staging.billed_visits.filter(in_year("visit_date", year))
-        .groupBy(*keys)
-        .agg(measures.total_encounters(), measures.total_revenue(), measures.no_shows())
-    )
+    return measures.billed_totals(staging.billed_visits.filter(in_year("visit_date", year)), *keys)
 
 
 def _totals_by_name(staging: StagingLayer, year: int) -> DataFrame:
@@ -122,6 +118,33 @@ def provider_case_mix(staging: StagingLayer, year: int = REPORT_YEAR) -> DataFra
     )
 
 
+def provider_watchlist(
+    staging: StagingLayer, year: int = REPORT_YEAR, min_score: float = 2
+) -> DataFrame:
+    """Providers who both lose more visits and earn less than their mix of work explains.
+
+    ``no_show_score`` is the excess of no-shows in standard deviations of a Poisson count, so a
+    few missed visits in a small caseload do not put a provider on the list.
+    """
+    expected = F.col("expected_no_shows")
+    score = F.try_divide(F.col("no_shows") - expected, F.sqrt(expected))
+    shortfall = F.col("expected_revenue") - F.col("total_revenue")
+    return (
+        provider_case_mix(staging, year)
+        .filter((score > min_score) & (F.round(shortfall, 2) > 0))
+        .join(staging.providers, "provider_id", "left")
+        .select(
+            "provider_id",
+            full_name().alias("provider_name"),
+            "total_encounters",
+            measures.no_show_rate().alias("no_show_rate"),
+            score.alias("no_show_score"),
+            shortfall.alias("revenue_shortfall"),
+        )
+        .orderBy(F.desc("revenue_shortfall"), "provider_id")
+    )
+
+
 def provider_rolling_caseload(staging: StagingLayer, days: int = 90) -> DataFrame:
     """Per provider and working day, the different patients seen within the last ``days`` days.
 

@@ -77,6 +77,16 @@ def revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
     return revenue.revenue_by_city(stage(spark, source))
 
 
+def city_payer_mix_effect(spark: SparkSession, source: str) -> DataFrame:
+    """How far the payer mix explains the differences in mean payment between cities."""
+    return revenue.city_payer_mix_effect(stage(spark, source))
+
+
+def claim_outcomes_by_payer(spark: SparkSession, source: str) -> DataFrame:
+    """Each payer's settled, denied, pending and reversed bills per year."""
+    return revenue.claim_outcomes_by_payer(stage(spark, source))
+
+
 def revenue_change_drivers(
     spark: SparkSession, source: str, year: int = REPORT_YEAR, base_year: int | None = None
 ) -> DataFrame:
@@ -109,6 +119,13 @@ def provider_case_mix(spark: SparkSession, source: str, year: int = REPORT_YEAR)
     return providers.provider_case_mix(stage(spark, source), year)
 
 
+def provider_watchlist(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, min_score: float = 2
+) -> DataFrame:
+    """Providers whose missed visits and low revenue are not explained by their mix of work."""
+    return providers.provider_watchlist(stage(spark, source), year, min_score)
+
+
 def provider_rolling_caseload(spark: SparkSession, source: str, days: int = 90) -> DataFrame:
     """Each provider's caseload over time, as the different patients seen recently."""
     return providers.provider_rolling_caseload(stage(spark, source), days)
@@ -187,6 +204,11 @@ def patient_retention(spark: SparkSession, source: str) -> DataFrame:
     return retention.patient_retention(stage(spark, source))
 
 
+def patient_turnover(spark: SparkSession, source: str) -> DataFrame:
+    """Patients won, kept, won back and lost from each year to the next."""
+    return retention.patient_turnover(stage(spark, source))
+
+
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many of each month's new patients still come in later months."""
     return retention.cohort_retention(stage(spark, source))
@@ -239,6 +261,11 @@ def revenue_by_diagnosis(spark: SparkSession, source: str) -> DataFrame:
     return diagnoses.revenue_by_diagnosis(stage(spark, source))
 
 
+def revenue_by_diagnosis_family(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per family of diagnoses, with no visit counted twice."""
+    return diagnoses.revenue_by_diagnosis_family(stage(spark, source))
+
+
 def diagnosis_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Which diagnoses occur together, and how much more often than by chance."""
     return diagnoses.diagnosis_pairs(stage(spark, source))

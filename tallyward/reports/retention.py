@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import month_start, months_apart
 from tallyward.functions.numbers import share
 from tallyward.operators.ordered import throughout, up_to_here
+from tallyward.operators.relational import first_label
 from tallyward.reports import measures
 from tallyward.staging.layer import StagingLayer
 
@@ -36,6 +37,39 @@ def patient_retention(staging: StagingLayer) -> DataFrame:
     )
 
 
+def patient_turnover(staging: StagingLayer) -> DataFrame:
+    """How each year's patients came about: new, kept from last year, or back after a year away.
+
+    Also shows how many of last year's patients were lost, and the percent kept. Unlike the rate in
+    ``patient_retention``, that percent does not rise merely because fewer new patients come.
+    """
+    year, history = F.col("period"), Window.partitionBy("patient_id").orderBy("period")
+    gap = year - F.lag(year).over(history)
+    arrival = first_label({"new": gap.isNull(), "retained": gap == 1}, otherwise="reactivated")
+    departure = F.when(~F.lead(year).over(history).eqNullSafe(year + 1), "lost")
+    counts = {
+        kind: F.count_if(F.col("move") == kind)
+        for kind in ("new", "retained", "reactivated", "lost")
+    }
+    latest_year = F.max(F.when(F.col("is_active"), F.col("year"))).over(Window.partitionBy())
+    return (
+        _active_periods(staging.visits, F.year("visit_date"))
+        .withColumn("moves", F.array(arrival, departure))
+        .select(year, F.posexplode("moves").alias("years_later", "move"))
+        .groupBy((year + F.col("years_later")).alias("year"))
+        .agg(
+            *(count.alias(f"{kind}_patients") for kind, count in counts.items()),
+            share(counts["retained"], counts["retained"] + counts["lost"]).alias("pct_kept"),
+            F.bool_or(F.col("years_later") == 0).alias("is_active"),
+        )
+        # Nobody is lost in a year that the records do not reach.
+        .withColumn("is_recorded", F.col("year") <= latest_year)
+        .filter("is_recorded")
+        .drop("is_active", "is_recorded")
+        .orderBy("year")
+    )
+
+
 def cohort_retention(staging: StagingLayer) -> DataFrame:
     """For the patients first seen in each month, how many came in each later month."""
     # Everyone in a cohort is active in its first month, so no month has more.

@@ -1,6 +1,6 @@
 """Revenue over time, by payer and by place.
 
-The windows here run over years or over the months of one year, after the visits are summed.
+The windows here run over years, months or payment statuses, after the visits are summed.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyward.defaults import REPORT_YEAR
 from tallyward.functions.dates import in_year
-from tallyward.functions.numbers import MONEY, money_sum, percent, ratio
+from tallyward.functions.numbers import MONEY, money_sum, percent, ratio, share
 from tallyward.operators.ordered import up_to_here
+from tallyward.operators.relational import join_groups
 from tallyward.reports import measures
 from tallyward.staging.layer import StagingLayer
+from tallyward.staging.rules import join_encounters
 
 
 def _change(column: str, window: WindowSpec) -> Column:
@@ -134,11 +136,9 @@ def period_revenue_split(
 
 def revenue_by_city(staging: StagingLayer) -> DataFrame:
     """Patients, revenue and mean payment per standardised city, best paying first."""
-    per_patient = staging.billed_visits.groupBy("patient_id").agg(
-        measures.total_encounters(), measures.total_revenue()
-    )
     return (
-        per_patient.join(staging.patients, "patient_id")
+        measures.billed_totals(staging.billed_visits, "patient_id")
+        .join(staging.patients, "patient_id")
         .groupBy("city")
         .agg(
             F.count("*").alias("patient_count"),
@@ -150,6 +150,53 @@ def revenue_by_city(staging: StagingLayer) -> DataFrame:
     )
 
 
+def city_payer_mix_effect(staging: StagingLayer) -> DataFrame:
+    """How much of each city's mean payment is explained by which payers are billed there.
+
+    The expectation gives every visit its payer's clinic-wide mean. ``local_effect`` is the rest.
+    """
+    mix = (
+        measures.billed_totals(staging.billed_visits, "patient_id", "insurance_type")
+        .join(staging.patients.select("patient_id", "city"), "patient_id")
+        .groupBy("city", "insurance_type")
+        .agg(*measures.summed("total_encounters", "total_revenue"))
+    )
+    visits = F.col("total_encounters")
+    mean_payment = F.sum("total_revenue").cast("double") / F.sum(visits)
+    payers = mix.groupBy("insurance_type").agg(mean_payment.alias("usual_payment"))
+    expected = F.sum(visits * F.col("usual_payment")) / F.sum(visits)
+    return (
+        join_groups(mix, payers, ["insurance_type"])
+        .groupBy("city")
+        .agg(
+            *measures.summed("total_encounters"),
+            mean_payment.alias("avg_revenue_per_encounter"),
+            expected.alias("expected_revenue_per_encounter"),
+            (mean_payment - expected).alias("local_effect"),
+        )
+    )
+
+
+def claim_outcomes_by_payer(staging: StagingLayer) -> DataFrame:
+    """What became of the bills for staged visits, per visit year, payer and payment status.
+
+    All raw bills count, also the pending and overpaid ones that revenue leaves out.
+    """
+    payer_year = ["year", "insurance_type"]
+    all_statuses = F.sum("bill_count").over(Window.partitionBy(payer_year))
+    return (
+        join_encounters(staging.raw.billing, staging.visits)
+        .withColumn("year", F.year("visit_date"))
+        .groupBy(*payer_year, "payment_status")
+        .agg(
+            F.count("*").alias("bill_count"),
+            measures.total_billed(),
+            money_sum("amount_paid").alias("total_paid"),
+        )
+        .withColumn("pct_of_bills", share("bill_count", all_statuses))
+    )
+
+
 def revenue_change_drivers(
     staging: StagingLayer, year: int = REPORT_YEAR, base_year: int | None = None
 ) -> DataFrame:

@@ -28,8 +28,7 @@ def _visit_counts_with_payer(staging: StagingLayer) -> DataFrame:
 def top_patients(staging: StagingLayer, n: int = 10) -> DataFrame:
     """The ``n`` patients with the most billed visits. Namesakes with the same payer merge."""
     return (
-        staging.billed_visits.groupBy("patient_id")
-        .agg(measures.total_encounters(), measures.total_revenue(), measures.no_shows())
+        measures.billed_totals(staging.billed_visits, "patient_id")
         .join(staging.patients, "patient_id")
         .groupBy(full_name().alias("patient_name"), "insurance_type")
         .agg(*measures.summed("total_encounters", "total_revenue", "no_shows"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +12,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Reports share most of their generated code. These two let them reuse it once it is compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
@@ -30,19 +32,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give settings a value unless the session has chosen one of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def allow_skew_splitting(spark: SparkSession) -> None:
     """Let adaptive execution split a hot join key even when that costs one more shuffle.
 
@@ -56,7 +45,8 @@ def allow_skew_splitting(spark: SparkSession) -> None:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -16,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyward.functions.values import all_fit, has_one_value_per_column, per_table
+from tallyward.functions.values import has_one_value_per_column, misfit_columns
 from tallyward.operators.ordered import before_here, up_to_here
 from tallyward.operators.relational import first_label
 from tallyward.schema import RAW_TABLES, Table
 from tallyward.session import shuffle_partitions
+from tallyward.sources.files import child
 
 # The dump's syntax: a header line, one value, and a line that holds a tuple of values.
 HEADER = r"\AINSERT INTO (.+) VALUES\z"
@@ -62,10 +63,10 @@ def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) ->
 
 
 def unpack_archive(dump_files: DataFrame, folder: str) -> None:
-    """Write each row of an archive table as a text file, replacing an earlier unpacking."""
+    """Write each row of an archive table as a text file into a subfolder ``archived_dumps``."""
     files = dump_files.filter(F.isnotnull("sql_text")).select("file_id", "sql_text")
     spread = files.repartition(shuffle_partitions(dump_files.sparkSession), "file_id")
-    spread.write.partitionBy("file_id").mode("overwrite").text(folder)
+    spread.write.partitionBy("file_id").mode("overwrite").text(child(folder, "archived_dumps"))
 
 
 def _find_tuples(lines: DataFrame, file_id: Column, file_name: Column) -> DataFrame:
@@ -122,7 +123,7 @@ def parse_tuples(tuples: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> Dat
     tokens = F.when(F.col("text").rlike(TUPLE), F.regexp_extract_all("text", F.lit(VALUE), 0))
     problems = {
         "malformed": ~has_one_value_per_column(values),
-        "bad_value": ~per_table(lambda table: all_fit(values, table), tables),
+        "bad_value": F.array_size(misfit_columns(values)) > 0,
     }
     return (
         tuples.filter(F.col("table_name").isin([table.name for table in tables]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ VISITS_TABLE = "deidentified_visits"
 IDENTIFYING_AGE = 90
 
 SHA256_BLOCK_BYTES = 64
+HMAC_MASKS = {"inner": 0x36, "outer": 0x5C}
 
 
 class Tokenizer:
@@ -35,9 +37,8 @@ class Tokenizer:
         if len(key) > SHA256_BLOCK_BYTES:
             key = hashlib.sha256(key).digest()
         key = key.ljust(SHA256_BLOCK_BYTES, b"\0")
-        pads = (bytes(byte ^ 0x36 for byte in key), bytes(byte ^ 0x5C for byte in key))
-        schema = "pads struct<inner: binary, outer: binary>"
-        self._pads = spark.createDataFrame([(pads,)], schema).coalesce(1).scalar()
+        pads = {name: bytes(byte ^ mask for byte in key) for name, mask in HMAC_MASKS.items()}
+        self._pads = spark.createDataFrame(pa.table({"pads": [pads]})).scalar()
 
     def token(self, id_column: str) -> Column:
         """The token of an id. Equal numbers in different columns give unrelated tokens."""
@@ -47,8 +48,8 @@ class Tokenizer:
 
 
 def deidentified_visits(encounters: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Visits with tokens for people and the year for the date."""
-    return encounters.select(
+    """Visits with tokens for people and the year for the date, in an order that reveals neither."""
+    visits = encounters.select(
         tokenizer.token("patient_id").alias("patient_token"),
         tokenizer.token("provider_id").alias("provider_token"),
         F.year("visit_date").alias("visit_year"),
@@ -57,6 +58,7 @@ def deidentified_visits(encounters: DataFrame, tokenizer: Tokenizer) -> DataFram
         "duration_minutes",
         "show_status",
     )
+    return visits.sortWithinPartitions(visits.columns)
 
 
 def deidentified_patients(patients: DataFrame, tokenizer: Tokenizer, as_of: date) -> DataFrame:

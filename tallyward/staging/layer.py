@@ -13,7 +13,7 @@ from tallyward.operators.relational import row_counts
 from tallyward.schema import BILLING, ENCOUNTERS, PATIENTS, Table
 from tallyward.session import shuffle_partitions
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.tables import concurrently, read_table, write_tables
+from tallyward.sources.tables import SourceError, concurrently, read_table, write_tables
 from tallyward.sources.workspace import materialize
 from tallyward.staging import rules
 
@@ -139,6 +139,14 @@ class StoredStagingLayer(StagingLayer):
         self.billing = self._bills = stored[STG_BILLING.name]
         self.visits = rules.with_no_show(self.encounters)
 
+    def verify(self) -> None:
+        """Raise unless every patient was stored, and no more visits or bills than are raw."""
+        raw = {table.name: self.raw.table(table) for table in (PATIENTS, ENCOUNTERS, BILLING)}
+        counts = dict(row_counts({**raw, **self.tables()}, "table_name", "row_count").collect())
+        dropped = {name: counts[name] - counts[f"stg_{name}"] for name in raw}
+        if dropped[PATIENTS.name] != 0 or min(dropped.values()) < 0:
+            raise SourceError(f"The staged tables do not belong to the raw ones: {counts}")
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, raw: RawLayer) -> StoredStagingLayer:
         return cls(raw, {table.name: read_table(spark, folder, table) for table in STAGED_TABLES})

@@ -7,18 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.session import allow_skew_splitting, defaults_applied
+from tallyward.session import allow_skew_splitting
 from tallyward.sources.files import child
 
-# State that is never expired must not live on the heap, nor be copied whole for every batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint together in one ``target`` folder."""
@@ -44,15 +35,14 @@ class StreamJob(ABC):
         """Process input at an interval such as ``"5 minutes"``, or else just what is there now."""
         allow_skew_splitting(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", child(self.target, "_checkpoint"))
             .trigger(**trigger)
+            .start()
         )
-        with defaults_applied(self.spark, STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that is there now, and return the stored result."""

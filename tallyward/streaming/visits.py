@@ -1,4 +1,4 @@
-"""Jobs on the stream of raw encounters whose state is kept by Spark."""
+"""Staging and monitoring of the stream of raw encounters."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tallyward.reports import measures
 from tallyward.sources.files import child
 from tallyward.sources.stored import KeyedTable
 from tallyward.staging.layer import STG_ENCOUNTERS
-from tallyward.staging.rules import VISIT_KEY, eligible_visits, first_imports, with_no_show
+from tallyward.staging.rules import VISIT_KEY, stage_encounters, with_no_show
 from tallyward.streaming.job import StreamJob
 
 PERIOD_KEY = ["period_start", "department"]
@@ -25,14 +25,6 @@ PERIOD_SCHEMA = (
 )
 
 
-def _was_stored(table: KeyedTable, rows: DataFrame, batch: int) -> bool:
-    """Whether a batch is in the table already. It is then only computed, to advance the state."""
-    if batch >= table.next_version():
-        return False
-    rows.write.format("noop").mode("append").save()
-    return True
-
-
 class VisitStaging(StreamJob):
     """Keeps the staged visits current. A late repeat with a lower id replaces the stored visit."""
 
@@ -42,19 +34,17 @@ class VisitStaging(StreamJob):
         folder = child(target, STG_ENCOUNTERS.name)
         self._staged = KeyedTable(spark, folder, STG_ENCOUNTERS.schema, VISIT_KEY)
 
-    def prepare(self, encounters: DataFrame) -> DataFrame:
-        return first_imports(encounters.dropna(subset=VISIT_KEY))
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        if _was_stored(self._staged, rows, batch):
-            return
-        # The join may read the rows twice, which must not run the stateful step twice. The sort
-        # replaces the aggregate's own ordering, with which Spark 4.1 cannot cache a batch.
-        updated = rows.sortWithinPartitions("encounter_id").persist()
-        try:
-            self._staged.upsert(eligible_visits(updated, self.patients), version=batch)
-        finally:
-            updated.unpersist()
+        # The table already holds every visit, so it is consulted instead of a second copy in
+        # Spark's state. Narrowed to the keys of a small batch, it is scanned but not shuffled.
+        holders = (
+            self._staged.read(before=batch)
+            .select(*VISIT_KEY, F.col("encounter_id").alias("stored_id"))
+            .join(rows.select(VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
+        )
+        arrived = stage_encounters(rows, self.patients).join(holders, VISIT_KEY, "left")
+        wins = F.isnull("stored_id") | (F.col("encounter_id") < F.col("stored_id"))
+        self._staged.upsert(arrived.filter(wins), version=batch)
 
     def read(self) -> DataFrame:
         return self._staged.read()
@@ -88,8 +78,11 @@ class VisitMonitor(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if not _was_stored(self._periods, rows, batch):
+        if batch >= self._periods.next_version():
             self._periods.upsert(rows, version=batch)
+        else:
+            # Stored before a failure, but Spark's state advances only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         return self._periods.read()

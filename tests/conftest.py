@@ -5,7 +5,9 @@ import pytest
 
 from tallyward.session import build_session
 from tests.messy import MessyClinic
-from tests.support import write_clinic
+from tests.support import AS_IF_LARGE, settings, write_clinic
+
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, so that any result that depends on the time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -25,6 +29,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    """A session that plans the small test tables the way it would plan huge ones."""
+    session = spark.newSession()
+    with settings(session, AS_IF_LARGE):
+        yield session
+
+
 @pytest.fixture(scope="session")
 def clinic() -> str:
     """The folder of a mid-sized clinic's tables."""

@@ -2,6 +2,7 @@ import math
 import random
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,4 +89,5 @@ def test_thresholds_still_work_when_exact_squares_overflow(spark):
 )
 def test_values_fit_only_as_written(spark, field, fitting, misfitting):
     expected = {None: True, **dict.fromkeys(fitting, True), **dict.fromkeys(misfitting, False)}
-    assert applied(spark, lambda value: fits(value, field), expected) == expected
+    check = partial(fits, dtype=field.dtype, max_length=field.max_length)
+    assert applied(spark, check, expected) == expected

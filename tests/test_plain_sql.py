@@ -10,14 +10,24 @@ JOBS = catalog.jobs()
 
 
 @pytest.mark.parametrize("name", list(filter(catalog.has_plain_sql, JOBS)))
-def test_job_matches_its_plain_sql(spark, name, clinic, messy_clinic, empty_clinic):
-    def check(folder: str) -> None:
+def test_job_matches_its_plain_sql(
+    spark, spark_as_if_large, name, clinic, messy_clinic, empty_clinic
+):
+    cases = {
+        "usual tables": (spark, clinic),
+        "awkward tables": (spark, messy_clinic),
+        "awkward tables with salted joins": (spark_as_if_large, messy_clinic),
+        "empty tables": (spark, empty_clinic),
+    }
+
+    def check(case: str) -> None:
+        session, folder = cases[case]
         try:
-            assert_matches_sql(JOBS[name](spark, folder), folder, name)
+            assert_matches_sql(JOBS[name](session, folder), folder, name)
         except AssertionError as error:
-            raise AssertionError(f"on {folder}: {error}") from error
+            raise AssertionError(f"on {case}: {error}") from error
 
-    concurrently(spark, check, [clinic, messy_clinic, empty_clinic])
+    concurrently(spark, check, cases)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not catalog.has_plain_sql(name)])

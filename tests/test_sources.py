@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.load import export_csv, load_tables
 from tallyward.schema import DIAGNOSES, RAW_TABLES
-from tallyward.session import FORCE_SKEW_SPLIT, allow_skew_splitting, defaults_applied
+from tallyward.session import FORCE_SKEW_SPLIT, allow_skew_splitting
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.stored import AppendTable, KeyedTable
 from tallyward.sources.tables import SourceError, write_table
@@ -73,10 +73,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_settings_chosen_for_the_session_are_kept(spark):
     with settings(spark, {FORCE_SKEW_SPLIT: "false"}):
         allow_skew_splitting(spark)
-        with defaults_applied(spark, {FORCE_SKEW_SPLIT: "true", "spark.made.up": "1"}):
-            assert spark.conf.get("spark.made.up") == "1"
         assert spark.conf.get(FORCE_SKEW_SPLIT) == "false"
-    assert spark.conf.get("spark.made.up", None) is None
 
 
 @pytest.fixture

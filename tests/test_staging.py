@@ -6,6 +6,7 @@ import pytest
 
 from tallyward.reports.revenue import yearly_performance
 from tallyward.sources.raw import RawLayer
+from tallyward.sources.tables import SourceError
 from tallyward.staging import queries, secret
 from tallyward.staging.deidentify import Tokenizer, publish_deidentified
 from tallyward.staging.layer import StoredStagingLayer, stage
@@ -79,6 +80,9 @@ def test_a_rebuild_replaces_earlier_and_half_written_tables(spark, clinic, messy
     stored = StoredStagingLayer.from_folder(spark, target, RawLayer.read(spark, messy_clinic))
     for name, rows in stored.tables().items():
         assert_matches_sql(rows, messy_clinic, name)
+    stored.verify()
+    with pytest.raises(SourceError, match="do not belong"):
+        StoredStagingLayer.from_folder(spark, target, RawLayer.read(spark, clinic)).verify()
 
 
 def test_staging_in_a_database_lets_reports_join_without_a_shuffle(spark, small_clinic):
