@@ -66,7 +66,8 @@ class RefreshedVisits:
         own comes or goes when a repeat with a lower id goes or comes.
         """
         raw = self.snapshot
-        self._staged.create(stage_encounters(raw.encounters, raw.patients))
+        if not self._staged.exists():
+            self._staged.create(stage_encounters(raw.encounters, raw.patients))
         stored, logged = self._staged.read(), self._log.record(changes)
 
         keys = visit_keys_of(changes.select("encounter_id").distinct(), stored, logged)

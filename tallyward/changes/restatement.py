@@ -42,7 +42,8 @@ class RestatedRevenue:
         the snapshot, a batch that is applied twice changes nothing the second time.
         """
         raw = self.snapshot
-        self._months.create(self._revenue(raw.encounters, raw.billing))
+        if not self._months.exists():
+            self._months.create(self._revenue(raw.encounters, raw.billing))
         visit_changes = self._visit_log.record(encounter_changes)
         bill_changes = self._bill_log.record(billing_changes)
 

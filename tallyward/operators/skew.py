@@ -7,6 +7,7 @@ of whole raw tables are too large to leave to that, so they count rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tallyward.operators.relational import join_groups
 from tallyward.session import broadcast_limit, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # Stored key data to sample, whatever the size of the table: a few hundred rows per partition.
 SAMPLE_BYTES_PER_PARTITION = 2048
 SALTS_PER_PARTITION = 4
@@ -38,11 +41,12 @@ def join_skewed(
 
     ``sample_from`` is a frame with the same keys as ``rows`` that is cheaper to read.
     """
-    sampled = (rows if sample_from is None else sample_from).select(*keys)
-    limit = broadcast_limit(rows.sparkSession)
-    is_shuffled = estimated_bytes(sampled) > limit and estimated_bytes(lookup) > limit
+    source = rows if sample_from is None else sample_from
+    sampled, limit = source.select(*keys), broadcast_limit(rows.sparkSession)
+    is_shuffled = estimated_bytes(source) > limit and estimated_bytes(lookup) > limit
     if is_shuffled and (hot := hot_keys(sampled)):
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        log.info("Spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
         # Equal values hash alike only if their types are equal.
         key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in sampled.schema))
         salts_of_key = F.when(key_hash.isin(hot), salts).otherwise(1)

@@ -1,6 +1,6 @@
 """Workload and results of providers.
 
-Reports that show a name merge namesakes, and leave out providers missing from the staff list.
+Reports that show only a name merge namesakes, and leave out providers missing from the staff list.
 Reports that show an id cover every provider with visits.
 """
 

@@ -22,6 +22,7 @@ from tallyward.operators.relational import first_label
 from tallyward.schema import RAW_TABLES, Table
 from tallyward.session import shuffle_partitions
 from tallyward.sources.files import child
+from tallyward.sources.workspace import materialize
 
 # The dump's syntax: a header line, one value, and a line that holds a tuple of values.
 HEADER = r"\AINSERT INTO (.+) VALUES\z"
@@ -50,7 +51,9 @@ def tuples_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     numbers = (r"/file_id=(-?[0-9]+)/", r"/[^/0-9]*([0-9]+)[^/]*\z")
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     found = (F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in numbers)
-    return _find_tuples(lines, F.coalesce(*found, F.lit(0)), path)
+    # Where Spark cuts the files depends on the executors it has, so two scans might disagree.
+    stored = materialize(_with_headers(lines))
+    return _find_tuples(stored, F.coalesce(*found, F.lit(0)), path)
 
 
 def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -59,14 +62,21 @@ def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) ->
         F.struct("file_id", "file_name").alias("file"),
         F.posexplode(F.split("sql_text", "\n")).alias("position", "text"),
     ).withColumn("block", F.floor(F.col("position") / block_lines))
-    return _find_tuples(lines, F.col("file.file_id"), F.col("file.file_name"))
+    return _find_tuples(_with_headers(lines), F.col("file.file_id"), F.col("file.file_name"))
 
 
 def unpack_archive(dump_files: DataFrame, folder: str) -> None:
     """Write each row of an archive table as a text file into a subfolder ``archived_dumps``."""
     files = dump_files.filter(F.isnotnull("sql_text")).select("file_id", "sql_text")
     spread = files.repartition(shuffle_partitions(dump_files.sparkSession), "file_id")
-    spread.write.partitionBy("file_id").mode("overwrite").text(child(folder, "archived_dumps"))
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file_id").text(child(folder, "archived_dumps"))
+
+
+def _with_headers(lines: DataFrame) -> DataFrame:
+    """Add ``header``: the table that a header line names, and null for all other lines."""
+    header = F.when(F.col("text").startswith("INSERT"), F.regexp_extract("text", HEADER, 1))
+    return lines.withColumn("header", F.nullif(header, F.lit("")))
 
 
 def _find_tuples(lines: DataFrame, file_id: Column, file_name: Column) -> DataFrame:
@@ -74,9 +84,6 @@ def _find_tuples(lines: DataFrame, file_id: Column, file_name: Column) -> DataFr
 
     What a block needs from the blocks before it is one line count and one header.
     """
-    header = F.when(F.col("text").startswith("INSERT"), F.regexp_extract("text", HEADER, 1))
-    lines = lines.withColumn("header", F.nullif(header, F.lit("")))
-
     earlier_blocks = before_here(Window.partitionBy("file").orderBy("block"))
     last_header = F.max_by("header", F.when(F.isnotnull("header"), F.col("position")))
     blocks = (

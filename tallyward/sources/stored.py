@@ -7,6 +7,7 @@ One job at a time may write to a table. Nothing that has been committed is ever
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from tallyward.operators.relational import join_groups
 from tallyward.sources.files import child, list_names, write_text
 
+log = logging.getLogger(__name__)
+
 MARKERS = "_committed"
 
 
@@ -34,13 +37,17 @@ class AppendTable:
         return [number for number in numbers if before is None or number < before]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Commit rows as a batch, by default the next one, and return that batch as stored."""
+        """Commit rows as a batch, by default the next one, and return that batch as stored.
+
+        Columns are matched by name. Extra ones are left out and missing ones are null.
+        """
         committed = self.batches()
         if batch is None:
             batch = max(committed, default=-1) + 1
         if batch not in committed:
             rows.to(self.schema).write.mode("overwrite").parquet(self._path(batch))
             write_text(self.spark, child(self.folder, MARKERS, str(batch)), "")
+            log.info("Committed %s", self._path(batch))
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -83,6 +90,9 @@ class KeyedTable:
         """The number of the next write: 0 for a table that was never written."""
         return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
 
+    def exists(self) -> bool:
+        return self.next_version() > 0
+
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content, unless that has been done."""
         self.replace(rows, version=0)

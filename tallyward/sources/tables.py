@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tallyward.schema import Table
 from tallyward.session import allow_skew_splitting
 from tallyward.sources.files import child, exists
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -41,7 +44,7 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return child(folder, f"{name}.{file_format}")
 
 
-def _reader(spark: SparkSession, file_format: str):
+def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     reader = spark.read.format(file_format)
     if file_format == "csv":
         # Spark reads every field equal to nullValue as null, quoted or not. With a value that no
@@ -79,6 +82,7 @@ def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "par
     path = table_path(folder, name, file_format)
     options = CSV_DIALECT if file_format == "csv" else {}
     rows.write.format(file_format).options(**options).mode("overwrite").save(path)
+    log.info("Wrote %s", path)
     return _reader(rows.sparkSession, file_format).schema(rows.schema).load(path)
 
 

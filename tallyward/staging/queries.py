@@ -48,6 +48,6 @@ def materialize_staging(
 def deidentify_patients(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Publish patients and their visits for analysis, with nothing that identifies a person."""
+    """Publish patients and their visits without names, places, exact dates or real ids."""
     target = target or new_folder(spark, "deidentified")
     return publish_deidentified(stage(spark, source), target, site_secret(spark), as_of)

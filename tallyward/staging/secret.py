@@ -19,7 +19,7 @@ def site_secret(spark: SparkSession) -> str:
     There is no built-in secret, since anyone could then recompute the tokens. The random one is
     created on first use, readable by its owner alone, and reused so that tokens stay stable.
     """
-    key_file = child(shared_folder(spark), "tallyward", "deidentification.key")
+    key_file = child(shared_folder(spark), "tallyward-keys", "deidentification.key")
     secret = os.environ.get(SECRET_VARIABLE) or read_text(spark, key_file)
     if not secret:
         secret = secrets.token_hex(32)

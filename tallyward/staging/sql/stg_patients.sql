@@ -1,3 +1,3 @@
 -- All patients, with the city standardised.
-SELECT * REPLACE (city.replace('  ', ' ').trim(' ').upper() AS city)
+SELECT * REPLACE (upper(trim(replace(city, '  ', ' '), ' ')) AS city)
 FROM patients

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyward.changes.mirror import Mirror
@@ -66,9 +67,9 @@ class BillingMirror(StreamJob):
         self.snapshot = snapshot
         self._mirror = Mirror(spark, target, BILLING)
 
-    def prepare(self, changes: DataFrame) -> DataFrame:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         self._mirror.start_from(self.snapshot)
-        return changes
+        return super().start(*streams, every=every)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._mirror.merge(rows, version=batch + 1)

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyward.quality.defects import lacks_provider
 from tallyward.reports import measures
+from tallyward.session import settings
 from tallyward.sources.files import child
 from tallyward.sources.stored import KeyedTable
 from tallyward.staging.layer import STG_ENCOUNTERS
 from tallyward.staging.rules import VISIT_KEY, stage_encounters, with_no_show
 from tallyward.streaming.job import StreamJob
 
+# The monitor's state is one row per week and department, however many visits there are.
+STATE_PARTITIONS = 8
+
 PERIOD_KEY = ["period_start", "department"]
 PERIOD_SCHEMA = (
     StructType()
@@ -61,6 +66,11 @@ class VisitMonitor(StreamJob):
         self.weeks = weeks
         self._periods = KeyedTable(spark, child(target, "periods"), PERIOD_SCHEMA, PERIOD_KEY)
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps one state store per shuffle partition that the session has when it starts.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return super().start(*streams, every=every)
+
     def prepare(self, encounters: DataFrame) -> DataFrame:
         # Spark's own time windows are cut in UTC and would move with the session's time zone.
         monday = F.date_sub("visit_date", F.weekday("visit_date"))

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyward.session import build_session
+from tallyward.session import build_session, settings
 from tests.messy import MessyClinic
-from tests.support import AS_IF_LARGE, settings, write_clinic
+from tests.support import AS_IF_LARGE, write_clinic
 
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 

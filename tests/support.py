@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyward import catalog, schema
@@ -145,15 +145,3 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
         columns = list(zip(expected.columns, (SPARK_TYPE_NAMES.get(t, t) for t in types)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]):
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -7,10 +7,11 @@ import pytest
 from tallyward.plans import queries, workflow
 from tallyward.plans.load import load_dump
 from tallyward.schema import DUMP_FILES, RAW_TABLES
+from tallyward.session import settings
 from tallyward.sources.dump import tuples_in_archive, tuples_in_folder, unpack_archive
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.tables import read_table
-from tests.support import assert_same_rows, in_any_order, rows_of, settings, sql_rows
+from tests.support import assert_same_rows, in_any_order, rows_of, sql_rows
 
 PATIENT = "'Pat','Doe',NULL,NULL,'Avon','Plan A',NULL,'2023-01-01',NULL,NULL"
 

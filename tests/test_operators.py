@@ -13,7 +13,8 @@ from tallyward.operators.ordered import BlockedWindow, range_blocks, rank_by_val
 from tallyward.operators.overlap import overlapping_sets, shared_member_counts
 from tallyward.operators.relational import join_groups
 from tallyward.operators.skew import hot_keys, join_skewed
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tallyward.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows
 
 
 @pytest.fixture

@@ -1,33 +1,44 @@
 """Every job with an exact result agrees with its plain SQL on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tallyward import catalog
-from tallyward.sources.tables import concurrently
 from tests.support import assert_matches_sql
 
 JOBS = catalog.jobs()
 
 
-@pytest.mark.parametrize("name", list(filter(catalog.has_plain_sql, JOBS)))
-def test_job_matches_its_plain_sql(
-    spark, spark_as_if_large, name, clinic, messy_clinic, empty_clinic
-):
-    cases = {
-        "usual tables": (spark, clinic),
-        "awkward tables": (spark, messy_clinic),
-        "awkward tables with salted joins": (spark_as_if_large, messy_clinic),
-        "empty tables": (spark, empty_clinic),
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spark_as_if_large, clinic, messy_clinic, empty_clinic):
+    """All selected comparisons, started side by side since each leaves most cores idle."""
+    inputs = {
+        "usual": (spark, clinic),
+        "awkward": (spark, messy_clinic),
+        "salted": (spark_as_if_large, messy_clinic),
+        "empty": (spark, empty_clinic),
     }
 
-    def check(case: str) -> None:
-        session, folder = cases[case]
-        try:
-            assert_matches_sql(JOBS[name](session, folder), folder, name)
-        except AssertionError as error:
-            raise AssertionError(f"on {case}: {error}") from error
+    def compare(name: str, tables: str) -> None:
+        session, folder = inputs[tables]
+        assert_matches_sql(JOBS[name](session, folder), folder, name)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(8)
+    yield {case: pool.submit(inheritable_thread_target(spark)(compare), *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
 
-    concurrently(spark, check, cases)
+@pytest.mark.parametrize("tables", ["usual", "awkward", "salted", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if catalog.has_plain_sql(name)])
+def test_job_matches_its_plain_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not catalog.has_plain_sql(name)])

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.load import export_csv, load_tables
 from tallyward.schema import DIAGNOSES, RAW_TABLES
-from tallyward.session import FORCE_SKEW_SPLIT, allow_skew_splitting
+from tallyward.session import FORCE_SKEW_SPLIT, allow_skew_splitting, settings
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.stored import AppendTable, KeyedTable
 from tallyward.sources.tables import SourceError, write_table
 from tallyward.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, in_any_order, rows_of, settings
+from tests.support import assert_same_rows, in_any_order, rows_of
 
 
 def test_csv_keeps_every_kind_of_text(spark, target):

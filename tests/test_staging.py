@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallyward.reports.revenue import yearly_performance
+from tallyward.session import settings
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.tables import SourceError
 from tallyward.staging import queries, secret
@@ -19,7 +20,6 @@ from tests.support import (
     patient,
     plan_of,
     rows_of,
-    settings,
     sql_rows,
     visit,
 )

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.schema import BILLING, BILLING_CHANGES, ENCOUNTERS
+from tallyward.session import settings, shuffle_partitions
 from tallyward.sources import stored
 from tallyward.sources.raw import RawLayer
 from tallyward.streaming import queries
 from tallyward.streaming.billing import BillingAlerts, BillingMirror
 from tallyward.streaming.feeds import follow_folder, replay
 from tallyward.streaming.totals import MonthlyRevenue, PatientRisk
-from tallyward.streaming.visits import VisitMonitor, VisitStaging
+from tallyward.streaming.visits import STATE_PARTITIONS, VisitMonitor, VisitStaging
 from tests.support import assert_matches_sql, bill, patient, rows_of, visit, write_file
 
 # Per job: its class, the static table it is given, and the tables it streams.
@@ -111,3 +112,13 @@ def test_replaying_into_the_same_target_again_doubles_nothing(spark, small_clini
     for _ in range(2):
         periods = queries.stream_visit_monitor(spark, small_clinic, target)
     assert_matches_sql(periods, small_clinic, "stream_visit_monitor")
+
+
+def test_the_monitor_keeps_few_state_stores_in_a_session_sized_for_a_cluster(
+    spark, small_clinic, target
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        query = VisitMonitor(spark, target).start(replay(spark, small_clinic, ENCOUNTERS, target))
+        assert shuffle_partitions(spark) == 2000
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == STATE_PARTITIONS
