@@ -33,7 +33,7 @@ class Mirror:
         """
         key = self.table.key
         applied = (
-            self._stored.read()
+            self._stored.read(keys_of=changes)
             .filter(F.isnotnull("change_id"))
             .select(key, change_order().alias("applied"))
         )

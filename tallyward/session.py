@@ -26,7 +26,7 @@ SESSION_SETTINGS = {
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
+    """Start or reuse a session with ``SESSION_SETTINGS``. Under spark-submit, give no master."""
     builder = SparkSession.builder.appName("tallyward")
     if master:
         builder = builder.master(master)
@@ -52,10 +52,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def allow_skew_splitting(spark: SparkSession) -> None:
     """Let adaptive execution split a hot join key even when that costs one more shuffle.
 
-    Most jobs join visits to patients and then group by patient on the same partitioning. That
-    needs a single shuffle on even data, but by default Spark would rather keep the partitioning
-    than split a patient who holds a large share of the visits. A session that has made its own
-    choice keeps it.
+    By default Spark leaves a skewed join alone if the next step reuses its partitioning, as a
+    grouping by the join key does. A session that has made its own choice keeps it.
     """
     if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:
         spark.conf.set(FORCE_SKEW_SPLIT, "true")

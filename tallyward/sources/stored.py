@@ -120,13 +120,23 @@ class KeyedTable:
             if len(self._parts()[1]) >= self.max_pending:
                 self._snapshots.append(self.read(), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        ``keys_of`` narrows them to the keys in another frame before snapshot and changes are
+        combined. If that frame is small, the table is scanned but not shuffled.
+        """
+
+        def narrowed(part: DataFrame) -> DataFrame:
+            if keys_of is None:
+                return part
+            return join_groups(part, keys_of.select(self.keys).distinct(), self.keys, "left_semi")
+
         snapshot, pending = self._parts(before)
-        rows = self._snapshots.read_batches(snapshot)
+        rows = narrowed(self._snapshots.read_batches(snapshot))
         if not pending:
             return rows
-        changes = latest = self._changes.read_batches(pending)
+        changes = latest = narrowed(self._changes.read_batches(pending))
         if len(pending) > 1:
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
             ranked = changes.withColumn("_age", F.row_number().over(newest_first))

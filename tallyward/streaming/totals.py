@@ -57,7 +57,7 @@ class PatientRisk(StreamJob):
                 F.max("visit_date").alias("last_visit"),
             )
         )
-        so_far = self._risk.read(before=batch).join(moves, "patient_id", "left_semi")
+        so_far = self._risk.read(before=batch, keys_of=moves)
         attendance = (
             moves.unionByName(so_far.select(moves.columns))
             .groupBy("patient_id")

@@ -40,13 +40,9 @@ class VisitStaging(StreamJob):
         self._staged = KeyedTable(spark, folder, STG_ENCOUNTERS.schema, VISIT_KEY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # The table already holds every visit, so it is consulted instead of a second copy in
-        # Spark's state. Narrowed to the keys of a small batch, it is scanned but not shuffled.
-        holders = (
-            self._staged.read(before=batch)
-            .select(*VISIT_KEY, F.col("encounter_id").alias("stored_id"))
-            .join(rows.select(VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
-        )
+        # The table already holds every visit, so Spark's state would only be a second copy of it.
+        stored = self._staged.read(before=batch, keys_of=rows)
+        holders = stored.select(*VISIT_KEY, F.col("encounter_id").alias("stored_id"))
         arrived = stage_encounters(rows, self.patients).join(holders, VISIT_KEY, "left")
         wins = F.isnull("stored_id") | (F.col("encounter_id") < F.col("stored_id"))
         self._staged.upsert(arrived.filter(wins), version=batch)

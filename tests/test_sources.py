@@ -114,3 +114,5 @@ def test_a_keyed_table_follows_upserts_and_deletes(spark, codes, target, max_pen
 
     assert in_any_order(table.read().collect()) == [(1, "c"), (2, "a"), (None, "d")]
     assert in_any_order(table.read(before=2).collect()) == [(2, "a"), (3, "b"), (None, "b")]
+    wanted = codes((2, ""), (2, ""), (3, ""), (None, ""))
+    assert in_any_order(table.read(keys_of=wanted).collect()) == [(2, "a"), (None, "d")]
