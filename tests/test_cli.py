@@ -25,3 +25,14 @@ def test_a_result_is_printed_or_written(spark, small_clinic, target, capsys):
     assert "Still Active" in capsys.readouterr().out
     cli.main(["discharge_breakdown", small_clinic, "--output", target])
     assert_matches_sql(spark.read.parquet(target), small_clinic, "discharge_breakdown")
+
+
+def test_a_folder_of_dumps_loads_into_a_source_for_other_jobs(spark, tmp_path, target, capsys):
+    dumps = tmp_path / "dumps"
+    dumps.mkdir()
+    # Made up for the test.
+    (dumps / "bills.sql").write_text("INSERT INTO billing VALUES\n(1,2,'Plan A',10,12.5,NULL);\n")
+    cli.main(["load_dumps", str(dumps), target])
+    cli.main(["load_tables", target, f"{tmp_path}/copy"])
+    cli.main(["overpaid_bills", f"{tmp_path}/copy"])
+    assert "|2.50" in capsys.readouterr().out
