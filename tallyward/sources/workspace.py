@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.session import settings
 from tallyward.sources.files import child, locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -47,6 +50,27 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block. Store whatever is derived from it in there."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, location = locate(spark, path)
+        file_system.delete(location, True)
+
+
+def without_kept_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in a block as it ends, not at some later collection.
+
+    For steps that store their results, so that the disks hold one step's shuffles at a time.
+    """
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared folder.
 
