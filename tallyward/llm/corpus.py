@@ -30,10 +30,10 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def identified(docs: DataFrame) -> DataFrame:
+def identified(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``KEY`` and the ``text`` of each row."""
-    doc_id, digest = _key()
-    return docs.select(doc_id.alias("doc_id"), digest.alias("digest"), whole_text().alias("text"))
+    key = (part.alias(name) for part, name in zip(_key(), KEY))
+    return docs.select(*key, whole_text().alias("text"), *more)
 
 
 def annotate(

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from tallyward.llm import corpus
 from tallyward.llm.bpe import BytePairTokenizer
 from tallyward.llm.decontamination import BenchmarkIndex
+from tallyward.llm.html_extraction import extract_main_text
+from tallyward.llm.katz import KatzModel
 from tallyward.llm.language import LanguageModel
 from tallyward.llm.line_dedup import drop_repeated_lines
+from tallyward.llm.neighbours import PartitionIndex
 from tallyward.llm.simhash import near_duplicate_groups
+from tallyward.llm.substring_dedup import drop_repeated_passages
 
 HELD_OUT_FOLD = 2
 
@@ -47,6 +51,13 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, source: str, query_every: int = 100) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by ``query_every``."""
+    embeddings = corpus.read(spark, source, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % query_every == 0)
+    return PartitionIndex.build(embeddings).search(queries)
+
+
 def deduplicate_lines(spark: SparkSession, source: str) -> DataFrame:
     """Drop the lines that three or more documents share from all but the last of them."""
     return drop_repeated_lines(corpus.read(spark, source, "documents")).select(
@@ -54,6 +65,27 @@ def deduplicate_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, source: str, order: int = 2) -> DataFrame:
+    """Score every document by a Katz backoff model learned from six sevenths of them."""
+    docs, is_held_out = corpus.read(spark, source, "documents"), corpus.in_fold(7, HELD_OUT_FOLD)
+    model = KatzModel.train(docs.filter(~is_held_out), order)
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def extract_pages(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page, without its host's boilerplate."""
+    extracted = extract_main_text(corpus.read(spark, source, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predict every document's language, having learned from three quarters of them."""
     docs = corpus.read(spark, source, "documents").select(
@@ -63,6 +95,13 @@ def identify_languages(spark: SparkSession, source: str) -> DataFrame:
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def deduplicate_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Remove from every document the passages of twenty or more words that occurred before."""
+    return drop_repeated_passages(corpus.read(spark, source, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by at most two differing bits."""
     groups = near_duplicate_groups(corpus.read(spark, source, "documents"))
