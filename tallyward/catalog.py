@@ -9,7 +9,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "staging", "quality", "reports", "changes", "streaming", "models")
+PACKAGES = ("plans", "staging", "quality", "reports", "accounts", "changes", "streaming", "models")
 
 USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 

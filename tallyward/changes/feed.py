@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyward.schema import Table
 from tallyward.sources.files import child
-from tallyward.sources.stored import AppendTable
+from tallyward.sources.stored import KeyedTable
 
 DELETE = "delete"
 
@@ -28,20 +32,33 @@ def latest_changes(changes: DataFrame, table: Table) -> DataFrame:
     return changes.groupBy(table.key).agg(newest.alias("newest")).select("newest.*")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
-    """The rows of a table after its changes."""
-    changed = latest_changes(changes, table).filter(leaves_a_row())
-    unchanged = snapshot.join(changes.select(table.key).distinct(), table.key, "left_anti")
-    return changed.select(table.columns).unionByName(unchanged)
-
-
-class ChangeLog:
-    """Every change of one feed that a job has been given so far, each once."""
-
-    def __init__(self, spark: SparkSession, folder: str, feed: Table):
-        self._table = AppendTable(spark, child(folder, feed.name), feed.schema)
-
-    def record(self, changes: DataFrame) -> DataFrame:
-        """Add the changes not seen before, and return the whole log."""
-        self._table.append(changes.distinct().join(self._table.read(), "change_id", "left_anti"))
-        return self._table.read()
+class Inbox:
+    """Notes a batch of changes before a job applies it to its several tables.
+
+    If the job stops between two of them, the next run finishes that batch before its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *feeds: Table):
+        self.feeds = feeds
+        schema = StructType([StructField(feed.name, feed.schema) for feed in feeds])
+        self._latest = KeyedTable(spark, child(folder, "inbox"), schema, keys=[])
+
+    def batches(self, changes: Sequence[DataFrame], next_version: int) -> Iterator[tuple]:
+        """The version and changes, one frame per feed, of an unfinished batch and then of this one.
+
+        ``next_version`` is that of the table which the job writes last.
+        """
+        if self._latest.next_version() > next_version:
+            yield next_version, *self._read()
+            next_version += 1
+        packed = (
+            rows.select(F.struct(feed.columns).alias(feed.name))
+            for feed, rows in zip(self.feeds, changes, strict=True)
+        )
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        self._latest.replace(together, next_version)
+        yield next_version, *self._read()
+
+    def _read(self) -> list[DataFrame]:
+        rows = self._latest.read()
+        return [rows.dropna(subset=feed.name).select(f"{feed.name}.*") for feed in self.feeds]

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.changes.feed import ChangeLog, leaves_a_row
+from tallyward.changes.feed import leaves_a_row
 from tallyward.operators.ordered import range_blocks
 from tallyward.operators.skew import join_skewed
 from tallyward.schema import BILLING, BILLING_CHANGES, INT, TIMESTAMP
 from tallyward.sources.files import child
-from tallyward.sources.stored import KeyedTable
+from tallyward.sources.stored import AppendTable, KeyedTable, by_id_range
 
 HISTORY_SCHEMA = (
     BILLING.schema.add("version_no", INT)
@@ -48,10 +48,10 @@ class BillingHistory:
     """The stored history. A batch of changes rewrites only the bills that it touches."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = ChangeLog(spark, folder, BILLING_CHANGES)
-        self._versions = KeyedTable(
-            spark, child(folder, "billing_history"), HISTORY_SCHEMA, ["billing_id", "version_no"]
-        )
+        log, history = child(folder, BILLING_CHANGES.name), child(folder, "billing_history")
+        keys, layout = ["billing_id", "version_no"], by_id_range("billing_id")
+        self._log = AppendTable(spark, log, BILLING_CHANGES.schema, layout)
+        self._versions = KeyedTable(spark, history, HISTORY_SCHEMA, keys, layout)
 
     def start_from(self, billing: DataFrame) -> None:
         """Write each bill of the snapshot as its first version, unless the history exists."""
@@ -61,11 +61,13 @@ class BillingHistory:
     def apply(self, changes: DataFrame) -> None:
         """Add a batch of changes. A late one takes its place in time and renumbers what follows."""
         touched = changes.select("billing_id").distinct()
-        snapshot = self._versions.read(before=1).select(BILLING.columns)
-        logged = self._log.record(changes)
+        seen = self._log.read(near=changes)
+        self._log.append(changes.distinct().join(seen, "change_id", "left_anti"))
+        logged = self._log.read(near=changes)
+        originals = self._versions.read(keys_of=changes).filter(F.isnull("valid_from"))
         self._versions.upsert(
             bill_versions(
-                snapshot.join(touched, "billing_id", "left_semi"),
+                originals.select(BILLING.columns),
                 join_skewed(logged, touched, ["billing_id"], "left_semi", spread_by="change_id"),
             )
         )

@@ -1,14 +1,17 @@
-"""A stored copy of a raw table that follows its change feed."""
+"""Stored copies of a raw table that follow its change feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.changes.feed import change_order, latest_changes, leaves_a_row
 from tallyward.schema import CHANGE_FIELDS, Table
 from tallyward.sources.files import child
-from tallyward.sources.stored import KeyedTable
+from tallyward.sources.stored import KeyedTable, by_id_range
+from tallyward.sources.tables import concurrently
 
 
 class Mirror:
@@ -20,7 +23,9 @@ class Mirror:
     def __init__(self, spark: SparkSession, folder: str, table: Table):
         self.table = table
         schema = Table(table.name, table.fields + CHANGE_FIELDS).schema
-        self._stored = KeyedTable(spark, child(folder, table.name), schema, [table.key])
+        self._stored = KeyedTable(
+            spark, child(folder, table.name), schema, [table.key], by_id_range(table.key)
+        )
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Write the snapshot as the first content, unless the copy exists already."""
@@ -44,5 +49,38 @@ class Mirror:
         )
         self._stored.upsert(newer, version=version)
 
-    def read(self) -> DataFrame:
-        return self._stored.read().filter(leaves_a_row()).select(self.table.columns)
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The rows now or before a version; all of them, or those with the keys of a frame."""
+        return self._stored.read(before, keys_of).filter(leaves_a_row()).select(self.table.columns)
+
+
+class IndexedMirror(Mirror):
+    """A mirror with a second copy laid out by other columns, to find rows by those as well."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table: Table, by: Sequence[str], layout: Column
+    ):
+        super().__init__(spark, folder, table)
+        self.by = list(by)
+        index = child(folder, f"{table.name}_index")
+        self._index = KeyedTable(spark, index, table.schema, [*by, table.key], layout)
+
+    def start_from(self, snapshot: DataFrame) -> None:
+        copies = {self._stored: snapshot, self._index: snapshot.dropna(subset=self.by)}
+        concurrently(snapshot.sparkSession, lambda table: table.create(copies[table]), copies)
+
+    def merge(self, changes: DataFrame, version: int) -> None:
+        super().merge(changes, version)
+        written = self._stored.read_batch(version)
+        new = written.filter(leaves_a_row()).select(self.table.columns)
+        gone = self.read(version, keys_of=written).join(new, self._index.keys, "left_anti")
+        moves = new.unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)
+        self._index.upsert(moves.dropna(subset=self.by), F.col("gone"), version)
+
+    def touched(self, version: int) -> DataFrame:
+        """The indexed values under which a version added, changed or removed rows."""
+        return self._index.read_batch(version).select(self.by)
+
+    def find(self, values: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that have one of these values in the indexed columns. Nulls match nothing."""
+        return self._index.read(before, keys_of=values.select(self.by))

@@ -12,9 +12,9 @@ from tallyward.changes.history import BillingHistory
 from tallyward.changes.mirror import Mirror
 from tallyward.changes.refresh import RefreshedVisits
 from tallyward.changes.restatement import RestatedRevenue
-from tallyward.schema import BILLING, BILLING_CHANGES, ENCOUNTER_CHANGES, ENCOUNTERS
+from tallyward.schema import BILLING, BILLING_CHANGES, ENCOUNTER_CHANGES, ENCOUNTERS, PATIENTS
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, verify_tables
 from tallyward.sources.workspace import new_folder
 
 
@@ -22,6 +22,7 @@ def merge_encounter_changes(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Bring a stored copy of the visits up to date with new, corrected and deleted rows."""
+    verify_tables(spark, source, [ENCOUNTERS, ENCOUNTER_CHANGES])
     mirror = Mirror(spark, target or new_folder(spark, "mirror"), ENCOUNTERS)
     mirror.start_from(read_table(spark, source, ENCOUNTERS))
     mirror.merge(read_table(spark, source, ENCOUNTER_CHANGES))
@@ -30,6 +31,7 @@ def merge_encounter_changes(
 
 def billing_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep every version of each bill with its period of validity, for auditing corrections."""
+    verify_tables(spark, source, [BILLING, BILLING_CHANGES])
     history = BillingHistory(spark, target or new_folder(spark, "history"))
     history.start_from(read_table(spark, source, BILLING))
     history.apply(read_table(spark, source, BILLING_CHANGES))
@@ -40,6 +42,7 @@ def refresh_staged_encounters(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Update the stored staged visits, and list those that came, went or changed."""
+    verify_tables(spark, source, [PATIENTS, ENCOUNTERS, ENCOUNTER_CHANGES])
     target = target or new_folder(spark, "refresh")
     visits = RefreshedVisits(spark, target, RawLayer.read(spark, source))
     return visits.apply(read_table(spark, source, ENCOUNTER_CHANGES))
@@ -49,9 +52,9 @@ def restate_monthly_revenue(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
     """Update the stored monthly revenue per payer, and show it before and after the changes."""
+    feeds = [ENCOUNTER_CHANGES, BILLING_CHANGES]
+    verify_tables(spark, source, [PATIENTS, ENCOUNTERS, BILLING, *feeds])
     target = target or new_folder(spark, "restatement")
     revenue = RestatedRevenue(spark, target, RawLayer.read(spark, source))
-    revenue.apply(
-        read_table(spark, source, ENCOUNTER_CHANGES), read_table(spark, source, BILLING_CHANGES)
-    )
+    revenue.apply(*(read_table(spark, source, feed) for feed in feeds))
     return revenue.comparison()

@@ -5,34 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.changes.feed import ChangeLog, apply_changes
+from tallyward.changes.feed import Inbox
+from tallyward.changes.mirror import IndexedMirror
 from tallyward.operators.relational import first_label, union_all
-from tallyward.operators.skew import join_skewed
 from tallyward.schema import ENCOUNTER_CHANGES, ENCOUNTERS
 from tallyward.sources.files import child
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.stored import KeyedTable
+from tallyward.sources.stored import KeyedTable, by_month
 from tallyward.sources.workspace import materialize
 from tallyward.staging.layer import STG_ENCOUNTERS
 from tallyward.staging.rules import VISIT_KEY, stage_encounters
 
 
-def visit_keys_of(encounter_ids: DataFrame, *states: DataFrame) -> DataFrame:
-    """The visit keys that some distinct encounters have in any of several states of the table.
-
-    A change can alter which encounter is staged only under these keys. They are stored, so that
-    later joins know their true size and can leave the large tables unshuffled if they are few.
-    """
-    narrow = union_all(state.select("encounter_id", *VISIT_KEY) for state in states)
-    concerned = narrow.join(encounter_ids, "encounter_id", "left_semi")
-    return materialize(concerned.select(VISIT_KEY).dropna().distinct())
-
-
-def encounters_under(keys: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The raw encounters, repeats included, that have one of some visit keys."""
-    return join_skewed(encounters, keys, VISIT_KEY, "left_semi", spread_by="encounter_id")
-
-
 def visit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Visits that were 'added', 'removed' or 'changed', with their latest values."""
 
@@ -50,14 +34,18 @@ def visit_differences(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class RefreshedVisits:
-    """The staged visits of a raw snapshot and of all changes applied since."""
+    """The staged visits of a raw snapshot and of all changes applied since.
+
+    The raw encounters are kept beside them, so that a batch finds the repeats of its own visits
+    without going through the snapshot again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: RawLayer):
         self.snapshot = snapshot
-        self._log = ChangeLog(spark, folder, ENCOUNTER_CHANGES)
-        self._staged = KeyedTable(
-            spark, child(folder, STG_ENCOUNTERS.name), STG_ENCOUNTERS.schema, ["encounter_id"]
-        )
+        staged, layout = child(folder, STG_ENCOUNTERS.name), by_month("visit_date")
+        self._inbox = Inbox(spark, folder, ENCOUNTER_CHANGES)
+        self._raw = IndexedMirror(spark, folder, ENCOUNTERS, VISIT_KEY, layout)
+        self._staged = KeyedTable(spark, staged, STG_ENCOUNTERS.schema, VISIT_KEY, layout)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Restage the visit keys that a batch of changes concerns, and return the differences.
@@ -65,20 +53,20 @@ class RefreshedVisits:
         The snapshot is staged first if that has not been done. A visit without a change of its
         own comes or goes when a repeat with a lower id goes or comes.
         """
-        raw = self.snapshot
         if not self._staged.exists():
-            self._staged.create(stage_encounters(raw.encounters, raw.patients))
-        stored, logged = self._staged.read(), self._log.record(changes)
-
-        keys = visit_keys_of(changes.select("encounter_id").distinct(), stored, logged)
-        current = apply_changes(encounters_under(keys, raw.encounters), logged, ENCOUNTERS)
-        # The log also holds rows of earlier batches, whose keys are not being restaged.
-        candidates = materialize(current.join(keys, VISIT_KEY, "left_semi"))
-        before = stored.join(keys, VISIT_KEY, "left_semi")
-        after = stage_encounters(candidates, raw.patients)
-        differences = materialize(visit_differences(before, after))
-        self._staged.upsert(differences, deleted=F.col("action") == "removed")
-        return differences
+            self._raw.start_from(self.snapshot.encounters)
+            self._staged.create(stage_encounters(self.snapshot.encounters, self.snapshot.patients))
+        batches = self._inbox.batches([changes], self._staged.next_version())
+        return union_all(self._restage(*batch) for batch in batches)
 
     def read(self) -> DataFrame:
         return self._staged.read()
+
+    def _restage(self, version: int, changes: DataFrame) -> DataFrame:
+        self._raw.merge(changes, version)
+        keys = self._raw.touched(version)
+        after = materialize(stage_encounters(self._raw.find(keys), self.snapshot.patients))
+        differences = materialize(visit_differences(self._staged.read(keys_of=keys), after))
+        restaged = keys.distinct().join(after, VISIT_KEY, "left")
+        self._staged.upsert(restaged, F.isnull("encounter_id"), version)
+        return differences

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.changes.feed import ChangeLog, apply_changes
-from tallyward.changes.refresh import encounters_under, visit_keys_of
+from tallyward.changes.feed import Inbox
+from tallyward.changes.mirror import IndexedMirror
 from tallyward.functions.numbers import money, money_sum
 from tallyward.operators.relational import union_all
 from tallyward.reports.monthly import (
@@ -18,9 +21,16 @@ from tallyward.reports.monthly import (
 from tallyward.schema import BILLING, BILLING_CHANGES, ENCOUNTER_CHANGES, ENCOUNTERS
 from tallyward.sources.files import child
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.stored import KeyedTable
+from tallyward.sources.stored import KeyedTable, by_id_range, by_month
+from tallyward.sources.tables import concurrently
 from tallyward.sources.workspace import materialize
-from tallyward.staging.rules import bill_visits, join_encounters, staged_visits
+from tallyward.staging.rules import VISIT_KEY, bill_visits, eligible_visits, first_imports
+
+# The columns that revenue depends on.
+VISITS = ENCOUNTERS.narrowed_to("encounter_id", *VISIT_KEY)
+BILLS = BILLING.narrowed_to(
+    "billing_id", "encounter_id", "insurance_type", "amount_billed", "amount_paid"
+)
 
 
 class RestatedRevenue:
@@ -28,42 +38,38 @@ class RestatedRevenue:
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: RawLayer):
         self.snapshot = snapshot
-        self._visit_log = ChangeLog(spark, folder, ENCOUNTER_CHANGES)
-        self._bill_log = ChangeLog(spark, folder, BILLING_CHANGES)
-        self._months = KeyedTable(
-            spark, child(folder, "monthly_revenue"), MONTHLY_SCHEMA, MONTHLY_KEY
+        self._inbox = Inbox(spark, folder, ENCOUNTER_CHANGES, BILLING_CHANGES)
+        self._visits = IndexedMirror(spark, folder, VISITS, VISIT_KEY, by_month("visit_date"))
+        self._bills = IndexedMirror(
+            spark, folder, BILLS, ["encounter_id"], by_id_range("encounter_id")
+        )
+        self._original, self._months = (
+            KeyedTable(spark, child(folder, name), MONTHLY_SCHEMA, MONTHLY_KEY)
+            for name in ("original_monthly_revenue", "monthly_revenue")
         )
 
     def apply(self, encounter_changes: DataFrame, billing_changes: DataFrame) -> None:
         """Restate the months after a batch of changes, storing the snapshot's figures first.
 
-        Only visits that a change concerns are valued again: their worth in the snapshot is taken
-        off the snapshot's figures, and their present worth is added. As this always starts from
-        the snapshot, a batch that is applied twice changes nothing the second time.
+        Only visits that this batch concerns are valued again: their worth before it is taken off
+        the figures, and their present worth is added. A batch that is applied twice changes no
+        visit or bill the second time, and so no figure.
         """
-        raw = self.snapshot
         if not self._months.exists():
-            self._months.create(self._revenue(raw.encounters, raw.billing))
-        visit_changes = self._visit_log.record(encounter_changes)
-        bill_changes = self._bill_log.record(billing_changes)
-
-        encounters, billing = self._concerned_rows(visit_changes, bill_changes)
-        was = self._revenue(encounters, billing)
-        now = self._revenue(
-            apply_changes(encounters, visit_changes, ENCOUNTERS),
-            apply_changes(billing, bill_changes, BILLING),
-        )
-
-        # The stored months take part with no weight, so that those now empty are found and removed.
-        restated = add_up_months((self._original(), 1), (was, -1), (now, 1), (self.read(), 0))
-        self._months.upsert(restated.subtract(self.read()), deleted=F.col("total_encounters") == 0)
+            encounters, billing = self.snapshot.encounters, self.snapshot.billing
+            self._in_both_mirrors(IndexedMirror.start_from, encounters, billing)
+            self._original.create(self._revenue(encounters, billing))
+            self._months.create(self._original.read())
+        changes = [encounter_changes, billing_changes]
+        for batch in self._inbox.batches(changes, self._months.next_version()):
+            self._restate(*batch)
 
     def read(self) -> DataFrame:
         return self._months.read()
 
     def comparison(self) -> DataFrame:
         """The snapshot's figures next to the restated ones, with zeros for a missing side."""
-        sides = {"before": self._original(), "after": self.read()}
+        sides = {"before": self._original.read(), "after": self.read()}
         both = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
 
         def of(side: str, column: str) -> Column:
@@ -77,30 +83,24 @@ class RestatedRevenue:
             .withColumn("revenue_change", money(F.col("revenue_after") - F.col("revenue_before")))
         )
 
-    def _original(self) -> DataFrame:
-        return self._months.read(before=1)
+    def _restate(self, version: int, visit_changes: DataFrame, bill_changes: DataFrame) -> None:
+        merge = partial(IndexedMirror.merge, version=version)
+        self._in_both_mirrors(merge, visit_changes, bill_changes)
+        rebilled = self._visits.read(keys_of=self._bills.touched(version)).select(VISIT_KEY)
+        keys = materialize(self._visits.touched(version).union(rebilled).distinct())
 
-    def _revenue(self, encounters: DataFrame, billing: DataFrame) -> DataFrame:
-        visits = staged_visits(encounters, self.snapshot.patients)
-        return monthly_revenue_by_payer(bill_visits(visits, billing))
+        def worth(before: int) -> DataFrame:
+            encounters = materialize(self._visits.find(keys, before))
+            return self._revenue(encounters, materialize(self._bills.find(encounters, before)))
 
-    def _concerned_rows(
-        self, visit_changes: DataFrame, bill_changes: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The part of the snapshot's encounters and bills whose revenue the changes can alter.
+        was, now = concurrently(keys.sparkSession, worth, [version, version + 1])
+        restated = add_up_months((self.read(), 1), (was, -1), (now, 1))
+        self._months.upsert(restated.subtract(self.read()), F.col("total_encounters") == 0, version)
 
-        That is every changed encounter and every one that a changed bill is or was for, together
-        with their repeats, and all the bills of these.
-        """
-        raw = self.snapshot
-        changed_bills = bill_changes.select("billing_id").distinct()
-        replaced_bills = raw.billing.join(changed_bills, "billing_id", "left_semi")
-        touched = _encounter_ids(visit_changes, bill_changes, replaced_bills)
-        keys = visit_keys_of(touched, raw.encounters, visit_changes)
-        encounters = materialize(encounters_under(keys, raw.encounters))
-        billed = materialize(_encounter_ids(encounters, visit_changes))
-        return encounters, materialize(join_encounters(raw.billing, billed, "left_semi"))
-
-
-def _encounter_ids(*frames: DataFrame) -> DataFrame:
-    return union_all(rows.select("encounter_id") for rows in frames).distinct()
+    def _in_both_mirrors(self, action: Callable, of_visits: DataFrame, of_bills: DataFrame) -> None:
+        pairs = [(self._visits, of_visits), (self._bills, of_bills)]
+        concurrently(of_visits.sparkSession, lambda pair: action(*pair), pairs)
+
+    def _revenue(self, encounters: DataFrame, billing: DataFrame) -> DataFrame:
+        visits = first_imports(eligible_visits(encounters, self.snapshot.patients))
+        return monthly_revenue_by_payer(bill_visits(visits, billing))

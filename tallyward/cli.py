@@ -23,7 +23,10 @@ ARGUMENT_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisofo
 def load_tables(
     spark: SparkSession, source: str, target: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Load the five tables from a folder of Parquet or CSV, and profile what was loaded."""
+    """Load the five tables from a folder of Parquet or CSV, and profile what was loaded.
+
+    The format is parquet, csv, or flat-csv for large files whose values hold no line breaks.
+    """
     return profile_columns(load.load_tables(spark, source, target, file_format).tables())
 
 

@@ -26,17 +26,22 @@ MEMORY = 0.7
 DAMPING = 0.95
 
 
-def revenue_forecast(staging: StagingLayer, start: date, months: int = 6) -> DataFrame:
-    """Forecast and actual revenue from ``start`` on, for providers active in the year before.
+def revenue_forecast(
+    staging: StagingLayer, start: date, months: int = 6, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """Forecast and actual revenue from ``start`` on, for providers active in the history before.
 
-    ``baseline_revenue``, a twelfth of that year's revenue, is what the forecast has to beat.
+    The history is the last ``history_months`` months: by default a year, as older trends mislead.
+    ``baseline_revenue``, its mean monthly revenue, is what the forecast has to beat.
     """
+    if history_months < 2:
+        raise ValueError("A trend needs at least two months of history")
     if start.day != 1 or months < 1:
         raise ValueError("A forecast starts on the first of a month and covers at least that month")
     month, revenue = F.col("month"), F.col("total_revenue").cast("double")
     monthly = materialize(
         staging.billed_visits.filter(
-            (F.col("visit_date") >= F.add_months(F.lit(start), -HISTORY_MONTHS))
+            (F.col("visit_date") >= F.add_months(F.lit(start), -history_months))
             & (F.col("visit_date") < F.add_months(F.lit(start), months))
         )
         .groupBy("provider_id", months_apart(F.lit(start), "visit_date").alias("month"))
@@ -44,11 +49,11 @@ def revenue_forecast(staging: StagingLayer, start: date, months: int = 6) -> Dat
     )
     history = monthly.filter(month < 0)
     recent = F.sum(revenue * F.pow(F.lit(MEMORY), -month)).alias("recent")
-    mean = (F.sum("total_revenue").cast("double") / HISTORY_MONTHS).alias("mean")
+    mean = (F.sum("total_revenue").cast("double") / history_months).alias("mean")
 
-    # Least squares over the months -12 to -1, in closed form so that empty months count as zero.
-    middle = -(HISTORY_MONTHS + 1) / 2
-    slope = F.sum(revenue * (month - middle)) / (HISTORY_MONTHS * (HISTORY_MONTHS**2 - 1) / 12)
+    # Least squares over the past months, in closed form so that empty months count as zero.
+    middle = -(history_months + 1) / 2
+    slope = F.sum(revenue * (month - middle)) / (history_months * (history_months**2 - 1) / 12)
     clinic = history.agg(F.struct(recent, mean, slope.alias("slope"))).scalar()
 
     trend_months = (-1 - middle) + DAMPING * (1 - F.pow(F.lit(DAMPING), month + 1)) / (1 - DAMPING)

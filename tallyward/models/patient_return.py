@@ -15,21 +15,25 @@ HORIZON_DAYS = 180
 LATELY_DAYS = 45
 
 
-def return_cases(staging: StagingLayer, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def return_cases(
+    staging: StagingLayer, cutoff: date, horizon: int = HORIZON_DAYS, past_horizons: int = 1
+) -> DataFrame:
     """Patients seen in the ``horizon`` days before a day, and whether they came in those after.
 
-    The held-out cases are those of ``cutoff``. The others pose the same question one horizon
-    earlier, so that their answers too lie wholly before the cutoff.
+    The held-out cases are those of ``cutoff``. The others pose the same question one, two and up
+    to ``past_horizons`` horizons earlier, so that their answers too lie wholly before the cutoff.
+    More of them give more cases, from a time that is less like the present.
     """
+    asked_on = [cutoff - timedelta(days=back * horizon) for back in range(past_horizons + 1)]
     day = F.datediff("visit_date", "asked_on")
     past = day < 0
     activity = (
         staging.visits.filter(
             F.col("visit_date").between(
-                cutoff - timedelta(days=2 * horizon), cutoff + timedelta(days=horizon - 1)
+                asked_on[-1] - timedelta(days=horizon), cutoff + timedelta(days=horizon - 1)
             )
         )
-        .withColumn("asked_on", F.explode(F.lit([cutoff - timedelta(days=horizon), cutoff])))
+        .withColumn("asked_on", F.explode(F.lit(asked_on)))
         .filter(day.between(-horizon, horizon - 1))
         .groupBy("patient_id", "asked_on")
         .agg(

@@ -16,22 +16,32 @@ from tallyward.models.no_show import no_show_cases
 from tallyward.models.patient_return import return_cases
 from tallyward.sources.tables import write_table
 from tallyward.sources.workspace import new_folder
-from tallyward.staging.layer import stage
+from tallyward.staging.layer import stage_verified
 
 
 def no_show_model(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = MODEL_CUTOFF,
+    staging: str | None = None,
 ) -> DataFrame:
     """The chance that each visit is missed, so that staff can target reminders."""
-    cases = no_show_cases(stage(spark, source), cutoff)
+    cases = no_show_cases(stage_verified(spark, source, staging), cutoff)
     return classifier.train_and_test(cases, "no_show", target or new_folder(spark, "no-show"))
 
 
 def patient_return_model(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = MODEL_CUTOFF,
+    past_horizons: int = 1,
+    staging: str | None = None,
 ) -> DataFrame:
     """The chance that each recently seen patient comes back within half a year."""
-    cases = return_cases(stage(spark, source), cutoff)
+    layer = stage_verified(spark, source, staging)
+    cases = return_cases(layer, cutoff, past_horizons=past_horizons)
     return classifier.train_and_test(cases, "returned", target or new_folder(spark, "return"))
 
 
@@ -41,18 +51,23 @@ def denial_risk_model(
     target: str | None = None,
     cutoff: date = DENIAL_CUTOFF,
     reason: str = DENIAL_REASON,
+    staging: str | None = None,
 ) -> DataFrame:
     """The chance that a patient's care ends in a coverage denial, to review those charts first."""
-    cases = denial_cases(stage(spark, source), cutoff, reason)
+    cases = denial_cases(stage_verified(spark, source, staging), cutoff, reason)
     return classifier.train_and_test(cases, "denied", target or new_folder(spark, "denial"))
 
 
 def expected_payment_model(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = MODEL_CUTOFF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = MODEL_CUTOFF,
+    staging: str | None = None,
 ) -> DataFrame:
     """The payment to expect for each bill, so that underpayments stand out."""
     target = target or new_folder(spark, "payment")
-    return payment.train_and_test(stage(spark, source), cutoff, target)
+    return payment.train_and_test(stage_verified(spark, source, staging), cutoff, target)
 
 
 def revenue_forecast(
@@ -61,9 +76,12 @@ def revenue_forecast(
     target: str | None = None,
     cutoff: date = MODEL_CUTOFF,
     months: int = 6,
+    history_months: int = forecast.HISTORY_MONTHS,
+    staging: str | None = None,
 ) -> DataFrame:
     """Each provider's forecast monthly revenue next to what was actually earned."""
-    forecasts = forecast.revenue_forecast(stage(spark, source), cutoff, months)
+    layer = stage_verified(spark, source, staging)
+    forecasts = forecast.revenue_forecast(layer, cutoff, months, history_months)
     target = target or new_folder(spark, "forecast")
     stored = write_table(forecasts, target, "predictions")
     write_table(forecast.quality(stored), target, "quality")
@@ -71,11 +89,15 @@ def revenue_forecast(
 
 
 def patient_segments(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    staging: str | None = None,
 ) -> DataFrame:
     """Five learned segments of patients, as an alternative to the fixed risk tiers."""
     target = target or new_folder(spark, "segments")
-    segmented = segments.patient_segments(stage(spark, source), as_of)
+    segmented = segments.patient_segments(stage_verified(spark, source, staging), as_of)
     stored = write_table(segmented, target, "patient_segments")
     write_table(segments.segment_profiles(stored), target, "segment_profiles")
     return stored

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.relational import join_groups
+from tallyward.operators.relational import grand_total, join_groups
 from tallyward.operators.skew import join_skewed
-from tallyward.sources.workspace import checkpoint, materialize
+from tallyward.sources.workspace import materialize
 
-STEPS_PER_CHECKPOINT = 5
+EDGES_PER_LANE = 128
 
 
 def label_components(
@@ -89,44 +89,42 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = materialize(edges.toDF("source", "target", "weight"))
     nodes = materialize(_degrees(edges))
+    size = max(nodes.count(), 1)
     flows = materialize(_flows(edges, nodes))
 
-    received = damping * F.col("part") * F.col("score") + (1 - damping) * F.col("even_part")
-    next_source = F.col("target").alias("source")
-    scores = flows.groupBy(next_source).agg(F.sum("even_part").alias("score"))
-    for step in range(1, iterations + 1):
-        passed_on = join_groups(flows, scores, ["source"])
-        scores = passed_on.groupBy(next_source).agg(F.sum(received).alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
-    return nodes.join(scores.withColumnRenamed("source", "node"), "node")
+    # Whatever is not passed along an edge, by damping or from a dead end, is spread evenly.
+    state = nothing = nodes.select("node", "lanes", F.lit(0.0).alias("received"))
+    score = F.lit(1 / size)
+    for _ in range(iterations):
+        sending = state.filter(F.col("lanes") > 0).select(
+            F.col("node").alias("source"),
+            score.alias("score"),
+            F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+        )
+        passed_on = flows.join(sending, ["source", "lane"]).select(
+            "target", F.lit(0), damping * F.col("part") * F.col("score")
+        )
+        state = materialize(
+            nothing.union(passed_on)
+            .groupBy("node")
+            .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
+        )
+        score = F.col("received") + (1 - grand_total(state, "received")) / size
+    return nodes.drop("lanes").join(state.select("node", score.alias("score")), "node")
 
 
 def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``part`` of its score that each ``source`` passes to each ``target`` in one step.
 
-    The null node stands for all nodes without outgoing edges together: it receives a copy of all
-    they receive, and passes an ``even_part`` to every node. With it, a step is a single join and
-    needs no total to be fetched in between.
+    A source's edges are dealt into lanes of about ``EDGES_PER_LANE``, so no join key is hot.
     """
-    senders = nodes.select(F.col("node").alias("source"), "weight_out")
-    along_edges = edges.join(senders, "source").select(
+    senders = nodes.withColumnRenamed("node", "source")
+    return join_skewed(edges, senders, ["source"], spread_by="target").select(
         "source",
+        F.pmod(F.hash("target"), "lanes").alias("lane"),
         "target",
         (F.col("weight") / F.col("weight_out")).alias("part"),
-        F.lit(0.0).alias("even_part"),
     )
-    even_part = F.try_divide(F.lit(1), nodes.agg(F.count("*")).scalar())
-    direct = along_edges.union(nodes.select(F.lit(None), "node", even_part, even_part))
-
-    # Copies for other targets are empty. They keep the null node alive if there is no dead end.
-    is_dead_end = (F.col("weight_out") == 0).cast("int")
-    copies = (
-        direct.join(nodes.withColumnRenamed("node", "target"), "target")
-        .groupBy("source")
-        .agg(*(F.sum(F.col(part) * is_dead_end).alias(part) for part in ("part", "even_part")))
-    )
-    return direct.unionByName(copies, allowMissingColumns=True)
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -139,5 +137,9 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return (
         ends.filter(F.isnotnull("node"))
         .groupBy("node")
-        .agg(weight_at("target").alias("weight_in"), weight_at("source").alias("weight_out"))
+        .agg(
+            weight_at("target").alias("weight_in"),
+            weight_at("source").alias("weight_out"),
+            F.ceil(F.count_if(F.col("end") == "source") / EDGES_PER_LANE).alias("lanes"),
+        )
     )

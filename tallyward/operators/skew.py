@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 SAMPLE_BYTES_PER_PARTITION = 2048
 SALTS_PER_PARTITION = 4
 
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+
 
 def join_skewed(
     rows: DataFrame,
@@ -39,12 +42,13 @@ def join_skewed(
     taken right away. Rows with a hot key are then spread over many tasks by their ``spread_by``
     column, and only the lookup rows of these keys are copied to each of them.
 
-    ``sample_from`` is a frame with the same keys as ``rows`` that is cheaper to read.
+    ``sample_from`` is a frame with the same keys as ``rows`` that is cheaper to read. A frame is
+    sampled only once, however many joins name it.
     """
     source = rows if sample_from is None else sample_from
     sampled, limit = source.select(*keys), broadcast_limit(rows.sparkSession)
     is_shuffled = estimated_bytes(source) > limit and estimated_bytes(lookup) > limit
-    if is_shuffled and (hot := hot_keys(sampled)):
+    if is_shuffled and (hot := _remembered_hot_keys(source, keys)):
         salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         log.info("Spreading %d hot values of %s over %d salts", len(hot), ", ".join(keys), salts)
         # Equal values hash alike only if their types are equal.
@@ -58,6 +62,13 @@ def join_skewed(
     return rows.join(lookup, list(keys), how).drop("_salt")
 
 
+def _remembered_hot_keys(source: DataFrame, keys: Sequence[str]) -> list[int]:
+    known = _found.setdefault(source, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = hot_keys(source.select(*keys))
+    return known[tuple(keys)]
+
+
 def hot_keys(keys: DataFrame) -> list[int]:
     """The hashes of the rows that occur often enough to fill more than one shuffle partition.
 

@@ -11,13 +11,7 @@ from tallyward.schema import ID, PATIENTS, RAW_TABLES, Table
 from tallyward.sources.dump import ORIGIN, parse_tuples
 from tallyward.sources.files import full_path
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.tables import (
-    SourceError,
-    concurrently,
-    verify_table,
-    write_table,
-    write_tables,
-)
+from tallyward.sources.tables import SourceError, write_table, write_tables
 from tallyward.sources.workspace import materialize
 
 QUARANTINE = "quarantine"
@@ -27,19 +21,13 @@ KEYED_TABLES = [table for table in RAW_TABLES if table.key]
 PATIENT_BOUND_TABLES = [table for table in RAW_TABLES if table.requires_patient]
 
 
-def open_verified(spark: SparkSession, source: str, file_format: str = "parquet") -> RawLayer:
-    """The raw tables in a folder, after making sure that no table or column is missing."""
-    concurrently(spark, lambda table: verify_table(spark, source, table, file_format), RAW_TABLES)
-    return RawLayer.read(spark, source, file_format)
-
-
 def load_tables(
     spark: SparkSession, source: str, target: str, file_format: str = "parquet"
 ) -> RawLayer:
     """Copy the five tables, unchanged, from Parquet or CSV into a raw layer."""
     if file_format == "parquet" and full_path(spark, source) == full_path(spark, target):
         raise SourceError(f"Loading {source} into itself would destroy it")
-    tables = open_verified(spark, source, file_format).tables()
+    tables = RawLayer.verified(spark, source, file_format=file_format).tables()
     return RawLayer.of(**write_tables(tables, target))
 
 

@@ -10,22 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.defaults import AS_OF, REPORT_YEAR
-from tallyward.plans import load, reporting, validation, workflow
+from tallyward.plans import load, mart, reporting, validation, workflow
 from tallyward.quality.profile import profile_columns
-from tallyward.schema import DUMP_FILES, raw_table
+from tallyward.schema import DIAGNOSES, DUMP_FILES, PROVIDERS, raw_table
 from tallyward.sources import dump
 from tallyward.sources.files import child
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.tables import read_table
 from tallyward.sources.workspace import new_folder
-from tallyward.staging.layer import stage
+from tallyward.staging.layer import SOURCE_TABLES, stage, stage_verified
 
 
 def load_raw_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the five tables to CSV, load that as the raw layer, and profile every column."""
     target = target or new_folder(spark, "load")
     export = child(target, "export")
-    load.export_csv(load.open_verified(spark, source), export)
+    load.export_csv(RawLayer.verified(spark, source), export)
     return profile_columns(load.load_tables(spark, export, child(target, "raw"), "csv").tables())
 
 
@@ -46,7 +46,8 @@ def load_raw_from_dump(spark: SparkSession, source: str, target: str | None = No
 
 def run_data_validation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store all audits of the raw tables, and list every offending record."""
-    return validation.validate(RawLayer.read(spark, source), target or new_folder(spark, "audits"))
+    raw = RawLayer.verified(spark, source, SOURCE_TABLES)
+    return validation.validate(raw, target or new_folder(spark, "audits"))
 
 
 def run_business_reports(
@@ -55,11 +56,45 @@ def run_business_reports(
     target: str | None = None,
     year: int = REPORT_YEAR,
     as_of: date = AS_OF,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Store the staging layer and the fourteen standard reports, with a control total for each."""
+    """Store the staging layer and the fourteen standard reports, with a control total for each.
+
+    Given the folder of a stored ``staging`` layer, the reports use that one.
+    """
     target = target or new_folder(spark, "reporting")
-    staging = stage(spark, source).store(child(target, "staging"))
-    return reporting.publish_reports(staging, child(target, "reports"), year, as_of)
+    layer = stage_verified(spark, source, staging, PROVIDERS, DIAGNOSES)
+    stored = layer if staging else layer.store(child(target, "staging"))
+    return reporting.publish_reports(stored, child(target, "reports"), year, as_of)
+
+
+def report_from_staging(
+    spark: SparkSession,
+    source: str,
+    staging: str | None = None,
+    report: str = "provider_scorecard",
+    year: int = REPORT_YEAR,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """One of the fourteen standard reports, by name, on a stored staging layer.
+
+    Of the source only providers and diagnoses are read. Without a ``staging`` folder, the layer is
+    first stored in a new one.
+    """
+    run = reporting.standard_report(report, year, as_of)
+    if not staging:
+        staging = new_folder(spark, "staging")
+        stage_verified(spark, source).store(staging)
+    return run(stage(spark, source, staging))
+
+
+def build_dashboard_mart(
+    spark: SparkSession, source: str, target: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """Store visit facts with patient, provider and calendar dimensions, and return them joined."""
+    layer = stage_verified(spark, source, staging, PROVIDERS, DIAGNOSES)
+    published = mart.publish_mart(layer, target or new_folder(spark, "mart"))
+    return mart.visits_with_dimensions(published)
 
 
 def dump_to_reports(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,26 +35,33 @@ BILLED_VISIT_COLUMNS = (
 )
 
 
-def standard_reports(staging: StagingLayer, year: int, as_of: date) -> dict[str, DataFrame]:
+def standard_reports(year: int, as_of: date) -> dict[str, Callable[[StagingLayer], DataFrame]]:
     """The fourteen reports for clinic leadership, by name."""
     return {
-        "yearly_performance": revenue.yearly_performance(staging),
-        "revenue_by_payer_year": revenue.revenue_by_payer_year(staging),
-        "provider_scorecard": providers.provider_scorecard(staging, year),
-        "patient_retention": retention.patient_retention(staging),
-        "top_patients": utilization.top_patients(staging),
-        "no_show_by_referral": attendance.no_show_by_referral(staging),
-        "provider_visit_gaps": providers.provider_visit_gaps(staging, year),
-        "discharge_breakdown": discharges.discharge_breakdown(staging),
-        "monthly_running_revenue": revenue.monthly_running_revenue(staging, year),
-        "revenue_by_city": revenue.revenue_by_city(staging),
-        "revenue_by_diagnosis": diagnoses.revenue_by_diagnosis(staging),
-        "monthly_revenue_change": revenue.monthly_revenue_change(staging, year),
-        "patient_risk": attendance.patient_risk(staging, as_of),
-        "high_utilizers": utilization.high_utilizers(staging),
+        "yearly_performance": revenue.yearly_performance,
+        "revenue_by_payer_year": revenue.revenue_by_payer_year,
+        "provider_scorecard": partial(providers.provider_scorecard, year=year),
+        "patient_retention": retention.patient_retention,
+        "top_patients": utilization.top_patients,
+        "no_show_by_referral": attendance.no_show_by_referral,
+        "provider_visit_gaps": partial(providers.provider_visit_gaps, year=year),
+        "discharge_breakdown": discharges.discharge_breakdown,
+        "monthly_running_revenue": partial(revenue.monthly_running_revenue, year=year),
+        "revenue_by_city": revenue.revenue_by_city,
+        "revenue_by_diagnosis": diagnoses.revenue_by_diagnosis,
+        "monthly_revenue_change": partial(revenue.monthly_revenue_change, year=year),
+        "patient_risk": partial(attendance.patient_risk, as_of=as_of),
+        "high_utilizers": utilization.high_utilizers,
     }
 
 
+def standard_report(name: str, year: int, as_of: date) -> Callable[[StagingLayer], DataFrame]:
+    reports = standard_reports(year, as_of)
+    if name not in reports:
+        raise ValueError(f"Unknown report {name!r}; expected one of {list(reports)}")
+    return reports[name]
+
+
 def publish_reports(
     staging: StagingLayer, target: str, year: int = REPORT_YEAR, as_of: date = AS_OF
 ) -> DataFrame:
@@ -61,7 +70,8 @@ def publish_reports(
     Eight of them start from billed visits, so that join is done once for all.
     """
     shared = staging.sharing_billed_visits(*BILLED_VISIT_COLUMNS)
-    written = write_tables(standard_reports(shared, year, as_of), target)
+    reports = {name: report(shared) for name, report in standard_reports(year, as_of).items()}
+    written = write_tables(reports, target)
     return union_all(_control_total(name, report) for name, report in written.items())
 
 

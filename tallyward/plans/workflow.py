@@ -14,7 +14,6 @@ from tallyward.defaults import AS_OF, REPORT_YEAR
 from tallyward.plans.load import load_dump
 from tallyward.plans.reporting import publish_reports
 from tallyward.plans.validation import validate
-from tallyward.session import allow_skew_splitting
 from tallyward.sources.dump import tuples_in_folder, unpack_archive
 from tallyward.sources.files import child, read_text, write_text
 from tallyward.sources.raw import RawLayer
@@ -34,7 +33,6 @@ def run_workflow(
     Each step notes what it was built from. A restart skips the steps that are complete for the
     same dump files and parameters, and rebuilds the others from scratch.
     """
-    allow_skew_splitting(spark)
     inputs = fingerprint(
         spark.read.format("binaryFile").load(dumps, recursiveFileLookup=True).drop("content")
     )

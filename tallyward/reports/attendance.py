@@ -73,6 +73,8 @@ def patient_risk(
     return (
         with_risk(attendance_by_patient(staging.visits), as_of, high, medium)
         .join(staging.patients, "patient_id")
+        # A sort samples its input first. This shuffle keeps that from staging the visits again.
+        .hint("rebalance")
         .orderBy(urgency, F.desc("days_since_last_visit"), "patient_id")
         .select(
             full_name().alias("patient_name"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.defaults import REPORT_YEAR
-from tallyward.functions.dates import in_year
 from tallyward.functions.numbers import percent, ratio
 from tallyward.functions.text import full_name
 from tallyward.operators.ordered import range_blocks, rank_by_value, up_to_here
@@ -19,10 +18,11 @@ from tallyward.reports import measures
 from tallyward.staging.layer import StagingLayer
 
 TOTALS = ("total_encounters", "total_revenue", "no_shows")
+PRIOR_NO_SHOWS = 3
 
 
 def _totals_by(staging: StagingLayer, year: int, *keys: str) -> DataFrame:
-    return measures.billed_totals(staging.billed_visits.filter(in_year("visit_date", year)), *keys)
+    return measures.billed_totals(staging.billed_visits_in(year), *keys)
 
 
 def _totals_by_name(staging: StagingLayer, year: int) -> DataFrame:
@@ -80,7 +80,7 @@ def provider_visit_gaps(staging: StagingLayer, year: int = REPORT_YEAR) -> DataF
     visits have to be sorted.
     """
     return (
-        staging.visits.filter(in_year("visit_date", year))
+        staging.visits_in(year)
         .groupBy("provider_id")
         .agg(
             F.datediff(F.max("visit_date"), F.min("visit_date")).alias("days"),
@@ -123,11 +123,12 @@ def provider_watchlist(
 ) -> DataFrame:
     """Providers who both lose more visits and earn less than their mix of work explains.
 
-    ``no_show_score`` is the excess of no-shows in standard deviations of a Poisson count, so a
-    few missed visits in a small caseload do not put a provider on the list.
+    The ratio of a provider's no-shows to the expected ones is shrunk towards 1 by adding
+    ``PRIOR_NO_SHOWS`` to both. ``no_show_score`` is by how many of its standard deviations it still
+    exceeds 1. A score above 2 takes at least seven missed visits, however few were expected.
     """
-    expected = F.col("expected_no_shows")
-    score = F.try_divide(F.col("no_shows") - expected, F.sqrt(expected))
+    missed = F.col("no_shows")
+    score = (missed - F.col("expected_no_shows")) / F.sqrt(missed + PRIOR_NO_SHOWS)
     shortfall = F.col("expected_revenue") - F.col("total_revenue")
     return (
         provider_case_mix(staging, year)

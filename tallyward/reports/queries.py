@@ -1,7 +1,7 @@
 """Each report as a function of a folder of raw tables.
 
-The tables are staged on the fly. To run many reports, store the staging layer once and pass it to
-the functions of the other modules, whose docstrings also hold the exact definitions.
+The tables are staged on the fly, unless ``staging`` names a folder that ``materialize_staging``
+wrote. The functions of the other modules hold the exact definitions.
 """
 
 from __future__ import annotations
@@ -23,220 +23,290 @@ from tallyward.reports import (
     utilization,
 )
 from tallyward.reports.utilization import HIGH_USE_DEVIATIONS
+from tallyward.schema import DIAGNOSES
 from tallyward.sources.tables import write_table
 from tallyward.sources.workspace import new_folder
-from tallyward.staging.layer import stage
+from tallyward.staging.layer import stage, stage_verified
 
 
-def yearly_performance(spark: SparkSession, source: str) -> DataFrame:
+def yearly_performance(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Billed visits, revenue and mean payment per year."""
-    return revenue.yearly_performance(stage(spark, source))
+    return revenue.yearly_performance(stage(spark, source, staging))
 
 
-def yearly_change(spark: SparkSession, source: str) -> DataFrame:
+def yearly_change(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Year-on-year percent change in revenue and visit volume."""
-    return revenue.yearly_change(stage(spark, source))
+    return revenue.yearly_change(stage(spark, source, staging))
 
 
-def revenue_by_payer_year(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_payer_year(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """Revenue per year and billed payer."""
-    return revenue.revenue_by_payer_year(stage(spark, source))
+    return revenue.revenue_by_payer_year(stage(spark, source, staging))
 
 
-def payer_yearly_change(spark: SparkSession, source: str) -> DataFrame:
+def payer_yearly_change(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Each payer's mean payment, and its gain or loss in revenue from year to year."""
-    return revenue.payer_yearly_change(stage(spark, source))
+    return revenue.payer_yearly_change(stage(spark, source, staging))
 
 
-def monthly_running_revenue(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def monthly_running_revenue(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """How revenue accumulates month by month through a year."""
-    return revenue.monthly_running_revenue(stage(spark, source), year)
+    return revenue.monthly_running_revenue(stage(spark, source, staging), year)
 
 
-def monthly_revenue_change(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def monthly_revenue_change(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """In which months of a year revenue rose or fell."""
-    return revenue.monthly_revenue_change(stage(spark, source), year)
+    return revenue.monthly_revenue_change(stage(spark, source, staging), year)
 
 
 def revenue_moving_average(
-    spark: SparkSession, source: str, year: int = REPORT_YEAR, months: int = 3
+    spark: SparkSession,
+    source: str,
+    year: int = REPORT_YEAR,
+    months: int = 3,
+    staging: str | None = None,
 ) -> DataFrame:
     """A year's monthly revenue, smoothed by a trailing average."""
-    return revenue.revenue_moving_average(stage(spark, source), year, months)
+    return revenue.revenue_moving_average(stage(spark, source, staging), year, months)
 
 
 def period_revenue_split(
-    spark: SparkSession, source: str, year: int = REPORT_YEAR, cut_month: int = 6
+    spark: SparkSession,
+    source: str,
+    year: int = REPORT_YEAR,
+    cut_month: int = 6,
+    staging: str | None = None,
 ) -> DataFrame:
     """Revenue in the first part of a year against the second."""
-    return revenue.period_revenue_split(stage(spark, source), year, cut_month)
+    return revenue.period_revenue_split(stage(spark, source, staging), year, cut_month)
 
 
-def revenue_by_city(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_city(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Revenue by the city where patients live."""
-    return revenue.revenue_by_city(stage(spark, source))
+    return revenue.revenue_by_city(stage(spark, source, staging))
 
 
-def city_payer_mix_effect(spark: SparkSession, source: str) -> DataFrame:
+def city_payer_mix_effect(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """How far the payer mix explains the differences in mean payment between cities."""
-    return revenue.city_payer_mix_effect(stage(spark, source))
+    return revenue.city_payer_mix_effect(stage(spark, source, staging))
 
 
-def claim_outcomes_by_payer(spark: SparkSession, source: str) -> DataFrame:
+def claim_outcomes_by_payer(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """Each payer's settled, denied, pending and reversed bills per year."""
-    return revenue.claim_outcomes_by_payer(stage(spark, source))
+    return revenue.claim_outcomes_by_payer(stage(spark, source, staging))
 
 
 def revenue_change_drivers(
-    spark: SparkSession, source: str, year: int = REPORT_YEAR, base_year: int | None = None
+    spark: SparkSession,
+    source: str,
+    year: int = REPORT_YEAR,
+    base_year: int | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """The change in revenue between two years, split into volume and yield effects."""
-    return revenue.revenue_change_drivers(stage(spark, source), year, base_year)
+    return revenue.revenue_change_drivers(stage(spark, source, staging), year, base_year)
 
 
-def provider_scorecard(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def provider_scorecard(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """Providers compared on caseload, revenue and no-show rate."""
-    return providers.provider_scorecard(stage(spark, source), year)
+    return providers.provider_scorecard(stage(spark, source, staging), year)
 
 
-def provider_concentration(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def provider_concentration(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """How much of a year's revenue rests on the top providers."""
-    return providers.provider_concentration(stage(spark, source), year)
+    return providers.provider_concentration(stage(spark, source, staging), year)
 
 
-def provider_ranking(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def provider_ranking(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """Providers ranked by visit volume."""
-    return providers.provider_ranking(stage(spark, source), year)
+    return providers.provider_ranking(stage(spark, source, staging), year)
 
 
-def provider_visit_gaps(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def provider_visit_gaps(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """Each provider's scheduling cadence, as the mean days between visits."""
-    return providers.provider_visit_gaps(stage(spark, source), year)
+    return providers.provider_visit_gaps(stage(spark, source, staging), year)
 
 
-def provider_case_mix(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+def provider_case_mix(
+    spark: SparkSession, source: str, year: int = REPORT_YEAR, staging: str | None = None
+) -> DataFrame:
     """Each provider's revenue and no-shows against what their mix of work predicts."""
-    return providers.provider_case_mix(stage(spark, source), year)
+    return providers.provider_case_mix(stage(spark, source, staging), year)
 
 
 def provider_watchlist(
-    spark: SparkSession, source: str, year: int = REPORT_YEAR, min_score: float = 2
+    spark: SparkSession,
+    source: str,
+    year: int = REPORT_YEAR,
+    min_score: float = 2,
+    staging: str | None = None,
 ) -> DataFrame:
     """Providers whose missed visits and low revenue are not explained by their mix of work."""
-    return providers.provider_watchlist(stage(spark, source), year, min_score)
+    return providers.provider_watchlist(stage(spark, source, staging), year, min_score)
 
 
-def provider_rolling_caseload(spark: SparkSession, source: str, days: int = 90) -> DataFrame:
+def provider_rolling_caseload(
+    spark: SparkSession, source: str, days: int = 90, staging: str | None = None
+) -> DataFrame:
     """Each provider's caseload over time, as the different patients seen recently."""
-    return providers.provider_rolling_caseload(stage(spark, source), days)
+    return providers.provider_rolling_caseload(stage(spark, source, staging), days)
 
 
 def provider_care_teams(
-    spark: SparkSession, source: str, min_shared: int = 3, min_fraction: float = 0.1
+    spark: SparkSession,
+    source: str,
+    min_shared: int = 3,
+    min_fraction: float = 0.1,
+    staging: str | None = None,
 ) -> DataFrame:
     """Groups of providers who share patients, and providers who stand alone."""
-    return network.provider_care_teams(stage(spark, source), min_shared, min_fraction)
+    return network.provider_care_teams(stage(spark, source, staging), min_shared, min_fraction)
 
 
-def provider_handoff_rank(spark: SparkSession, source: str, iterations: int = 20) -> DataFrame:
+def provider_handoff_rank(
+    spark: SparkSession, source: str, iterations: int = 20, staging: str | None = None
+) -> DataFrame:
     """How central each provider is to the flow of patients, as a measure of key-person risk."""
-    return network.provider_handoff_rank(stage(spark, source), iterations)
+    return network.provider_handoff_rank(stage(spark, source, staging), iterations)
 
 
-def patient_risk(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def patient_risk(
+    spark: SparkSession, source: str, as_of: date = AS_OF, staging: str | None = None
+) -> DataFrame:
     """Patients in risk tiers for outreach, by missed visits and time since the last one."""
-    return attendance.patient_risk(stage(spark, source), as_of)
+    return attendance.patient_risk(stage(spark, source, staging), as_of)
 
 
-def no_show_by_referral(spark: SparkSession, source: str) -> DataFrame:
+def no_show_by_referral(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Referral sources compared by how often their patients miss visits."""
-    return attendance.no_show_by_referral(stage(spark, source))
+    return attendance.no_show_by_referral(stage(spark, source, staging))
 
 
-def no_show_lost_revenue(spark: SparkSession, source: str) -> DataFrame:
+def no_show_lost_revenue(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """The revenue that missed visits cost each department per year."""
-    return attendance.no_show_lost_revenue(stage(spark, source))
+    return attendance.no_show_lost_revenue(stage(spark, source, staging))
 
 
-def no_show_streaks(spark: SparkSession, source: str, min_length: int = 3) -> DataFrame:
+def no_show_streaks(
+    spark: SparkSession, source: str, min_length: int = 3, staging: str | None = None
+) -> DataFrame:
     """Runs of missed visits, and whether the patient was booked again afterwards."""
-    return attendance.no_show_streaks(stage(spark, source), min_length)
+    return attendance.no_show_streaks(stage(spark, source, staging), min_length)
 
 
-def top_patients(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
+def top_patients(
+    spark: SparkSession, source: str, n: int = 10, staging: str | None = None
+) -> DataFrame:
     """The patients with the most billed visits over all years."""
-    return utilization.top_patients(stage(spark, source), n)
+    return utilization.top_patients(stage(spark, source, staging), n)
 
 
 def high_utilizers(
-    spark: SparkSession, source: str, deviations: float = HIGH_USE_DEVIATIONS
+    spark: SparkSession,
+    source: str,
+    deviations: float = HIGH_USE_DEVIATIONS,
+    staging: str | None = None,
 ) -> DataFrame:
     """Patients whose number of visits lies far above the clinic's mean."""
-    return utilization.high_utilizers(stage(spark, source), deviations)
+    return utilization.high_utilizers(stage(spark, source, staging), deviations)
 
 
 def high_utilizer_payer_mix(
-    spark: SparkSession, source: str, deviations: float = HIGH_USE_DEVIATIONS
+    spark: SparkSession,
+    source: str,
+    deviations: float = HIGH_USE_DEVIATIONS,
+    staging: str | None = None,
 ) -> DataFrame:
     """Which payers cover the high utilizers."""
-    return utilization.high_utilizer_payer_mix(stage(spark, source), deviations)
+    return utilization.high_utilizer_payer_mix(stage(spark, source, staging), deviations)
 
 
 def robust_utilizer_threshold(
-    spark: SparkSession, source: str, deviations: float = HIGH_USE_DEVIATIONS
+    spark: SparkSession,
+    source: str,
+    deviations: float = HIGH_USE_DEVIATIONS,
+    staging: str | None = None,
 ) -> DataFrame:
     """A high-use threshold per payer that a few extreme patients cannot inflate."""
-    return utilization.robust_utilizer_threshold(stage(spark, source), deviations)
+    return utilization.robust_utilizer_threshold(stage(spark, source, staging), deviations)
 
 
-def utilization_tiles(spark: SparkSession, source: str, n: int = 4) -> DataFrame:
+def utilization_tiles(
+    spark: SparkSession, source: str, n: int = 4, staging: str | None = None
+) -> DataFrame:
     """Each payer's patients in equally large tiles by number of visits."""
-    return utilization.utilization_tiles(stage(spark, source), n)
+    return utilization.utilization_tiles(stage(spark, source, staging), n)
 
 
-def patients_above_payer_average(spark: SparkSession, source: str) -> DataFrame:
+def patients_above_payer_average(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """Patients with more visits than the average for their payer."""
-    return utilization.patients_above_payer_average(stage(spark, source))
+    return utilization.patients_above_payer_average(stage(spark, source, staging))
 
 
-def patient_retention(spark: SparkSession, source: str) -> DataFrame:
+def patient_retention(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Each year's active patients, split into new and returning ones."""
-    return retention.patient_retention(stage(spark, source))
+    return retention.patient_retention(stage(spark, source, staging))
 
 
-def patient_turnover(spark: SparkSession, source: str) -> DataFrame:
+def patient_turnover(
+    spark: SparkSession, source: str, last_day: date = SNAPSHOT_END, staging: str | None = None
+) -> DataFrame:
     """Patients won, kept, won back and lost from each year to the next."""
-    return retention.patient_turnover(stage(spark, source))
+    return retention.patient_turnover(stage(spark, source, staging), last_day)
 
 
-def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """How many of each month's new patients still come in later months."""
-    return retention.cohort_retention(stage(spark, source))
+    return retention.cohort_retention(stage(spark, source, staging))
 
 
-def care_episodes(spark: SparkSession, source: str, max_gap_days: int = 90) -> DataFrame:
+def care_episodes(
+    spark: SparkSession, source: str, max_gap_days: int = 90, staging: str | None = None
+) -> DataFrame:
     """Each patient's episodes of care, separated by long breaks, with their revenue."""
-    return retention.care_episodes(stage(spark, source), max_gap_days)
+    return retention.care_episodes(stage(spark, source, staging), max_gap_days)
 
 
-def intake_wait_times(spark: SparkSession, source: str) -> DataFrame:
+def intake_wait_times(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Per referral source, how many new patients get a first visit and how long they wait."""
-    return retention.intake_wait_times(stage(spark, source))
+    return retention.intake_wait_times(stage(spark, source, staging))
 
 
-def discharge_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def discharge_breakdown(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Why patients leave, as shares of all patients."""
-    return discharges.discharge_breakdown(stage(spark, source))
+    return discharges.discharge_breakdown(stage(spark, source, staging))
 
 
-def discharge_share(spark: SparkSession, source: str) -> DataFrame:
+def discharge_share(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Each reason's share among the discharged patients."""
-    return discharges.discharge_share(stage(spark, source))
+    return discharges.discharge_share(stage(spark, source, staging))
 
 
-def discharge_trends_by_payer(spark: SparkSession, source: str) -> DataFrame:
+def discharge_trends_by_payer(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """Discharge reasons, such as coverage denials, per payer and year."""
-    return discharges.discharge_trends_by_payer(stage(spark, source))
+    return discharges.discharge_trends_by_payer(stage(spark, source, staging))
 
 
 def daily_census(
@@ -244,54 +314,63 @@ def daily_census(
     source: str,
     first_day: date = SNAPSHOT_START,
     last_day: date = SNAPSHOT_END,
+    staging: str | None = None,
 ) -> DataFrame:
     """Patients in care on each day, with intakes and discharges, per payer."""
-    return discharges.daily_census(stage(spark, source), first_day, last_day)
+    return discharges.daily_census(stage(spark, source, staging), first_day, last_day)
 
 
 def treatment_survival(
-    spark: SparkSession, source: str, last_day: date = SNAPSHOT_END
+    spark: SparkSession, source: str, last_day: date = SNAPSHOT_END, staging: str | None = None
 ) -> DataFrame:
     """Per payer, how long patients stay in care, allowing for those not yet discharged."""
-    return discharges.treatment_survival(stage(spark, source), last_day)
+    return discharges.treatment_survival(stage(spark, source, staging), last_day)
 
 
-def revenue_by_diagnosis(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_diagnosis(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Patients and revenue per diagnosis code."""
-    return diagnoses.revenue_by_diagnosis(stage(spark, source))
+    return diagnoses.revenue_by_diagnosis(stage(spark, source, staging))
 
 
-def revenue_by_diagnosis_family(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_diagnosis_family(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """Revenue per family of diagnoses, with no visit counted twice."""
-    return diagnoses.revenue_by_diagnosis_family(stage(spark, source))
+    return diagnoses.revenue_by_diagnosis_family(stage(spark, source, staging))
 
 
-def diagnosis_pairs(spark: SparkSession, source: str) -> DataFrame:
+def diagnosis_pairs(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Which diagnoses occur together, and how much more often than by chance."""
-    return diagnoses.diagnosis_pairs(stage(spark, source))
+    return diagnoses.diagnosis_pairs(stage(spark, source, staging))
 
 
-def approx_payment_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_payment_quantiles(
+    spark: SparkSession, source: str, staging: str | None = None
+) -> DataFrame:
     """The estimated spread of payments per payer and visit type."""
-    return estimates.payment_quantiles(stage(spark, source))
+    return estimates.payment_quantiles(stage(spark, source, staging))
 
 
 def approx_active_patients(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, staging: str | None = None
 ) -> DataFrame:
     """Store monthly patient sketches, and estimate active patients per month and trailing year."""
-    sketches = estimates.monthly_patient_sketches(stage(spark, source))
+    sketches = estimates.monthly_patient_sketches(stage_verified(spark, source, staging))
     target = target or new_folder(spark, "sketches")
     return estimates.active_patients(write_table(sketches, target, "monthly_patient_sketches"))
 
 
-def kpi_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def kpi_cube(
+    spark: SparkSession, source: str, target: str | None = None, staging: str | None = None
+) -> DataFrame:
     """Store the dashboard table: key figures by year, payer and department, with all subtotals."""
-    cube = revenue.kpi_cube(stage(spark, source))
+    cube = revenue.kpi_cube(stage_verified(spark, source, staging))
     return write_table(cube, target or new_folder(spark, "dashboard"), "kpi_cube")
 
 
-def patient_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def patient_summary(
+    spark: SparkSession, source: str, target: str | None = None, staging: str | None = None
+) -> DataFrame:
     """Store one wide record per patient for analysts to reuse."""
-    summary = utilization.patient_summary(stage(spark, source))
+    summary = utilization.patient_summary(stage_verified(spark, source, staging, DIAGNOSES))
     return write_table(summary, target or new_folder(spark, "summary"), "patient_summary")

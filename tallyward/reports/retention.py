@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.defaults import SNAPSHOT_END
 from tallyward.functions.dates import month_start, months_apart
 from tallyward.functions.numbers import share
 from tallyward.operators.ordered import throughout, up_to_here
@@ -37,11 +40,14 @@ def patient_retention(staging: StagingLayer) -> DataFrame:
     )
 
 
-def patient_turnover(staging: StagingLayer) -> DataFrame:
+def patient_turnover(staging: StagingLayer, last_day: date = SNAPSHOT_END) -> DataFrame:
     """How each year's patients came about: new, kept from last year, or back after a year away.
 
     Also shows how many of last year's patients were lost, and the percent kept. Unlike the rate in
     ``patient_retention``, that percent does not rise merely because fewer new patients come.
+
+    The records end on ``last_day``, and visits dated later are left out. If that cuts a year short,
+    it is marked ``is_partial_year``: it has fewer arrivals, and its lost patients may still come.
     """
     year, history = F.col("period"), Window.partitionBy("patient_id").orderBy("period")
     gap = year - F.lag(year).over(history)
@@ -51,21 +57,19 @@ def patient_turnover(staging: StagingLayer) -> DataFrame:
         kind: F.count_if(F.col("move") == kind)
         for kind in ("new", "retained", "reactivated", "lost")
     }
-    latest_year = F.max(F.when(F.col("is_active"), F.col("year"))).over(Window.partitionBy())
+    recorded = staging.visits.filter(F.col("visit_date") <= last_day)
     return (
-        _active_periods(staging.visits, F.year("visit_date"))
+        _active_periods(recorded, F.year("visit_date"))
         .withColumn("moves", F.array(arrival, departure))
         .select(year, F.posexplode("moves").alias("years_later", "move"))
         .groupBy((year + F.col("years_later")).alias("year"))
         .agg(
             *(count.alias(f"{kind}_patients") for kind, count in counts.items()),
             share(counts["retained"], counts["retained"] + counts["lost"]).alias("pct_kept"),
-            F.bool_or(F.col("years_later") == 0).alias("is_active"),
         )
         # Nobody is lost in a year that the records do not reach.
-        .withColumn("is_recorded", F.col("year") <= latest_year)
-        .filter("is_recorded")
-        .drop("is_active", "is_recorded")
+        .filter(F.col("year") <= last_day.year)
+        .withColumn("is_partial_year", F.make_date("year", F.lit(12), F.lit(31)) > last_day)
         .orderBy("year")
     )
 

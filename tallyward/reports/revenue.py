@@ -34,7 +34,7 @@ def _yearly_totals(staging: StagingLayer, *keys: str) -> DataFrame:
 
 def _monthly_totals(staging: StagingLayer, year: int) -> DataFrame:
     return (
-        staging.billed_visits.filter(in_year("visit_date", year))
+        staging.billed_visits_in(year)
         .groupBy(F.year("visit_date").alias("year"), F.month("visit_date").alias("month"))
         .agg(measures.total_revenue())
     )
@@ -127,7 +127,7 @@ def period_revenue_split(
     period = F.when(F.month("visit_date") <= cut_month, "first").otherwise("second")
     pct_of_year = percent("total_revenue", F.sum("total_revenue").over(Window.partitionBy("year")))
     return (
-        staging.billed_visits.filter(in_year("visit_date", year))
+        staging.billed_visits_in(year)
         .groupBy(F.year("visit_date").alias("year"), period.alias("period"))
         .agg(measures.total_revenue())
         .select("period", "total_revenue", pct_of_year.alias("pct_of_year"))

@@ -5,7 +5,7 @@ SELECT
     provider_name,
     total_encounters,
     (100 * no_shows / total_encounters)::DECIMAL(30, 9)::DECIMAL(4, 1) AS no_show_rate,
-    (no_shows - expected_no_shows) / nullif(sqrt(expected_no_shows), 0) AS no_show_score,
+    (no_shows - expected_no_shows) / sqrt(no_shows + 3) AS no_show_score,
     expected_revenue - total_revenue AS revenue_shortfall
 FROM provider_case_mix LEFT JOIN named_providers USING (provider_id)
 WHERE no_show_score > 2 AND revenue_shortfall >= 0.005

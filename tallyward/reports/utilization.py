@@ -10,6 +10,7 @@ from tallyward.functions.text import full_name
 from tallyward.operators.ordered import range_blocks, up_to_here
 from tallyward.operators.relational import join_groups
 from tallyward.reports import measures
+from tallyward.sources.workspace import materialize
 from tallyward.staging.layer import StagingLayer
 
 # High utilizers lie more than this many standard deviations above the mean number of visits.
@@ -45,16 +46,18 @@ def high_utilizers(staging: StagingLayer, deviations: float = HIGH_USE_DEVIATION
     The statistics cover all patients with visits, diagnosed or not. Patients equal in name, payer
     and visits share a row. Diagnoses have no rank, so the first code in sort order is shown.
     """
-    counts = _visit_counts(staging)
+    counts = materialize(_visit_counts(staging))
     visits = F.col("total_encounters")
     sums = Moments(F.count("*"), F.sum(visits), F.sum(square(visits)))
     clinic_sums = counts.agg(sums.to_struct()).scalar()
     clinic = Moments.from_struct(F.col("clinic"))
-    return (
+    outliers = (
         counts.withColumn("clinic", clinic_sums)
         .filter(clinic.exceeded_by(visits, deviations))
         .join(staging.patients, "patient_id")
-        .join(_first_diagnoses(staging.diagnoses), "patient_id")
+    )
+    return (
+        join_groups(staging.diagnoses, outliers, ["patient_id"])
         .groupBy(full_name().alias("patient_name"), "insurance_type", visits, "clinic")
         .agg(F.min("icd_code").alias("primary_diagnosis"))
         .withColumn("clinic_avg", ratio(clinic.total, clinic.size, 1))
@@ -64,10 +67,6 @@ def high_utilizers(staging: StagingLayer, deviations: float = HIGH_USE_DEVIATION
     )
 
 
-def _first_diagnoses(diagnoses: DataFrame) -> DataFrame:
-    return diagnoses.groupBy("patient_id").agg(F.min("icd_code").alias("icd_code"))
-
-
 def high_utilizer_payer_mix(
     staging: StagingLayer, deviations: float = HIGH_USE_DEVIATIONS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -43,6 +43,9 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.dtype) for field in self.fields])
 
+    def narrowed_to(self, *columns: str) -> Table:
+        return replace(self, fields=tuple(field for field in self.fields if field.name in columns))
+
 
 PATIENTS = Table(
     "patients",
@@ -123,6 +126,23 @@ CHANGE_FIELDS = (
 ENCOUNTER_CHANGES = Table("encounter_changes", CHANGE_FIELDS + ENCOUNTERS.fields)
 BILLING_CHANGES = Table("billing_changes", CHANGE_FIELDS + BILLING.fields)
 
+# The accounts of the bills. A posting may be delivered twice, as an exact copy.
+BILL_SUBMISSIONS = Table(
+    "bill_submissions",
+    (Field("submission_id", ID), Field("billing_id", ID), Field("submitted_date", DATE)),
+    key="submission_id",
+)
+PAYMENT_POSTINGS = Table(
+    "payment_postings",
+    (
+        Field("posting_id", ID),
+        Field("billing_id", ID),
+        Field("posted_date", DATE),
+        Field("amount_received", AMOUNT),
+        Field("amount_written_off", AMOUNT),
+    ),
+)
+
 # Exports that are not loaded yet: whole SQL dump files, and records with every value as text.
 DUMP_FILES = Table(
     "dump_files",

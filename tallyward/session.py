@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -19,7 +18,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    FORCE_SKEW_SPLIT: "true",
+    # By default Spark leaves a skewed join alone if the next step reuses its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -49,14 +49,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even when that costs one more shuffle.
-
-    By default Spark leaves a skewed join alone if the next step reuses its partitioning, as a
-    grouping by the join key does. A session that has made its own choice keeps it.
-    """
-    if spark.conf.get(FORCE_SKEW_SPLIT, None) is None:
-        spark.conf.set(FORCE_SKEW_SPLIT, "true")
+def in_own_session(rows: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with other settings. The original is untouched."""
+    spark, view = rows.sparkSession, f"tallyward_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        reader = own.readStream if rows.isStreaming else own.read
+        return reader.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

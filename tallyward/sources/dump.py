@@ -33,6 +33,7 @@ TUPLE = rf"\A\((?:{VALUE})(?:,(?:{VALUE}))*+\)[,;]\z"
 ORIGIN = ["file_id", "file_name", "line_no"]
 
 BLOCK_LINES = 10_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def tuples_in_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +53,10 @@ def tuples_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     found = (F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in numbers)
     # Where Spark cuts the files depends on the executors it has, so two scans might disagree.
-    stored = materialize(_with_headers(lines))
-    return _find_tuples(stored, F.coalesce(*found, F.lit(0)), path)
+    # There is only one as long as Spark reuses the shuffle of the lines.
+    if spark.conf.get("spark.sql.exchange.reuse") != "true":
+        lines = materialize(lines)
+    return _find_tuples(lines, F.coalesce(*found, F.lit(0)), path)
 
 
 def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -62,12 +65,15 @@ def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) ->
         F.struct("file_id", "file_name").alias("file"),
         F.posexplode(F.split("sql_text", "\n")).alias("position", "text"),
     ).withColumn("block", F.floor(F.col("position") / block_lines))
-    return _find_tuples(_with_headers(lines), F.col("file.file_id"), F.col("file.file_name"))
+    return _find_tuples(lines, F.col("file.file_id"), F.col("file.file_name"))
 
 
 def unpack_archive(dump_files: DataFrame, folder: str) -> None:
     """Write each row of an archive table as a text file into a subfolder ``archived_dumps``."""
-    files = dump_files.filter(F.isnotnull("sql_text")).select("file_id", "sql_text")
+    # Reading a file drops one leading mark. A second keeps the first line as the archive has it.
+    text = F.col("sql_text")
+    guarded = F.when(text.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), text))
+    files = dump_files.filter(text.isNotNull()).select("file_id", guarded.otherwise(text))
     spread = files.repartition(shuffle_partitions(dump_files.sparkSession), "file_id")
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file_id").text(child(folder, "archived_dumps"))
@@ -84,6 +90,7 @@ def _find_tuples(lines: DataFrame, file_id: Column, file_name: Column) -> DataFr
 
     What a block needs from the blocks before it is one line count and one header.
     """
+    lines = _with_headers(lines.repartition("file", "block"))
     earlier_blocks = before_here(Window.partitionBy("file").orderBy("block"))
     last_header = F.max_by("header", F.when(F.isnotnull("header"), F.col("position")))
     blocks = (

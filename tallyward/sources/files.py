@@ -35,16 +35,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str, private: bool = False) -> None:
-    """Write a short note such as a completion marker. Only its owner may read a private one."""
+    """Write a short note such as a completion marker. Only its owner may read a private one.
+
+    A new note appears whole or not at all.
+    """
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    is_new = not file_system.exists(location)
+    draft = location.suffix(".draft") if is_new else location
+    stream = file_system.create(draft, True)
     try:
         if private:
             owner_only = spark._jvm.org.apache.hadoop.fs.permission.FsPermission("600")
-            file_system.setPermission(location, owner_only)
+            file_system.setPermission(draft, owner_only)
         stream.write(text.encode())
     finally:
         stream.close()
+    if is_new and not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

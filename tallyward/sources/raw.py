@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.schema import BILLING, DIAGNOSES, ENCOUNTERS, PATIENTS, PROVIDERS, RAW_TABLES, Table
-from tallyward.sources.tables import SourceError, read_table
+from tallyward.sources.tables import SourceError, read_table, verify_tables
 
 
 class RawLayer:
@@ -22,6 +22,21 @@ class RawLayer:
         """The raw tables stored in a folder."""
         return cls(lambda table: read_table(spark, folder, table, file_format))
 
+    @classmethod
+    def verified(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        needed: Sequence[Table] = RAW_TABLES,
+        file_format: str = "parquet",
+    ) -> RawLayer:
+        """``read``, after making sure that none of the needed tables or columns is missing.
+
+        Every job that replaces earlier output opens its source this way.
+        """
+        verify_tables(spark, folder, needed, file_format)
+        return cls.read(spark, folder, file_format)
+
     @classmethod
     def of(cls, **frames: DataFrame) -> RawLayer:
         """Raw tables from any other source, passed by table name."""

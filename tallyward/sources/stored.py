@@ -2,73 +2,207 @@
 
 Each batch is written to a numbered folder of its own and counts only once its marker exists. So a
 job that stops midway leaves the table as it was, and a batch that is delivered again is skipped.
-One job at a time may write to a table. Nothing that has been committed is ever deleted.
+One job at a time may write to a table.
+
+Rows are laid out in parts, by month or by range of ids. A batch reads only the parts of its own
+keys, and merges a part's folders once there are many. The last two versions stay readable.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.operators.relational import join_groups
-from tallyward.sources.files import child, list_names, write_text
+from tallyward.session import shuffle_partitions
+from tallyward.sources.files import child, list_names, locate, read_text, write_text
+from tallyward.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 MARKERS = "_committed"
+PART = "_part"
+MAX_FOLDERS = 16
+IDS_PER_RANGE = 1 << 16
+
+# Per part, the folders that hold its rows, oldest first.
+Folders = dict[str, list[str]]
+
+
+def by_month(day: str) -> Column:
+    """A layout that keeps the rows of a month together."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def by_id_range(key: str) -> Column:
+    """A layout that keeps close ids together, such as the recent ones that most changes concern."""
+    return F.call_function("div", F.col(key), F.lit(IDS_PER_RANGE))
+
+
+def _part_of(layout: Column, parts: int) -> Column:
+    """Months and ranges take turns in a fixed number of parts, so stray values add no files."""
+    return F.zeroifnull(F.pmod(layout, F.lit(parts))).cast("int")
+
+
+def _in_parts(rows: DataFrame, part: Column) -> DataFrame:
+    return rows.withColumn(PART, part).hint("rebalance", PART)
+
+
+def _touched(rows: DataFrame, part: Column) -> list[int]:
+    return [number for (number,) in rows.select(part).distinct().collect()]
+
+
+class StaticTable:
+    """A table that many batches consult. It is laid out in parts once, when first needed."""
+
+    def __init__(self, rows: DataFrame, layout: Column):
+        self._rows, self._part = rows, _part_of(layout, shuffle_partitions(rows.sparkSession))
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """The rows in the parts that a batch touches."""
+        return self._stored.filter(F.col(PART).isin(_touched(batch, self._part))).drop(PART)
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(_in_parts(self._rows, self._part), partition_by=PART)
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows. It has as many parts as its first writer had shuffle partitions."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        layout: Column | None = None,
+        max_folders: int = MAX_FOLDERS,
+    ):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.layout = F.lit(0) if layout is None else layout
+        self.max_folders = max_folders
+        self._written: set[str] = set()
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed batches, ascending."""
-        names = list_names(self.spark, child(self.folder, MARKERS))
-        numbers = sorted(int(name) for name in names if name.isdigit())
-        return [number for number in numbers if before is None or number < before]
+    def next_version(self) -> int:
+        """The number of the next batch: 0 for a table that was never written."""
+        return max(self._versions(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Commit rows as a batch, by default the next one, and return that batch as stored.
 
         Columns are matched by name. Extra ones are left out and missing ones are null.
         """
-        committed = self.batches()
-        if batch is None:
-            batch = max(committed, default=-1) + 1
-        if batch not in committed:
-            rows.to(self.schema).write.mode("overwrite").parquet(self._path(batch))
-            write_text(self.spark, child(self.folder, MARKERS, str(batch)), "")
-            log.info("Committed %s", self._path(batch))
-        return self.read_batches([batch])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those of the batches before a given one."""
-        return self.read_batches(self.batches(before))
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, batches))
-
-    def _path(self, batch: int) -> str:
-        return child(self.folder, f"batch-{batch:08d}")
-
-
-class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
-
-    An update writes only the rows it changes. After ``max_pending`` updates they are folded into
-    a new snapshot, which keeps reading cheap.
+        batch = self.next_version() if batch is None else batch
+        self._commit(rows, batch)
+        return self.read_batch(batch)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those before a batch. ``near`` narrows them to another frame's parts."""
+        return self._combine(self._folders(before, near))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one of the last two batches."""
+        name = f"batch-{batch:08d}"
+        folders = self._folders(before=batch + 1)
+        return self._scan({part: [name] for part, names in folders.items() if name in names})
+
+    def superseded(self) -> list[str]:
+        """Folders and markers that are no longer needed. A run removes only those it wrote."""
+        names = [name for name in list_names(self.spark, self.folder) if name[-1].isdigit()]
+        stored = (
+            child(self.folder, name, inner)
+            for name in [*names, MARKERS]
+            for inner in list_names(self.spark, child(self.folder, name))
+            if inner[-1].isdigit()
+        )
+        return sorted(set(stored) - self._needed())
+
+    def _combine(self, folders: Folders) -> DataFrame:
+        """The table's rows, given the folders of some parts."""
+        return self._scan(folders)
+
+    def _commit(self, rows: DataFrame, batch: int, replace: bool = False) -> None:
+        if batch < self.next_version():
+            return
+        parts, folders = self._state()
+        folders = {} if replace else folders
+        added, merged = f"batch-{batch:08d}", f"merged-{batch:08d}"
+        touched = self._write(rows, added, parts)
+        if crowded := [part for part in touched if len(folders.get(part, ())) >= self.max_folders]:
+            earlier = self._combine({part: folders.pop(part) for part in crowded})
+            folders |= {part: [merged] for part in self._write(earlier, merged, parts)}
+        folders |= {part: [*folders.get(part, ()), added] for part in touched}
+
+        self._written.add(self._marker(batch))
+        write_text(self.spark, self._marker(batch), json.dumps([parts, folders]))
+        log.info("Committed batch %d of %s", batch, self.folder)
+        self._remove_own(self._written - self._needed())
+
+    def _write(self, rows: DataFrame, name: str, parts: int) -> list[str]:
+        """Write a folder, and return the parts that have rows in it."""
+        path = child(self.folder, name)
+        writer = _in_parts(rows.to(self.schema), _part_of(self.layout, parts)).write
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", PART)
+        written = [part for part in list_names(self.spark, path) if part.startswith(PART)]
+        self._written |= {path, *(child(path, part) for part in written)}
+        return written
+
+    def _remove_own(self, paths: set[str]) -> None:
+        for path in paths:
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+        self._written -= paths
+
+    def _needed(self) -> set[str]:
+        versions = self._versions()[-2:]
+        paths = {path for last in versions for path in self._paths(self._folders(last + 1))}
+        return {*map(self._marker, versions), *paths, *(path.rpartition("/")[0] for path in paths)}
+
+    def _versions(self) -> list[int]:
+        names = list_names(self.spark, child(self.folder, MARKERS))
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def _marker(self, batch: int) -> str:
+        return child(self.folder, MARKERS, str(batch))
+
+    def _state(self, before: int | None = None) -> tuple[int, Folders]:
+        """The number of parts and their folders, as the last marker before a batch lists them."""
+        kept = self._versions()
+        versions = [version for version in kept if before is None or version < before]
+        if not versions:
+            if kept and before:
+                raise ValueError(f"{self.folder} no longer has a version before {before}")
+            return shuffle_partitions(self.spark), {}
+        return json.loads(read_text(self.spark, self._marker(versions[-1])))
+
+    def _folders(self, before: int | None = None, near: DataFrame | None = None) -> Folders:
+        parts, folders = self._state(before)
+        if near is None or len(folders) <= 1:
+            return folders
+        wanted = {f"{PART}={number}" for number in _touched(near, _part_of(self.layout, parts))}
+        return {part: names for part, names in folders.items() if part in wanted}
+
+    def _paths(self, folders: Folders) -> Iterable[str]:
+        return (child(self.folder, name, part) for part, names in folders.items() for name in names)
+
+    def _scan(self, folders: Folders) -> DataFrame:
+        if paths := list(self._paths(folders)):
+            reader = self.spark.read.schema(self.schema)
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key. An update writes only the rows that it changes.
+
+    The ``layout`` must depend on nothing but the keys.
     """
 
     def __init__(
@@ -77,18 +211,12 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        max_pending: int = 16,
+        layout: Column | None = None,
+        max_folders: int = MAX_FOLDERS,
     ):
-        self.columns = schema.names
-        self.keys = list(keys)
-        self.max_pending = max_pending
-        change_schema = StructType(list(schema)).add("_deleted", "boolean").add("_version", "long")
-        self._snapshots = AppendTable(spark, child(folder, "snapshots"), schema)
-        self._changes = AppendTable(spark, child(folder, "changes"), change_schema)
-
-    def next_version(self) -> int:
-        """The number of the next write: 0 for a table that was never written."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
+        marked = StructType(list(schema)).add("_deleted", "boolean").add("_version", "long")
+        super().__init__(spark, folder, marked, layout, max_folders)
+        self.columns, self.keys = schema.names, list(keys)
 
     def exists(self) -> bool:
         return self.next_version() > 0
@@ -97,11 +225,9 @@ class KeyedTable:
         """Write the table's first content, unless that has been done."""
         self.replace(rows, version=0)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int) -> None:
         """Make rows the table's whole content. Does nothing if ``version`` was already written."""
-        next_version = self.next_version()
-        if version is None or version >= next_version:
-            self._snapshots.append(rows, next_version if version is None else version)
+        self._commit(rows, version, replace=True)
 
     def upsert(
         self, rows: DataFrame, deleted: Column | bool = False, version: int | None = None
@@ -110,42 +236,35 @@ class KeyedTable:
 
         Does nothing if ``version`` was already written.
         """
-        next_version = self.next_version()
-        version = next_version if version is None else version
-        if next_version == 0:
-            self.replace(rows.filter(~F.lit(deleted)), version)
-        elif version >= next_version:
-            marked = rows.withColumns({"_deleted": F.lit(deleted), "_version": F.lit(version)})
-            self._changes.append(marked, version)
-            if len(self._parts()[1]) >= self.max_pending:
-                self._snapshots.append(self.read(), version)
+        version = self.next_version() if version is None else version
+        marks = {"_deleted": F.lit(deleted), "_version": F.lit(version)}
+        self._commit(rows.withColumns(marks), version)
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version was written.
 
-        ``keys_of`` narrows them to the keys in another frame before snapshot and changes are
-        combined. If that frame is small, the table is scanned but not shuffled.
+        ``keys_of`` narrows them to the keys in another frame. It may have just some of the key
+        columns, among them those of the layout. Only the parts of these keys are read.
         """
+        if keys_of is None:
+            return self._combine(self._folders(before))
+        wanted = keys_of.select([key for key in self.keys if key in keys_of.columns])
+        return self._combine(self._folders(before, near=wanted), wanted.distinct())
+
+    def _combine(self, folders: Folders, wanted: DataFrame | None = None) -> DataFrame:
+        def scan(which: slice) -> DataFrame:
+            rows = self._scan({part: names[which] for part, names in folders.items()})
+            if wanted is None:
+                return rows
+            return join_groups(rows, wanted, wanted.columns, "left_semi")
 
-        def narrowed(part: DataFrame) -> DataFrame:
-            if keys_of is None:
-                return part
-            return join_groups(part, keys_of.select(self.keys).distinct(), self.keys, "left_semi")
-
-        snapshot, pending = self._parts(before)
-        rows = narrowed(self._snapshots.read_batches(snapshot))
-        if not pending:
-            return rows
-        changes = latest = narrowed(self._changes.read_batches(pending))
-        if len(pending) > 1:
-            newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
-            ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-            latest = ranked.filter(F.col("_age") == 1)
-        untouched = join_groups(rows, changes.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.filter(~F.col("_deleted")).select(self.columns))
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > since]
+        rows, depth = scan(slice(1)), max(map(len, folders.values()), default=0)
+        if depth > 1:
+            changes = latest = scan(slice(1, None))
+            if depth > 2:
+                newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"))
+                ranked = changes.withColumn("_age", F.row_number().over(newest_first))
+                latest = ranked.filter(F.col("_age") == 1).drop("_age")
+            untouched = join_groups(rows, changes.select(self.keys), self.keys, "left_anti")
+            rows = untouched.unionByName(latest)
+        return rows.filter(~F.col("_deleted").eqNullSafe(True)).select(self.columns)

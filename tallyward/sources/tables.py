@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tallyward.schema import Table
-from tallyward.session import allow_skew_splitting
 from tallyward.sources.files import child, exists
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,10 @@ log = logging.getLogger(__name__)
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-FORMATS = ("parquet", "csv")
+# Values in "csv" may hold line breaks, so one task has to read a whole file. "flat-csv" is the
+# same dialect with the promise that none does, which lets many tasks share a file.
+FORMATS = {"parquet": "parquet", "csv": "csv", "flat-csv": "csv"}
+CSV_ROWS_PER_FILE = 1_000_000
 CONCURRENT_JOBS = 8
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and the empty string is "".
@@ -28,7 +31,6 @@ CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,18 +40,26 @@ class SourceError(ValueError):
     """A source lacks a declared table or column, or a job would write over its own input."""
 
 
+class IncompleteSource(SourceError):
+    """``missing`` lists the declared columns that each table lacks; all, if it is absent."""
+
+    def __init__(self, message: str, missing: Mapping[str, list[str]]):
+        super().__init__(message)
+        self.missing = missing
+
+
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     if file_format not in FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; expected one of {FORMATS}")
-    return child(folder, f"{name}.{file_format}")
+        raise ValueError(f"Unknown format {file_format!r}; expected one of {list(FORMATS)}")
+    return child(folder, f"{name}.{FORMATS[file_format]}")
 
 
 def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    reader = spark.read.format(file_format)
-    if file_format == "csv":
+    reader = spark.read.format(FORMATS[file_format])
+    if FORMATS[file_format] == "csv":
         # Spark reads every field equal to nullValue as null, quoted or not. With a value that no
         # field holds, only unquoted empty fields are null and "" stays the empty string.
-        reader = reader.options(
+        reader = reader.option("multiLine", file_format == "csv").options(
             **CSV_DIALECT, nullValue=uuid.uuid4().hex, enforceSchema="false", mode="FAILFAST"
         )
     return reader
@@ -59,29 +69,47 @@ def read_table(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
     """Scan a table with its declared schema. No job runs until the rows are needed."""
-    allow_skew_splitting(spark)
     path = table_path(folder, table.name, file_format)
     return _reader(spark, file_format).schema(table.schema).load(path)
 
 
-def verify_table(
-    spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
+def verify_tables(
+    spark: SparkSession, folder: str, tables: Sequence[Table], file_format: str = "parquet"
 ) -> None:
-    """Raise ``SourceError`` if a table or a column is missing. A scan would just give nulls."""
-    path = table_path(folder, table.name, file_format)
-    if not exists(spark, path):
-        raise SourceError(f"Table {table.name} is missing: nothing at {path}")
-    stored = _reader(spark, file_format).load(path).columns
-    missing = [column for column in table.columns if column not in stored]
+    """Raise an error that names every missing table and column. A scan would just give nulls."""
+
+    def stored_columns(table: Table) -> list[str]:
+        path = table_path(folder, table.name, file_format)
+        try:
+            return _reader(spark, file_format).load(path).columns if exists(spark, path) else []
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
+
+    missing, faults = {}, []
+    for table, stored in zip(tables, concurrently(spark, stored_columns, tables)):
+        if lacking := [column for column in table.columns if column not in stored]:
+            missing[table.name] = lacking
+            fault = f"lacks the columns {', '.join(lacking)}" if stored else "is missing"
+            faults.append(f"Table {table.name} {fault}.")
     if missing:
-        raise SourceError(f"Table {table.name} at {path} lacks the columns {', '.join(missing)}")
+        raise IncompleteSource(f"{folder} is incomplete. {' '.join(faults)}", missing)
 
 
-def write_table(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+) -> DataFrame:
     """Store rows as a table, replacing an earlier or half-written one, and read them back."""
     path = table_path(folder, name, file_format)
-    options = CSV_DIALECT if file_format == "csv" else {}
-    rows.write.format(file_format).options(**options).mode("overwrite").save(path)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    if FORMATS[file_format] == "csv":
+        writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer.save(path, FORMATS[file_format], "overwrite", partition_by)
     log.info("Wrote %s", path)
     return _reader(rows.sparkSession, file_format).schema(rows.schema).load(path)
 

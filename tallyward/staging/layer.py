@@ -9,11 +9,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.dates import in_year
 from tallyward.operators.relational import row_counts
 from tallyward.schema import BILLING, ENCOUNTERS, PATIENTS, Table
 from tallyward.session import shuffle_partitions
+from tallyward.sources.files import child, read_text, write_text
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.tables import SourceError, concurrently, read_table, write_tables
+from tallyward.sources.tables import (
+    SourceError,
+    concurrently,
+    table_path,
+    verify_tables,
+    write_table,
+)
 from tallyward.sources.workspace import materialize
 from tallyward.staging import rules
 
@@ -21,6 +29,12 @@ STG_PATIENTS = Table("stg_patients", PATIENTS.fields, PATIENTS.key)
 STG_ENCOUNTERS = Table("stg_encounters", ENCOUNTERS.fields, ENCOUNTERS.key)
 STG_BILLING = Table("stg_billing", BILLING.fields, BILLING.key)
 STAGED_TABLES = (STG_PATIENTS, STG_ENCOUNTERS, STG_BILLING)
+SOURCE_TABLES = (PATIENTS, ENCOUNTERS, BILLING)
+
+# In a folder, visits are partitioned by this column, so that a yearly report skips other years.
+VISIT_YEAR = "visit_year"
+# A note in each table's folder with its number of files, written once all three are complete.
+FILE_COUNT = "_file_count"
 
 # In a database, visits and bills are bucketed alike, so that reports join them without a shuffle.
 BUCKET_COLUMNS = {
@@ -35,6 +49,7 @@ class StagingLayer:
 
     def __init__(self, raw: RawLayer):
         self.raw = raw
+        self._shares_billed_visits = False
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -75,10 +90,23 @@ class StagingLayer:
     @cached_property
     def visits_with_payments(self) -> DataFrame:
         """``visits``, each once, with the summed ``amount_paid`` of its staged bills, if any."""
-        valid = self._bills.filter(rules.has_valid_amounts())
-        payments = valid.groupBy("encounter_id").agg(F.sum("amount_paid").alias("amount_paid"))
+        paid = F.sum("amount_paid").alias("amount_paid")
+        payments = self.valid_bills.groupBy("encounter_id").agg(paid)
         return self.visits.join(payments, "encounter_id", "left")
 
+    @property
+    def valid_bills(self) -> DataFrame:
+        """The staged bills, and possibly orphaned ones. For joins to visits, which drop those."""
+        return self._bills.filter(rules.has_valid_amounts())
+
+    def visits_in(self, year: int) -> DataFrame:
+        return self.visits.filter(in_year("visit_date", year))
+
+    def billed_visits_in(self, year: int) -> DataFrame:
+        if self._shares_billed_visits:
+            return self.billed_visits.filter(in_year("visit_date", year))
+        return rules.bill_visits(self.visits_in(year), self._bills)
+
     @cached_property
     def _scanned_encounters(self) -> DataFrame:
         return self.raw.encounters
@@ -92,6 +120,7 @@ class StagingLayer:
         """This layer with visits and bills joined once, for reports that need only ``columns``."""
         shared = copy(self)
         shared.billed_visits = materialize(self.billed_visits.select(*columns))
+        shared._shares_billed_visits = True
         return shared
 
     def tables(self) -> dict[str, DataFrame]:
@@ -107,7 +136,17 @@ class StagingLayer:
 
     def store(self, folder: str) -> StoredStagingLayer:
         """Rebuild the staged tables in a folder."""
-        return StoredStagingLayer(self.raw, write_tables(self.tables(), folder))
+        tables, spark = self.tables(), self.patients.sparkSession
+
+        def write(name: str) -> DataFrame:
+            if name == STG_ENCOUNTERS.name:
+                return write_table(by_year(tables[name]), folder, name, partition_by=VISIT_YEAR)
+            return write_table(tables[name], folder, name)
+
+        stored = dict(zip(tables, concurrently(spark, write, tables)))
+        for name, rows in stored.items():
+            write_text(spark, _file_count_note(folder, name), str(len(rows.inputFiles())))
+        return StoredStagingLayer(self.raw, stored)
 
     def store_in_database(self, database: str, buckets: int | None = None) -> StoredStagingLayer:
         """Rebuild the staged tables as bucketed catalog tables, creating the database if needed.
@@ -135,10 +174,17 @@ class StoredStagingLayer(StagingLayer):
     def __init__(self, raw: RawLayer, stored: Mapping[str, DataFrame]):
         super().__init__(raw)
         self.patients = stored[STG_PATIENTS.name]
-        self.encounters = self._scanned_encounters = stored[STG_ENCOUNTERS.name]
+        self._partitioned = stored[STG_ENCOUNTERS.name]
+        self.encounters = self._scanned_encounters = self._partitioned.drop(VISIT_YEAR)
         self.billing = self._bills = stored[STG_BILLING.name]
         self.visits = rules.with_no_show(self.encounters)
 
+    def visits_in(self, year: int) -> DataFrame:
+        if VISIT_YEAR not in self._partitioned.columns:
+            return super().visits_in(year)
+        of_year = self._partitioned.filter(F.col(VISIT_YEAR) == year)
+        return rules.with_no_show(of_year.drop(VISIT_YEAR))
+
     def verify(self) -> None:
         """Raise unless every patient was stored, and no more visits or bills than are raw."""
         raw = {table.name: self.raw.table(table) for table in (PATIENTS, ENCOUNTERS, BILLING)}
@@ -149,13 +195,46 @@ class StoredStagingLayer(StagingLayer):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, raw: RawLayer) -> StoredStagingLayer:
-        return cls(raw, {table.name: read_table(spark, folder, table) for table in STAGED_TABLES})
+        """Open stored tables. One that is absent, half written or lacks a column is an error."""
+
+        def open_table(table: Table) -> tuple[str, DataFrame]:
+            if files := read_text(spark, _file_count_note(folder, table.name)):
+                rows = spark.read.schema(table.schema).parquet(table_path(folder, table.name))
+            if not files or int(files) != len(rows.inputFiles()):
+                raise SourceError(f"Table {table.name} in {folder} is missing or half written")
+            if int(files):
+                verify_tables(spark, folder, [table])
+            return table.name, rows
+
+        return cls(raw, dict(concurrently(spark, open_table, STAGED_TABLES)))
 
     @classmethod
     def from_database(cls, spark: SparkSession, database: str, raw: RawLayer) -> StoredStagingLayer:
         return cls(raw, {name: spark.table(f"{database}.{name}") for name in BUCKET_COLUMNS})
 
 
-def stage(spark: SparkSession, source: str) -> StagingLayer:
-    """The staging layer over the raw tables in a folder. Nothing is computed or stored yet."""
-    return StagingLayer(RawLayer.read(spark, source))
+def stage(spark: SparkSession, source: str, staging: str | None = None) -> StagingLayer:
+    """The staging layer over the raw tables in a folder. Nothing is computed or stored yet.
+
+    If ``staging`` names the folder of a stored layer, the three staged tables come from there.
+    """
+    raw = RawLayer.read(spark, source)
+    return StoredStagingLayer.from_folder(spark, staging, raw) if staging else StagingLayer(raw)
+
+
+def stage_verified(
+    spark: SparkSession, source: str, staging: str | None = None, *also: Table
+) -> StagingLayer:
+    """``stage`` for a job that replaces output. ``also`` names unstaged tables that it reads."""
+    verify_tables(spark, source, also if staging else SOURCE_TABLES + also)
+    return stage(spark, source, staging)
+
+
+def by_year(visits: DataFrame) -> DataFrame:
+    """Visits ready to be partitioned by ``VISIT_YEAR``, in date order within each file."""
+    dated = visits.withColumn(VISIT_YEAR, F.year("visit_date"))
+    return dated.sortWithinPartitions(VISIT_YEAR, "visit_date")
+
+
+def _file_count_note(folder: str, name: str) -> str:
+    return child(table_path(folder, name), FILE_COUNT)

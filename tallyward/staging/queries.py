@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.defaults import AS_OF
 from tallyward.sources.workspace import new_folder
 from tallyward.staging.deidentify import publish_deidentified
-from tallyward.staging.layer import stage
+from tallyward.staging.layer import stage, stage_verified
 from tallyward.staging.secret import site_secret
 
 
@@ -36,18 +36,25 @@ def staging_row_counts(spark: SparkSession, source: str) -> DataFrame:
 def materialize_staging(
     spark: SparkSession, source: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Rebuild the staged tables in a folder or a database, and count the rows written."""
+    """Rebuild the staged tables in a folder or a database, and count the rows written.
+
+    A source that lacks a table or a column is refused before anything is written.
+    """
     if target and database:
         raise ValueError("Give a target folder or a database, not both")
-    staging = stage(spark, source)
+    staging = stage_verified(spark, source)
     if database:
         return staging.store_in_database(database).row_counts()
     return staging.store(target or new_folder(spark, "staging")).row_counts()
 
 
 def deidentify_patients(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = AS_OF,
+    key_file: str | None = None,
 ) -> DataFrame:
     """Publish patients and their visits without names, places, exact dates or real ids."""
-    target = target or new_folder(spark, "deidentified")
-    return publish_deidentified(stage(spark, source), target, site_secret(spark), as_of)
+    target, secret = target or new_folder(spark, "deidentified"), site_secret(spark, key_file)
+    return publish_deidentified(stage_verified(spark, source), target, secret, as_of)

@@ -26,9 +26,16 @@ def join_patients(
     )
 
 
-def join_encounters(billing: DataFrame, encounters: DataFrame, how: str = "inner") -> DataFrame:
+def join_encounters(
+    billing: DataFrame,
+    encounters: DataFrame,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Join bills to one row per encounter, spreading out ids that very many bills name."""
-    return join_skewed(billing, encounters, ["encounter_id"], how, spread_by="billing_id")
+    return join_skewed(
+        billing, encounters, ["encounter_id"], how, spread_by="billing_id", sample_from=sample_from
+    )
 
 
 def stage_patients(patients: DataFrame) -> DataFrame:
@@ -43,8 +50,9 @@ def eligible_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     afterwards reuses the join's shuffle by patient.
     """
     assigned = encounters.filter(F.isnotnull("provider_id"))
+    intakes = patients.select("patient_id", "intake_date")
     return (
-        join_patients(assigned, patients.select("patient_id", "intake_date"))
+        join_patients(assigned, intakes, sample_from=encounters)
         .filter(F.col("visit_date") >= F.col("intake_date"))
         .select(encounters.columns)
     )
@@ -86,7 +94,7 @@ def with_no_show(encounters: DataFrame) -> DataFrame:
 
 def staged_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows of ``stage_encounters`` with ``no_show``, for reports that read few columns."""
-    return first_imports(eligible_visits(with_no_show(encounters), patients))
+    return first_imports(with_no_show(eligible_visits(encounters, patients)))
 
 
 def has_valid_amounts() -> Column:
@@ -97,7 +105,7 @@ def has_valid_amounts() -> Column:
 def stage_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
     """Bills with valid amounts whose encounter exists in the raw layer, staged or not."""
     valid, recorded = billing.filter(has_valid_amounts()), encounters.select("encounter_id")
-    return join_encounters(valid, recorded, "left_semi").select(billing.columns)
+    return join_encounters(valid, recorded, "left_semi", billing).select(billing.columns)
 
 
 def bill_visits(visits: DataFrame, billing: DataFrame) -> DataFrame:
@@ -105,4 +113,4 @@ def bill_visits(visits: DataFrame, billing: DataFrame) -> DataFrame:
 
     The join itself leaves out orphaned bills, so ``billing`` may be raw or staged.
     """
-    return join_encounters(billing.filter(has_valid_amounts()), visits)
+    return join_encounters(billing.filter(has_valid_amounts()), visits, sample_from=billing)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import secrets
 
@@ -10,18 +11,26 @@ from pyspark.sql import SparkSession
 from tallyward.sources.files import child, read_text, write_text
 from tallyward.sources.workspace import shared_folder
 
+log = logging.getLogger(__name__)
+
 SECRET_VARIABLE = "TALLYWARD_SECRET"
 
 
-def site_secret(spark: SparkSession) -> str:
-    """The secret in the environment, or else a random one kept in the shared folder.
+def site_secret(spark: SparkSession, key_file: str | None = None) -> str:
+    """The secret in a key file, or in the environment, or else a random one in the shared folder.
 
-    There is no built-in secret, since anyone could then recompute the tokens. The random one is
-    created on first use, readable by its owner alone, and reused so that tokens stay stable.
+    There is no built-in secret, since anyone could then recompute the tokens. The random one is a
+    last resort for trials: it lies beside the default output, and goes with the checkpoints.
     """
-    key_file = child(shared_folder(spark), "tallyward-keys", "deidentification.key")
-    secret = os.environ.get(SECRET_VARIABLE) or read_text(spark, key_file)
-    if not secret:
+    if key_file:
+        if secret := (read_text(spark, key_file) or "").strip():
+            return secret
+        raise ValueError(f"The key file {key_file} is missing or empty")
+    if secret := os.environ.get(SECRET_VARIABLE):
+        return secret
+    fallback = child(shared_folder(spark), "tallyward-keys", "deidentification.key")
+    log.warning("No key file and no %s: using the trial secret in %s", SECRET_VARIABLE, fallback)
+    if not (secret := read_text(spark, fallback)):
         secret = secrets.token_hex(32)
-        write_text(spark, key_file, secret, private=True)
+        write_text(spark, fallback, secret, private=True)
     return secret

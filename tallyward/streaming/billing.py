@@ -12,7 +12,7 @@ from tallyward.operators.relational import each_label
 from tallyward.quality import defects
 from tallyward.schema import AMOUNT, BILLING
 from tallyward.sources.files import child
-from tallyward.sources.stored import AppendTable
+from tallyward.sources.stored import AppendTable, StaticTable, by_id_range
 from tallyward.staging.layer import STG_BILLING
 from tallyward.staging.rules import join_encounters
 from tallyward.streaming.job import StreamJob
@@ -32,14 +32,15 @@ class BillingAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, encounters: DataFrame):
         super().__init__(spark, target)
-        self.encounters = encounters
-        self._staged = AppendTable(spark, child(target, STG_BILLING.name), STG_BILLING.schema)
-        self._alerts = AppendTable(spark, child(target, "billing_alerts"), ALERT_SCHEMA)
+        self._recorded = StaticTable(encounters.select("encounter_id"), by_id_range("encounter_id"))
+        layout = by_id_range("billing_id")
+        self._staged = AppendTable(spark, child(target, STG_BILLING.name), BILLING.schema, layout)
+        self._alerts = AppendTable(spark, child(target, "billing_alerts"), ALERT_SCHEMA, layout)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Narrowing the encounters to those in the batch spares them a shuffle if it is small.
         recorded = (
-            self.encounters.select("encounter_id")
+            self._recorded.near(rows)
             .join(rows.select("encounter_id").distinct(), "encounter_id", "left_semi")
             .withColumn("recorded", F.lit(True))
         )

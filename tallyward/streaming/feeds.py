@@ -1,4 +1,4 @@
-"""Streams of Parquet files."""
+"""Streams of Parquet files. A file is read once, so new rows must come in new files."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.schema import Table
-from tallyward.sources.files import child, exists, write_text
-from tallyward.sources.tables import read_table, table_path
+from tallyward.sources.files import child
+from tallyward.sources.tables import read_table, verify_tables
 
 REPLAY_BATCHES = 3
 
@@ -29,19 +29,17 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to fill a job with past records.
 
-    A table of several files is streamed where it lies. A single file is first cut into pieces
-    below ``target``, once, so that a restarted job finds the same files.
+    Each call first cuts the table's files that it has not seen into pieces below ``target``. So a
+    restarted job gets exactly the rows that were added since, however many files the table has.
     """
-    rows = read_table(spark, source, table)
-    files = len(rows.inputFiles())
+    verify_tables(spark, source, [table])
     pieces = child(target, "_replay", table.name)
-    marker = child(pieces, "_complete")
-    if not exists(spark, marker):
-        if files > 1:
-            in_place = table_path(source, table.name)
-            return follow_folder(spark, in_place, table, math.ceil(files / batches))
-        piece_rows = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", piece_rows).mode("overwrite").parquet(pieces)
-        write_text(spark, marker, "")
-    files = len(spark.read.schema(table.schema).parquet(pieces).inputFiles())
-    return follow_folder(spark, pieces, table, math.ceil(files / batches))
+    piece_rows = math.ceil(read_table(spark, source, table).count() / batches)
+    # As a pattern, the table's name matches a single file as well as a folder.
+    files = follow_folder(spark, child(source, f"{{{table.name}.parquet}}"), table)
+    cutting = files.writeStream.trigger(availableNow=True).options(
+        maxRecordsPerFile=piece_rows, checkpointLocation=f"{pieces}-checkpoint"
+    )
+    cutting.start(pieces, format="parquet").awaitTermination()
+    cut = len(spark.read.schema(table.schema).parquet(pieces).inputFiles())
+    return follow_folder(spark, pieces, table, math.ceil(cut / batches))

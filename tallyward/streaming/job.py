@@ -7,7 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyward.session import allow_skew_splitting
 from tallyward.sources.files import child
 
 
@@ -33,7 +32,6 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process input at an interval such as ``"5 minutes"``, or else just what is there now."""
-        allow_skew_splitting(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

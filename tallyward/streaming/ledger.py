@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.sources.files import child
-from tallyward.sources.stored import AppendTable
+from tallyward.sources.stored import AppendTable, StaticTable, by_id_range, by_month
 from tallyward.staging.rules import VISIT_KEY, eligible_visits, with_no_show
 
 LEDGER_SCHEMA = (
@@ -21,6 +21,11 @@ LEDGER_SCHEMA = (
 )
 
 
+def intakes(patients: DataFrame) -> StaticTable:
+    """What staging a visit has to know of its patient."""
+    return StaticTable(patients.select("patient_id", "intake_date"), by_id_range("patient_id"))
+
+
 class VisitLedger:
     """A visit is entered with ``weight`` 1 when staged, and with -1 when a lower id displaces it.
 
@@ -30,15 +35,17 @@ class VisitLedger:
     """
 
     def __init__(self, spark: SparkSession, target: str, patients: DataFrame):
-        self.patients = patients
-        self._entries = AppendTable(spark, child(target, "visit_ledger"), LEDGER_SCHEMA)
+        self._intakes = intakes(patients)
+        folder = child(target, "visit_ledger")
+        self._entries = AppendTable(spark, folder, LEDGER_SCHEMA, by_month("visit_date"))
 
     def post(self, encounters: DataFrame, batch: int) -> DataFrame:
         """Enter a batch of raw encounters, once, and return the entries that it caused."""
         columns = [*VISIT_KEY, "encounter_id", "no_show"]
-        arrived = eligible_visits(with_no_show(encounters), self.patients).select(columns)
+        patients = self._intakes.near(encounters)
+        arrived = eligible_visits(with_no_show(encounters), patients).select(columns)
         earlier = (
-            self.read(before=batch)
+            self._entries.read(before=batch, near=encounters)
             .join(encounters.select(VISIT_KEY).distinct(), VISIT_KEY, "left_semi")
             .select(*columns, F.col("encounter_id").alias("earlier_id"))
         )
@@ -59,6 +66,3 @@ class VisitLedger:
             .filter(F.isnotnull("encounter_id"))
         )
         return self._entries.append(entries, batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        return self._entries.read(before)

@@ -14,7 +14,7 @@ from tallyward.reports import measures
 from tallyward.reports.attendance import with_risk
 from tallyward.reports.monthly import MONTHLY_KEY, MONTHLY_SCHEMA, add_up_months
 from tallyward.sources.files import child
-from tallyward.sources.stored import AppendTable, KeyedTable
+from tallyward.sources.stored import AppendTable, KeyedTable, by_id_range
 from tallyward.staging.rules import has_valid_amounts
 from tallyward.streaming.job import StreamJob
 from tallyward.streaming.ledger import VisitLedger
@@ -29,9 +29,12 @@ RISK_SCHEMA = (
     .add("risk_classification", "string")
 )
 
-PAYMENT_SCHEMA = (
+# Of an encounter, either an entry of the visit ledger or the sum of a batch's bills to one payer.
+ENCOUNTER_EVENT_SCHEMA = (
     StructType()
     .add("encounter_id", "long")
+    .add("visit_date", "date")
+    .add("weight", "integer")
     .add("insurance_type", "string")
     .add("total_encounters", "long")
     .add("total_revenue", DecimalType(20, 2))
@@ -45,7 +48,8 @@ class PatientRisk(StreamJob):
         super().__init__(spark, target)
         self.as_of = as_of
         self._ledger = VisitLedger(spark, target, patients)
-        self._risk = KeyedTable(spark, child(target, "patient_risk"), RISK_SCHEMA, ["patient_id"])
+        folder, layout = child(target, "patient_risk"), by_id_range("patient_id")
+        self._risk = KeyedTable(spark, folder, RISK_SCHEMA, ["patient_id"], layout)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         moves = (
@@ -83,7 +87,9 @@ class MonthlyRevenue(StreamJob):
     def __init__(self, spark: SparkSession, target: str, patients: DataFrame):
         super().__init__(spark, target)
         self._ledger = VisitLedger(spark, target, patients)
-        self._payments = AppendTable(spark, child(target, "payments"), PAYMENT_SCHEMA)
+        self._events = AppendTable(
+            spark, child(target, "events"), ENCOUNTER_EVENT_SCHEMA, by_id_range("encounter_id")
+        )
         self._months = KeyedTable(
             spark, child(target, "monthly_revenue"), MONTHLY_SCHEMA, MONTHLY_KEY
         )
@@ -95,15 +101,18 @@ class MonthlyRevenue(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         is_bill = F.isnotnull("billing_id")
         bills = rows.filter(is_bill).groupBy("encounter_id", "insurance_type")
-        payments = self._payments.append(
-            bills.agg(measures.total_encounters(), measures.total_revenue()), batch
-        )
+        payments = bills.agg(measures.total_encounters(), measures.total_revenue())
         entries = self._ledger.post(rows.filter(~is_bill), batch)
-        moves = (
-            entries.join(self._payments.read(before=batch), "encounter_id")
-            .unionByName(self._ledger.read(before=batch + 1).join(payments, "encounter_id"))
-            .withColumn("month_start", month_start("visit_date"))
-        )
+        new = self._events.append(entries.unionByName(payments, allowMissingColumns=True), batch)
+        earlier = self._events.read(before=batch, near=new)
+
+        def billed(visit_events: DataFrame, bill_events: DataFrame) -> DataFrame:
+            visits = visit_events.select("encounter_id", "visit_date", "weight").dropna()
+            paid = bill_events.filter(F.isnull("weight")).drop("visit_date", "weight")
+            return visits.join(paid, "encounter_id")
+
+        moves = billed(new, earlier).union(billed(earlier.union(new), new))
+        moves = moves.withColumn("month_start", month_start("visit_date"))
         months = add_up_months((self._months.read(before=batch), 1), (moves, F.col("weight")))
         self._months.replace(months.filter(F.col("total_encounters") > 0), version=batch)
 

@@ -9,12 +9,13 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tallyward.quality.defects import lacks_provider
 from tallyward.reports import measures
-from tallyward.session import settings
+from tallyward.session import in_own_session
 from tallyward.sources.files import child
-from tallyward.sources.stored import KeyedTable
+from tallyward.sources.stored import KeyedTable, by_month
 from tallyward.staging.layer import STG_ENCOUNTERS
 from tallyward.staging.rules import VISIT_KEY, stage_encounters, with_no_show
 from tallyward.streaming.job import StreamJob
+from tallyward.streaming.ledger import intakes
 
 # The monitor's state is one row per week and department, however many visits there are.
 STATE_PARTITIONS = 8
@@ -35,15 +36,15 @@ class VisitStaging(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, patients: DataFrame):
         super().__init__(spark, target)
-        self.patients = patients
-        folder = child(target, STG_ENCOUNTERS.name)
-        self._staged = KeyedTable(spark, folder, STG_ENCOUNTERS.schema, VISIT_KEY)
+        self._intakes = intakes(patients)
+        folder, layout = child(target, STG_ENCOUNTERS.name), by_month("visit_date")
+        self._staged = KeyedTable(spark, folder, STG_ENCOUNTERS.schema, VISIT_KEY, layout)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # The table already holds every visit, so Spark's state would only be a second copy of it.
         stored = self._staged.read(before=batch, keys_of=rows)
         holders = stored.select(*VISIT_KEY, F.col("encounter_id").alias("stored_id"))
-        arrived = stage_encounters(rows, self.patients).join(holders, VISIT_KEY, "left")
+        arrived = stage_encounters(rows, self._intakes.near(rows)).join(holders, VISIT_KEY, "left")
         wins = F.isnull("stored_id") | (F.col("encounter_id") < F.col("stored_id"))
         self._staged.upsert(arrived.filter(wins), version=batch)
 
@@ -64,8 +65,8 @@ class VisitMonitor(StreamJob):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         # A query keeps one state store per shuffle partition that the session has when it starts.
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-            return super().start(*streams, every=every)
+        few = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        return super().start(*(in_own_session(stream, few) for stream in streams), every=every)
 
     def prepare(self, encounters: DataFrame) -> DataFrame:
         # Spark's own time windows are cut in UTC and would move with the session's time zone.

@@ -42,6 +42,8 @@ class MessyClinic:
             billing_changes=self.changes(self.bill, self.billing_ids),
             dump_files=self.dump_files(),
             export_rows=self.export_rows(),
+            bill_submissions=[self.submission(key) for key in self._ids(1200)],
+            payment_postings=self.postings(),
         )
 
     def _ids(self, count: int) -> list[int]:
@@ -108,6 +110,26 @@ class MessyClinic:
             "payment_status": self._any(["Settled", "Denied"]),
         }
 
+    def submission(self, key: int) -> dict:
+        return {
+            "submission_id": key,
+            "billing_id": self._link(self.billing_ids),
+            "submitted_date": self._day("2024-02-25", 135, 1),
+        }
+
+    def postings(self) -> list[dict]:
+        entries = [
+            {
+                "posting_id": key,
+                "billing_id": self._link(self.billing_ids),
+                "posted_date": self._day("2024-04-01", 12, 10),
+                "amount_received": self._any(AMOUNTS),
+                "amount_written_off": self._any(["0", "50", "-20"]),
+            }
+            for key in self._ids(900)
+        ]
+        return entries + self.random.choices(entries, k=90)
+
     def diagnosis(self) -> dict:
         codes = ["F10.1", "F10.1 ", "F101", "F32.0", "F41.1", "f41.1", "", "𠮷", "ﬀ"]
         return {"patient_id": self._link(self.patient_ids), "icd_code": self._any(codes)}

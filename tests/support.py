@@ -22,6 +22,8 @@ TABLES = (
     *schema.RAW_TABLES,
     schema.ENCOUNTER_CHANGES,
     schema.BILLING_CHANGES,
+    schema.BILL_SUBMISSIONS,
+    schema.PAYMENT_POSTINGS,
     schema.DUMP_FILES,
     schema.EXPORT_ROWS,
 )

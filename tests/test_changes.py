@@ -69,6 +69,24 @@ def test_restated_revenue_equals_a_full_rebuild(spark, raw, deliver, messy_clini
     assert_matches_sql(revenue.comparison(), messy_clinic, "restate_monthly_revenue")
 
 
+def test_a_batch_stopped_between_two_tables_is_finished_by_the_next_run(
+    spark, raw, messy_clinic, target, monkeypatch
+):
+    def stop_at_the_index(table, *arguments, upsert=KeyedTable.upsert, **options):
+        if table.folder.endswith("_index"):
+            raise InterruptedError
+        upsert(table, *arguments, **options)
+
+    changes = read_table(spark, messy_clinic, ENCOUNTER_CHANGES)
+    is_even = F.col("change_id") % 2 == 0
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop_at_the_index)
+        RefreshedVisits(spark, target, raw).apply(changes.filter(is_even))
+    visits = RefreshedVisits(spark, target, RawLayer.of(patients=raw.patients))
+    visits.apply(changes.filter(~is_even))
+    assert_matches_sql(visits.read(), messy_clinic, "restaged_encounters")
+
+
 def test_a_delete_ends_a_version_and_a_later_upsert_starts_one(spark, make_clinic):
     first, second, third = (f"2024-07-0{day} 09:00:00" for day in (1, 2, 3))
     source = make_clinic(

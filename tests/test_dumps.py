@@ -11,7 +11,7 @@ from tallyward.session import settings
 from tallyward.sources.dump import tuples_in_archive, tuples_in_folder, unpack_archive
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.tables import read_table
-from tests.support import assert_same_rows, in_any_order, rows_of, sql_rows
+from tests.support import assert_same_rows, in_any_order, plan_of, rows_of, sql_rows
 
 PATIENT = "'Pat','Doe',NULL,NULL,'Avon','Plan A',NULL,'2023-01-01',NULL,NULL"
 
@@ -148,3 +148,16 @@ def test_the_workflow_resumes_after_a_stop_and_notices_new_dumps(
 
     write_dumps(Path(dumps), b=["INSERT INTO billing VALUES", "(2,1,'Plan A',100,20,'Settled');"])
     assert rows_of(workflow.run_workflow(spark, dumps, target)) == [(2023, 2, "100.50", "50.3")]
+
+
+def test_both_readers_agree_on_a_byte_order_mark_and_files_are_scanned_once(
+    spark, make_clinic, target
+):
+    statement = "INSERT INTO diagnoses VALUES\n(1,'F10.1');"
+    source = make_clinic(dump_files=[{"file_id": 1, "sql_text": f"\ufeff{statement}\n{statement}"}])
+    archive = read_table(spark, source, DUMP_FILES)
+    unpack_archive(archive, target)
+    for tuples in (tuples_in_archive(archive), tuples_in_folder(spark, target)):
+        found = sorted((row.line_no, row.table_name) for row in tuples.collect())
+        assert found == [(2, None), (4, "diagnoses")]
+        assert plan_of(tuples).partition("== Initial Plan ==")[0].count("Scan ") == 1

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import catalog
+from tallyward.operators import graph, skew
 from tallyward.quality.queries import billing_review_sample
 from tallyward.reports import providers, queries, revenue, utilization
 from tallyward.sources.raw import RawLayer
@@ -98,3 +99,27 @@ def test_a_hot_patient_and_a_hot_encounter_are_spread_out(spark_as_if_large, mak
     for table in (staging.encounters, staging.billing, staging.billed_visits):
         sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 5
+
+
+def test_a_layer_samples_each_table_for_hot_keys_once(spark_as_if_large, messy_clinic, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(skew, "hot_keys", lambda keys: sampled.extend(keys.columns) or [])
+    staging = stage(spark_as_if_large, messy_clinic)
+    assert staging.tables() and staging.visits_with_payer and staging.billed_visits_in(2023)
+    assert sorted(sampled) == ["encounter_id", "patient_id"]
+
+
+def test_the_outreach_list_is_shuffled_before_its_sort_samples_it(spark_as_if_large, clinic):
+    plan = plan_of(queries.patient_risk(spark_as_if_large, clinic))
+    exchanges = re.findall(r"Arguments: (\w+)[Pp]artitioning\(", plan)
+    assert exchanges[-2:] == ["RoundRobin", "range"]
+
+
+def test_no_join_key_of_page_rank_holds_a_row_per_node(spark):
+    edges = spark.range(1, 3000).select(F.lit(0).cast("long"), "id", F.lit(1))
+    edges = edges.toDF("source", "target", "weight")
+    per_key = graph._flows(edges, graph._degrees(edges)).groupBy("source", "lane").count()
+    assert per_key.agg(F.max("count")).first()[0] < 2 * graph.EDGES_PER_LANE
+    scores = dict(graph.page_rank(edges, 1, damping=0.5).select("node", "score").collect())
+    assert scores[0] == pytest.approx((1 - 0.5 / 3000) / 3000)
+    assert scores[7] == pytest.approx(scores[0] + 0.5 / 3000 / 2999, rel=1e-9)

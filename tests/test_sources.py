@@ -4,12 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward import catalog
 from tallyward.plans.load import export_csv, load_tables
 from tallyward.schema import DIAGNOSES, RAW_TABLES
-from tallyward.session import FORCE_SKEW_SPLIT, allow_skew_splitting, settings
+from tallyward.session import settings
 from tallyward.sources.raw import RawLayer
-from tallyward.sources.stored import AppendTable, KeyedTable
-from tallyward.sources.tables import SourceError, write_table
+from tallyward.sources.stored import AppendTable, KeyedTable, StaticTable
+from tallyward.sources.tables import SourceError, read_table, write_table
 from tallyward.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, in_any_order, rows_of
 
@@ -70,10 +71,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_settings_chosen_for_the_session_are_kept(spark):
-    with settings(spark, {FORCE_SKEW_SPLIT: "false"}):
-        allow_skew_splitting(spark)
-        assert spark.conf.get(FORCE_SKEW_SPLIT) == "false"
+def test_jobs_leave_the_settings_of_their_session_alone(spark, messy_clinic):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    for name in ("yearly_performance", "stream_visit_monitor"):
+        catalog.jobs()[name](session, messy_clinic).collect()
+    assert session.conf.getAll == before
+
+
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_many_tasks(spark, target):
+    rows = [(key, f'a,"{key}"') for key in range(5000)]
+    one_file = spark.createDataFrame(rows, DIAGNOSES.schema).coalesce(1)
+    write_table(one_file, target, "diagnoses", "csv")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        loaded = read_table(spark, target, DIAGNOSES, "flat-csv")
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 5
+        assert_same_rows(loaded.collect(), rows)
 
 
 @pytest.fixture
@@ -93,7 +107,7 @@ def test_an_appended_batch_counts_once_and_only_when_complete(spark, codes, targ
     with pytest.raises(Exception, match="stopped"):
         table.append(failing(codes((2, "b"))), batch=1)
     # As if a job had stopped after writing its files and before committing them.
-    codes((9, "lost")).write.mode("append").parquet(f"{target}/batch-00000001")
+    codes((9, "lost")).write.mode("append").parquet(f"{target}/batch-00000001/_part=0")
     assert rows_of(table.read()) == [(1, "a")]
 
     table.append(codes((2, "b")), batch=1)
@@ -101,18 +115,52 @@ def test_an_appended_batch_counts_once_and_only_when_complete(spark, codes, targ
     assert in_any_order(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
-@pytest.mark.parametrize("max_pending", [2, 16])
-def test_a_keyed_table_follows_upserts_and_deletes(spark, codes, target, max_pending):
-    table = KeyedTable(spark, target, DIAGNOSES.schema, ["patient_id"], max_pending)
+@pytest.mark.parametrize("max_folders", [2, 16])
+def test_a_keyed_table_follows_upserts_and_deletes(spark, codes, target, max_folders):
+    layout = F.col("patient_id")
+    table = KeyedTable(spark, target, DIAGNOSES.schema, ["patient_id"], layout, max_folders)
     table.create(codes((1, "a"), (2, "a"), (None, "a")))
     table.create(codes((5, "ignored")))
     deleted = F.col("icd_code") == "gone"
     table.upsert(codes((1, "gone"), (None, "b"), (3, "b")), deleted)
     table.upsert(codes((1, "c"), (3, "gone"), (4, "gone")), deleted)
+    assert in_any_order(table.read(before=2).collect()) == [(2, "a"), (3, "b"), (None, "b")]
     table.upsert(codes((None, "d")), version=3)
     table.upsert(codes((None, "ignored")), version=3)
 
     assert in_any_order(table.read().collect()) == [(1, "c"), (2, "a"), (None, "d")]
-    assert in_any_order(table.read(before=2).collect()) == [(2, "a"), (3, "b"), (None, "b")]
     wanted = codes((2, ""), (2, ""), (3, ""), (None, ""))
     assert in_any_order(table.read(keys_of=wanted).collect()) == [(2, "a"), (None, "d")]
+
+
+def test_forty_batches_read_and_merge_only_their_parts_and_leave_few_copies(spark, codes, target):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, target, DIAGNOSES.schema, ["patient_id"], F.col("patient_id"), 8)
+
+    table, expected = opened(), dict.fromkeys(range(80), "first")
+    table.create(codes(*expected.items()))
+    for batch in range(40):
+        key, code = batch % 3 * 8 + 5, str(batch)
+        table.upsert(spark.sql(f"SELECT {key}L AS patient_id, '{code}' AS icd_code"))
+        expected[key] = code
+    assert_same_rows(table.read().collect(), expected.items())
+
+    assert all("/_part=5/" in file for file in table.read(keys_of=codes((13, ""))).inputFiles())
+    assert len(list(Path(target).glob("*/_part=5"))) <= 8 + 2
+    assert [path.parent.name for path in Path(target).glob("*/_part=4")] == ["batch-00000000"]
+    assert table.superseded() == []
+    with pytest.raises(ValueError, match="no longer has a version before 30"):
+        table.read(before=30)
+
+
+def test_superseded_folders_of_earlier_runs_are_listed_but_never_removed(spark, codes, target):
+    for version in range(3):
+        table = KeyedTable(spark, target, DIAGNOSES.schema, ["patient_id"])
+        table.replace(codes((1, str(version))), version)
+    assert table.superseded() == [f"{target}/_committed/0", f"{target}/batch-00000000/_part=0"]
+    assert all(Path(path).exists() for path in table.superseded())
+
+
+def test_a_static_table_gives_a_batch_only_its_own_parts(codes):
+    table = StaticTable(codes(*((key, "a") for key in range(20))), F.col("patient_id"))
+    assert in_any_order(rows_of(table.near(codes((3, ""))), "patient_id")) == [(3,), (11,), (19,)]

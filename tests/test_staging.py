@@ -136,3 +136,11 @@ def test_without_a_given_secret_a_private_random_one_is_kept(spark, tmp_path, mo
 
     monkeypatch.setenv(secret.SECRET_VARIABLE, SECRET)
     assert secret.site_secret(spark) == SECRET
+
+
+def test_a_key_file_anywhere_comes_first_and_must_exist(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(secret.SECRET_VARIABLE, "another made-up secret")
+    with pytest.raises(ValueError, match="missing or empty"):
+        secret.site_secret(spark, f"{tmp_path}/site.key")
+    (tmp_path / "site.key").write_text(f"{SECRET}\n")
+    assert secret.site_secret(spark, f"{tmp_path}/site.key") == SECRET

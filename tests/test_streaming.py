@@ -105,7 +105,21 @@ def test_a_replay_has_several_batches(spark, small_clinic, tmp_path, target, fil
 
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == encounters.count()
-    assert Path(target, "_replay").exists() == (files == 1)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_restart_takes_up_a_file_added_to_a_one_file_table(
+    spark, name, messy_clinic, tmp_path, target
+):
+    _, static, streamed = JOBS[name]
+    for table in static:
+        (tmp_path / f"{table}.parquet").symlink_to(Path(messy_clinic, f"{table}.parquet"))
+    for part in range(2):
+        for table in streamed:
+            records = pq.read_table(f"{messy_clinic}/{table.name}.parquet").to_pylist()
+            write_file(tmp_path / f"{table.name}.parquet/{part}.parquet", table, records[part::2])
+        result = getattr(queries, name)(spark, str(tmp_path), target)
+    assert_matches_sql(result, messy_clinic, name)
 
 
 def test_replaying_into_the_same_target_again_doubles_nothing(spark, small_clinic, target):
