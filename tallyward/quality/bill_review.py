@@ -5,40 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.ordered import rank_by_value
-from tallyward.operators.relational import join_groups
+from tallyward.operators.ordered import before_here, rank_by_value
+from tallyward.operators.relational import first_label, join_groups
 from tallyward.operators.skew import join_skewed
 from tallyward.sources.raw import RawLayer
 from tallyward.sources.workspace import materialize
 from tallyward.staging.rules import NO_SHOW, join_encounters
 
-# Visits and bills for which no payment is to be expected.
+# Visits and bills for which no payment is to be expected, and bills whose payment was taken back.
 UNKEPT_STATUSES = (NO_SHOW, "Cancelled")
-DENIED = "Denied"
+UNPAID_STATUSES = ("Denied", "Missed Visit")
+REVERSED = "Reversed"
 
-# Charges and paid shares are measured in whole points, each about 1%.
+# Charges and paid shares are measured on a log scale in whole points, each about 1%.
 MIN_SPREAD_POINTS = 5
-MAX_PROVIDER_POINTS = 50
-MAX_SHARE_POINTS = 1000
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
-# A provider's own price level counts half once they have this many bills.
-PROVIDER_PRIOR_BILLS = 10
+# A provider's own price level counts half once they have this many bills, and 90% at three times.
+PROVIDER_PRIOR_BILLS = 5
+
+LOT_BAND_BITS = 16
 
 
 def billing_anomaly_scores(raw: RawLayer) -> DataFrame:
     """Every raw bill with how far it lies from its peers, in robust standard deviations.
 
-    Peers share the billed payer, the visit type and whether a payment was due. ``charge_score``
-    compares the amount billed, allowing for the provider's own price level; ``payment_score``
-    compares the share of it that was paid. ``anomaly_score`` is the larger of the two in size, and
-    ``anomaly_rank`` 1 is the most unusual bill. A missing amount is not scored.
+    Peers share the billed payer, the visit type and whether a payment was due, not due or taken
+    back. ``charge_score`` compares the amount billed, allowing for the provider's own median price
+    level. ``payment_score`` compares the share of it that was paid, or of the peers' usual charge
+    if the bill has none. Both are in one unit and have no ceiling. ``anomaly_score`` is the larger
+    of the two in size, and ``anomaly_rank`` 1 is the most unusual bill.
     """
-    peer_group = ["insurance_type", "visit_type", "payment_due"]
+    peer_group = ["insurance_type", "visit_type", "payment"]
     bills = materialize(_measured_bills(raw))
-    # The measures take a few thousand whole values at most, which bounds the exact percentiles.
+    # On the log scale all amounts take a few thousand values, which bounds the exact percentiles.
     quartiles = [0.25, 0.5, 0.75]
     peers = materialize(
         bills.groupBy(peer_group).agg(
@@ -47,9 +49,11 @@ def billing_anomaly_scores(raw: RawLayer) -> DataFrame:
         )
     )
     compared = join_groups(bills, peers, peer_group)
+    charges, paid_shares = F.col("charges"), F.col("paid_shares")
 
-    markup = F.col("charge") - F.col("charges")[1]
-    level = F.sum(_clamp(markup, MAX_PROVIDER_POINTS)) / (F.count(markup) + PROVIDER_PRIOR_BILLS)
+    markup = F.col("charge") - charges[1]
+    evidence = F.pow(F.count(markup) / PROVIDER_PRIOR_BILLS, 2)
+    level = F.median(markup) * evidence / (1 + evidence)
     price_levels = materialize(
         compared.filter(F.isnotnull("provider_id")).groupBy("provider_id").agg(level.alias("level"))
     )
@@ -57,22 +61,30 @@ def billing_anomaly_scores(raw: RawLayer) -> DataFrame:
         compared, price_levels, ["provider_id"], "left", spread_by="billing_id", sample_from=bills
     )
 
-    charge_score = _in_spreads(markup - F.zeroifnull("level"), F.col("charges"))
-    payment_score = _in_spreads(F.col("paid_share") - F.col("paid_shares")[1], F.col("paid_shares"))
-    anomaly_score = F.greatest(F.abs("charge_score"), F.abs("payment_score"), F.lit(0.0))
+    widest_range = F.greatest(charges[2] - charges[0], paid_shares[2] - paid_shares[0])
+    spread = F.greatest(widest_range / NORMAL_IQR, F.lit(MIN_SPREAD_POINTS))
+    usual_charge = F.greatest(F.expm1(F.abs(charges[1]) / 100), F.lit(1))
+    paid_share = F.coalesce("paid_share", _points(F.col("amount_paid") / usual_charge))
+    deviations = {
+        "charge_score": markup - F.zeroifnull("level"),
+        "payment_score": paid_share - F.zeroifnull(paid_shares[1]),
+    }
+    scores = {name: F.rint(100 * points / spread) / 100 for name, points in deviations.items()}
     scored = (
-        levelled.withColumns({"charge_score": charge_score, "payment_score": payment_score})
-        .withColumn("anomaly_score", anomaly_score)
-        .drop("payment_due", "charge", "charges", "paid_share", "paid_shares", "level")
+        levelled.withColumns(scores)
+        .withColumn("anomaly_score", F.greatest(*map(F.abs, scores), F.lit(0.0)))
+        .drop("payment", "charge", "charges", "paid_share", "paid_shares", "level")
     )
     return rank_by_value(scored, "anomaly_score", "anomaly_rank", "_dense").drop("_dense")
 
 
 def _measured_bills(raw: RawLayer) -> DataFrame:
-    """Bills with their visit, the ``charge`` on a log scale and the ``paid_share``, in points."""
-    billed = F.col("amount_billed").cast("double")
-    excused = F.trim("show_status").isin(*UNKEPT_STATUSES) | (F.col("payment_status") == DENIED)
-    paid_share = _clamp(100 * F.try_divide("amount_paid", billed), MAX_SHARE_POINTS)
+    """Bills with their visit, the kind of ``payment`` to expect, ``charge`` and ``paid_share``."""
+    billed, status = F.col("amount_billed").cast("double"), F.col("payment_status")
+    kinds = {
+        "taken back": status == REVERSED,
+        "not due": F.trim("show_status").isin(*UNKEPT_STATUSES) | status.isin(*UNPAID_STATUSES),
+    }
     visits = raw.encounters.select("encounter_id", "visit_type", "provider_id", "show_status")
     return join_encounters(raw.billing, visits, "left").select(
         "billing_id",
@@ -82,31 +94,39 @@ def _measured_bills(raw: RawLayer) -> DataFrame:
         "provider_id",
         "amount_billed",
         "amount_paid",
-        (~excused.eqNullSafe(True)).alias("payment_due"),
-        F.rint(100 * F.signum(billed) * F.log1p(F.abs(billed))).cast("int").alias("charge"),
-        F.rint(paid_share).cast("int").alias("paid_share"),
+        first_label(kinds, otherwise="due").alias("payment"),
+        _points(billed).alias("charge"),
+        _points(F.try_divide("amount_paid", billed)).alias("paid_share"),
     )
 
 
-def _clamp(value: Column, limit: int) -> Column:
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
-
-
-def _in_spreads(deviation: Column, quartiles: Column) -> Column:
-    spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREAD_POINTS))
-    return F.rint(100 * deviation / spread) / 100
+def _points(value: Column) -> Column:
+    return F.rint(100 * F.signum(value) * F.log1p(F.abs(value))).cast("int")
 
 
 def billing_review_sample(billing: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` random bills per payer and payment status, weighted to stand for their stratum.
 
-    A bill's lot is a hash of the seed and its id, so the draw does not depend on row order. Up to
-    a size of 1,000, Spark keeps only the best lots of each task before it shuffles.
+    A bill's lot is a hash of the seed and its id, so the draw does not depend on row order. A
+    histogram of the lots tells where each stratum's draw ends, and only bills below are sorted.
     """
     stratum = ["insurance_type", "payment_status"]
     lot = F.xxhash64(F.lit(seed), "billing_id")
+    band = F.shiftright(lot, 64 - LOT_BAND_BITS)
+    below = F.sum("count").over(before_here(Window.partitionBy(stratum).orderBy("band")))
+    cuts = materialize(
+        billing.groupBy(*stratum, band.alias("band"))
+        .count()
+        .withColumn("needed_band", F.when(F.zeroifnull(below) < size, F.col("band")))
+        .groupBy(stratum)
+        .agg(F.max("needed_band").alias("last_band"), F.sum("count").alias("stratum_size"))
+    )
     by_lot = Window.partitionBy(stratum).orderBy(lot, "billing_id")
-    drawn = billing.withColumn("draw", F.row_number().over(by_lot)).filter(F.col("draw") <= size)
-    sizes = billing.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return join_groups(drawn.drop("draw"), sizes, stratum).withColumn("weight", weight)
+    return (
+        join_groups(billing, cuts, stratum)
+        .filter(band <= F.col("last_band"))
+        .withColumn("draw", F.row_number().over(by_lot))
+        .filter(F.col("draw") <= size)
+        .drop("last_band", "draw")
+        .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
+    )

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tallyward.plans.queries import run_data_validation
 from tallyward.plans.validation import STORED_AUDITS
@@ -151,6 +152,34 @@ def test_planted_billing_errors_rank_first(spark, make_clinic):
     assert ranked[3].anomaly_score > 4 and ranked[4].anomaly_score < 2
 
 
+def test_anomalies_add_to_the_fixed_audits_and_have_no_ceiling(spark, make_clinic):
+    encounters = [visit(i, 1, "2023-01-01", provider_id=i % 10) for i in range(500)]
+    # Provider 9 always charges double, and a fifth of all payments were taken back.
+    bills = [
+        bill(i, i, sign * charge * 8 / 10, amount_billed=charge, payment_status=status)
+        for i in range(500)
+        for charge in [(200 if i % 10 == 9 else 100) + i % 7]
+        for sign, status in [(1, "Settled") if i < 400 else (-1, "Reversed")]
+    ]
+    # The amounts billed and paid, from the most to the least unusual.
+    planted = [(100, 800_000), (None, 80_000), (10_000, 8000), (100, 8000), (100, 1000), (100, 130)]
+    bills += [bill(900 + i, i, paid, amount_billed=due) for i, (due, paid) in enumerate(planted)]
+    source = make_clinic(encounters=encounters, billing=bills)
+    ranked = queries.billing_anomaly_scores(spark, source).orderBy("anomaly_rank").collect()
+
+    assert [(row.anomaly_rank, row.billing_id) for row in ranked[:6]] == [
+        (i + 1, 900 + i) for i in range(6)
+    ]
+    assert ranked[6].anomaly_score < 2
+
+
+def test_a_large_review_sample_takes_the_lowest_lots(spark, make_clinic):
+    source = make_clinic(billing=[bill(i, 1, 10) for i in range(3000)])
+    lowest = spark.range(3000).orderBy(F.xxhash64(F.lit(0), "id")).limit(1500)
+    sample = queries.billing_review_sample(spark, source, size=1500)
+    assert sorted(rows_of(sample, "billing_id")) == sorted(rows_of(lowest))
+
+
 def test_the_review_sample_is_even_weighted_and_repeatable(spark, clinic, messy_clinic):
     for source in (clinic, messy_clinic):
         strata, drawn = defaultdict(list), defaultdict(list)
