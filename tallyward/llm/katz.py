@@ -230,10 +230,11 @@ def _texts_row(part: int, doc_ids, lengths, tokens: np.ndarray) -> pa.Table:
 
 def _split_blocks(docs: DataFrame, tokens_per_block: int) -> DataFrame:
     """One row per block of texts: the hashes of its ``words``, and ``tokens`` that index them."""
+    block_bytes = BYTES_PER_TOKEN * tokens_per_block
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_part = TaskContext.get().partitionId() << 32
-        for part, block in enumerate(blocks(batches, BYTES_PER_TOKEN * tokens_per_block), first_part):
+        for part, block in enumerate(blocks(batches, block_bytes), first_part):
             words = split_words(pc.ascii_lower(block["text"]))
             hashes = np.append(words.fingerprints()[0].view(np.int64), END_HASH)
             tokens = np.insert(words.codes.astype(np.int64), words.offsets[1:], len(hashes) - 1)

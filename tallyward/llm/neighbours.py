@@ -109,7 +109,7 @@ class PartitionIndex:
         needed = np.array([turn_of[query][partition] + 1 for query, partition in truth])
         probes = int(np.quantile(needed, target_recall, method="higher"))
         recall = float((needed <= probes).mean())
-        log.info("Probing %d of %d partitions for a recall of %.3f", probes, len(self.sizes), recall)
+        log.info("Probing %d of %d partitions, recall %.3f", probes, len(self.sizes), recall)
         return replace(self, probes=probes, measured_recall=recall)
 
     def _search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:

@@ -64,7 +64,8 @@ class Router:
             for label in labels[drawn].T:
                 d_logits[np.arange(len(drawn)), label] -= 1 / labels.shape[1]
             d_hidden = (d_logits @ self._weights[2].T) * (hidden > 0)
-            return [points[drawn].T @ d_hidden, d_hidden.sum(0), hidden.T @ d_logits, d_logits.sum(0)]
+            d_inner = points[drawn].T @ d_hidden
+            return [d_inner, d_hidden.sum(0), hidden.T @ d_logits, d_logits.sum(0)]
 
         descend(self._weights, next_gradients, TRAINING_STEPS, rate=0.005)
 

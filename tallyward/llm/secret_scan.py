@@ -37,6 +37,7 @@ CANDIDATE = re.compile(
     r"""|(?<![\w+/-])([\w+/-]{16,}(?:\.[\w-]{16,})*={0,2})""",
     re.ASCII,
 )
+REDACTED = "[SECRET]"
 CONTEXT_CHARACTERS = 60
 WORDS_BEFORE, WORDS_AFTER = 3, 2
 MIN_WORD, MAX_WORD = 3, 20
@@ -111,9 +112,10 @@ class SecretScanner:
         # that does not depend on the cluster.
         examples = materialize(_with_features(drawn, dictionary))
         examples = examples.repartition(1).sortWithinPartitions(*columns, "label")
+        features = [*_shape_features(), "coverage", "clue_flags"]
         stages = [
             CountVectorizer(inputCol="clues", outputCol="clue_flags", vocabSize=300, binary=True),
-            VectorAssembler(inputCols=[*_shape_features(), "coverage", "clue_flags"], outputCol="x"),
+            VectorAssembler(inputCols=features, outputCol="x"),
             RandomForestClassifier(
                 featuresCol="x", numTrees=40, maxDepth=10, featureSubsetStrategy="0.2", seed=seed
             ),
@@ -127,12 +129,11 @@ class SecretScanner:
 
     def scan(self, docs: DataFrame, path: str | None = None, threshold: float = 0.5) -> DataFrame:
         """One row per secret: ``doc_id``, ``path``, ``start``, ``value`` and ``score``."""
-        return self._secrets(docs, path, threshold).select("doc_id", "path", "start", "value", "score")
+        secrets = self._secrets(docs, path, threshold)
+        return secrets.select("doc_id", "path", "start", "value", "score")
 
-    def redact(
-        self, docs: DataFrame, path: str | None = None, threshold: float = 0.5, mark: str = "[SECRET]"
-    ) -> DataFrame:
-        """Every row, with each secret in its ``text`` replaced by a mark."""
+    def redact(self, docs: DataFrame, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+        """Every row, with each secret in its ``text`` replaced by ``REDACTED``."""
         span = F.struct("start", (F.col("start") + F.length("value")).alias("end"))
         secrets = self._secrets(docs, path, threshold)
         found = secrets.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
@@ -144,7 +145,7 @@ class SecretScanner:
                 F.concat(spans["start"], F.array(F.length(text))),
                 lambda start, end: F.substring(text, start + 1, end - start),
             )
-            return {"text": F.coalesce(F.array_join(between, mark), text)}
+            return {"text": F.coalesce(F.array_join(between, REDACTED), text)}
 
         return corpus.annotate(docs, materialize(found), cleaned)
 
@@ -161,7 +162,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
                 after = text[end : end + CONTEXT_CHARACTERS]
                 found.append((row, start, text[start:end], before, after))
-        columns = dict(zip(CANDIDATE_FIELDS, pa.array(found, pa.struct(CANDIDATE_FIELDS)).flatten()))
+        fields = pa.array(found, pa.struct(CANDIDATE_FIELDS)).flatten()
+        columns = dict(zip(CANDIDATE_FIELDS, fields))
         rows = columns.pop("row")
         yield pa.record_batch({name: block[name].take(rows) for name in (*KEY, "path")} | columns)
 
@@ -184,8 +186,8 @@ def _shape_features() -> dict[str, Column]:
         for second in CHARACTER_KINDS
     }
     patterns = {**transitions, "same_to_same": r"(.)(?=\1)"}
-    shares = {name: F.regexp_count("value", F.lit(each)) / length for name, each in patterns.items()}
-    return {"length": length, **shares}
+    counts = {name: F.regexp_count("value", F.lit(each)) for name, each in patterns.items()}
+    return {"length": length, **{name: count / length for name, count in counts.items()}}
 
 
 def _coverage(dictionary: Sequence[str]) -> Column:

@@ -1,7 +1,7 @@
 """Keyed sums and lookups for tables with about as many entries as a corpus has tokens.
 
 As a Spark row, such an entry takes several times the bytes of the text it came from. So tasks
-reduce their entries to distinct keys and hand them to the shuffle as one compressed chunk per shard.
+reduce their entries to distinct keys and shuffle them as one compressed chunk per shard.
 A shard is chosen by a hash of the whole key and hears of a key once per sender, so no key is hot.
 
 Keys are matrices of 64-bit integers and values are matrices of doubles, with one column per entry.
@@ -30,7 +30,7 @@ Part = dict[str, object]
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """One of the ``rows`` per shard: its number as ``part``, its sorted ``keys``, its ``values``."""
+    """One row per shard: its number as ``part``, its sorted ``keys`` and their ``values``."""
 
     rows: DataFrame
     shards: int

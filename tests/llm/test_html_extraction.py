@@ -40,7 +40,7 @@ def unmarked_page(number: int, blocks: list[str]) -> str:
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c -->bare", ["bare"]),
         ("<nav>n</nav><header><h1>site</h1></header><p>x<aside>s</aside><footer>f", ["x"]),
         ("<p>out</p><article><header><h1>T</h1>by me</header><p>x</article>", ["T", "x"]),
-        ("<article>x<div class='adBox'>a</div><form>f</form><p hidden>h</p>y</article>", ["x", "y"]),
+        ("<article>x<div class=adBox>a</div><form>f</form><p hidden>h</p>y</article>", ["x", "y"]),
         ("<main>x<div id=comments><article>reader</article></div></main>", ["x"]),
         ("<body class=nav><div class=has-sidebar><h2 id=related>x</h2></div>", ["x"]),
         ("<form><p>search</p><main><p>x</p></main></form>", ["x"]),

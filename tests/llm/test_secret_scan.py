@@ -77,6 +77,7 @@ def test_secrets_are_found_and_redacted_among_odd_rows(spark, scanner):
 
 
 def test_empty_tables(spark, scanner):
-    assert scanner.scan(corpus_of(spark, [])).collect() == frequent_words(corpus_of(spark, [])) == []
+    assert scanner.scan(corpus_of(spark, [])).collect() == []
+    assert frequent_words(corpus_of(spark, [])) == []
     with pytest.raises(ValueError, match="findings that are secrets"):
         SecretScanner.train(spark.createDataFrame([], FINDINGS), DICTIONARY)
