@@ -17,6 +17,8 @@ from tallyward.quality.profile import profile_columns
 from tallyward.session import build_session
 from tallyward.sources.dump import tuples_in_folder
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 ARGUMENT_TYPES = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
 
 
@@ -35,15 +37,15 @@ def load_dumps(spark: SparkSession, dumps: str, target: str) -> DataFrame:
     return load.load_dump(tuples_in_folder(spark, dumps), target)
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands() -> Jobs:
     file_jobs = (run_workflow, load_dumps, load_tables)
     return {**{job.__name__: job for job in file_jobs}, **catalog.jobs()}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyward", description="Clinic analytics on Spark.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyward", description="Run a job on Spark.")
     subcommands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in commands().items():
+    for name, job in (jobs or commands()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = subcommands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -65,8 +67,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=convert, default=parameter.default, help=hint)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, shown = (arguments.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig()
     logging.getLogger("tallyward").setLevel(logging.INFO)

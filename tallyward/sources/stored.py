@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 MARKERS = "_committed"
 PART = "_part"
+MAX_PARTS = 1024
 MAX_FOLDERS = 16
 IDS_PER_RANGE = 1 << 16
 
@@ -45,6 +46,10 @@ def by_id_range(key: str) -> Column:
     return F.call_function("div", F.col(key), F.lit(IDS_PER_RANGE))
 
 
+def _parts_for(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark), MAX_PARTS)
+
+
 def _part_of(layout: Column, parts: int) -> Column:
     """Months and ranges take turns in a fixed number of parts, so stray values add no files."""
     return F.zeroifnull(F.pmod(layout, F.lit(parts))).cast("int")
@@ -62,7 +67,7 @@ class StaticTable:
     """A table that many batches consult. It is laid out in parts once, when first needed."""
 
     def __init__(self, rows: DataFrame, layout: Column):
-        self._rows, self._part = rows, _part_of(layout, shuffle_partitions(rows.sparkSession))
+        self._rows, self._part = rows, _part_of(layout, _parts_for(rows.sparkSession))
 
     def near(self, batch: DataFrame) -> DataFrame:
         """The rows in the parts that a batch touches."""
@@ -74,7 +79,7 @@ class StaticTable:
 
 
 class AppendTable:
-    """A table that only grows. It has as many parts as its first writer had shuffle partitions."""
+    """A table that only grows. Its first writer's shuffle partitions set its number of parts."""
 
     def __init__(
         self,
@@ -178,7 +183,7 @@ class AppendTable:
         if not versions:
             if kept and before:
                 raise ValueError(f"{self.folder} no longer has a version before {before}")
-            return shuffle_partitions(self.spark), {}
+            return _parts_for(self.spark), {}
         return json.loads(read_text(self.spark, self._marker(versions[-1])))
 
     def _folders(self, before: int | None = None, near: DataFrame | None = None) -> Folders:
