@@ -41,6 +41,11 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
         yield pa.concat_batches(pending)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into non-empty ones of at most so many rows."""
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -51,6 +56,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy(), encoded.dictionary, offsets)
 
 
+def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets of the texts into them."""
+    binary = texts.cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
+    return np.frombuffer(data or b"", np.uint8), bounds
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -123,8 +123,5 @@ def _item_grams(items: DataFrame, window: int) -> DataFrame:
 
 def _hit_positions(hits: DataFrame) -> DataFrame:
     inside = F.sequence("start", F.col("start") + F.col("width") - 1)
-    return (
-        hits.select(*KEY, F.explode(inside).alias("position"))
-        .groupBy(*KEY)
-        .agg(F.collect_set("position").alias("positions"))
-    )
+    positions = F.array_distinct(F.flatten(F.collect_set(inside)))
+    return hits.groupBy(*KEY).agg(positions.alias("positions"))

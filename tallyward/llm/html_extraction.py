@@ -23,6 +23,7 @@ from tallyward.llm.batches import (
     offsets_of,
     owners,
     ranges,
+    slices,
     split_words,
     starts_group,
 )
@@ -108,11 +109,9 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block_lists = pa.list_(pa.struct(BLOCK_FIELDS))
-    for batch in batches:
-        for first in range(0, len(batch), PAGES_PER_BATCH):
-            some = batch.slice(first, PAGES_PER_BATCH)
-            blocks = [content_blocks(html.as_py()) for html in some["html"]]
-            yield some.drop_columns("html").append_column("blocks", pa.array(blocks, block_lists))
+    for some in slices(batches, PAGES_PER_BATCH):
+        blocks = [content_blocks(html.as_py()) for html in some["html"]]
+        yield some.drop_columns("html").append_column("blocks", pa.array(blocks, block_lists))
 
 
 def _extract_group(pages: pa.Table, min_run: int) -> pa.Table:

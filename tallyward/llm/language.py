@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm import corpus
-from tallyward.llm.batches import offsets_of, owners, ranges
+from tallyward.llm.batches import as_bytes, offsets_of, owners, ranges
 from tallyward.llm.learning import descend, log_softmax, lot, random_weights, softmax
 
 UNDETERMINED = "und"
@@ -108,7 +108,7 @@ class LanguageModel:
         if not examples:
             return cls([], None)
         languages, labels = np.unique([lang for lang, _ in examples], return_inverse=True)
-        data, offsets = _as_bytes(pa.array([excerpt for _, excerpt in examples]))
+        data, offsets = as_bytes(pa.array([excerpt for _, excerpt in examples]))
         first_example = offsets_of(np.bincount(labels))
         rng = np.random.default_rng(seed)
         network = ByteNetwork(len(languages), rng)
@@ -192,14 +192,6 @@ def _sample_excerpts(labelled: DataFrame, size: int) -> list[tuple[str, bytes]]:
     return sorted((lang, bytes(excerpt)) for lang, excerpt in drawn)
 
 
-def _as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and the offsets of the texts into them."""
-    binary = texts.cast(pa.large_binary())
-    _, offsets, data = binary.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
-    return np.frombuffer(data or b"", np.uint8), bounds
-
-
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Padded windows. They overlap by enough for a filter to see every run of bytes once."""
     positions = starts[:, None] + np.arange(WINDOW + SPAN - 1)
@@ -212,7 +204,7 @@ def _under_filter(windows: np.ndarray) -> np.ndarray:
 
 def _chances(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
     """Per text and language, the normalised geometric mean of the chances in all its windows."""
-    data, offsets = _as_bytes(texts)
+    data, offsets = as_bytes(texts)
     counts = -(-np.diff(offsets) // WINDOW)
     text_of = owners(offsets_of(counts))
     starts = offsets[text_of] + WINDOW * ranges(np.zeros_like(counts), counts)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.llm.batches import as_lists, offsets_of
+from tallyward.llm.batches import as_lists, offsets_of, slices
 from tallyward.llm.learning import lot
 from tallyward.llm.routing import Router
 from tallyward.sources.workspace import materialize
@@ -172,7 +172,7 @@ def _tiled(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column])
 def _route(
     router: Router, sizes: np.ndarray, probes: int, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
+    for batch in slices(batches, QUERIES_PER_PRODUCT):
         ranking = router.ranking(_matrix(batch["embedding"]))
         held_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
         is_probed = ((np.arange(len(sizes)) < probes) | (held_before <= k)) & (sizes[ranking] > 0)

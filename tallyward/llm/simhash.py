@@ -9,13 +9,15 @@ fingerprints that meet are compared bit for bit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm import corpus
-from tallyward.llm.batches import list_offsets, owners
+from tallyward.llm.batches import list_offsets, owners, slices
 from tallyward.llm.corpus import KEY
 from tallyward.operators.graph import label_components
 from tallyward.operators.skew import join_skewed
@@ -25,6 +27,7 @@ BITS = 64
 # Two unrelated fingerprints lie within distance 2 with a chance of about 1e-11 on the 32 axes that
 # this gives, against 3e-7 on 16 axes: few enough candidates for billions of documents.
 SEGMENT_BITS = 2
+TEXTS_PER_VOTE = 256
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
@@ -74,9 +77,17 @@ def fingerprinted(docs: DataFrame, shingle: int = 3) -> DataFrame:
     hashes = F.transform(
         starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle)))
     )
-    majority = F.arrow_udf(_majority_bits, "long")(F.when(F.size("words") > 0, hashes))
-    worded = corpus.identified(docs).select(*KEY, split.alias("words"))
-    return worded.select(*KEY, majority.alias("fingerprint"))
+    return (
+        corpus.identified(docs)
+        .select(*KEY, split.alias("words"))
+        .select(*KEY, F.when(F.size("words") > 0, hashes).alias("hashes"))
+        .mapInArrow(_vote, "doc_id long, digest long, fingerprint long")
+    )
+
+
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in slices(batches, TEXTS_PER_VOTE):
+        yield some.select(KEY).append_column("fingerprint", _majority_bits(some["hashes"]))
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
