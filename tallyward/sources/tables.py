@@ -6,13 +6,18 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import compress
+from operator import or_
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyward.schema import Table
+from tallyward.schema import AMOUNT, DATE, ID, INT, TEXT, TIMESTAMP, Table
 from tallyward.sources.files import child, exists
 
 log = logging.getLogger(__name__)
@@ -35,6 +40,16 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Per type, a value outside the range of real records.
+ABSENCE_MARKERS = {
+    ID: "-9223372036801234567L",
+    INT: "-2147412345",
+    TEXT: "'\U0010fffd absent'",
+    DATE: "DATE '+99999-01-01'",
+    TIMESTAMP: "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
+    AMOUNT: "-99912345.67BD",
+}
+
 
 class SourceError(ValueError):
     """A source lacks a declared table or column, or a job would write over its own input."""
@@ -80,12 +95,16 @@ def verify_tables(
 
     def stored_columns(table: Table) -> list[str]:
         path = table_path(folder, table.name, file_format)
+        if not exists(spark, path):
+            return []
         try:
-            return _reader(spark, file_format).load(path).columns if exists(spark, path) else []
+            columns = _reader(spark, file_format).load(path).columns
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return []
+        absent = _absent_from_a_file(spark, path, table) if file_format == "parquet" else []
+        return [column for column in columns if column not in absent]
 
     missing, faults = {}, []
     for table, stored in zip(tables, concurrently(spark, stored_columns, tables)):
@@ -97,6 +116,21 @@ def verify_tables(
         raise IncompleteSource(f"{folder} is incomplete. {' '.join(faults)}", missing)
 
 
+def _absent_from_a_file(spark: SparkSession, path: str, table: Table) -> list[str]:
+    """The columns that any one of a table's Parquet files lacks. Its schema shows only the first.
+
+    Spark fills in a column's default where a file lacks it. The statistics of all other files rule
+    that value out, so little more than their footers is read.
+    """
+    markers = {field.name: ABSENCE_MARKERS.get(field.dtype) for field in table.fields}
+    marked = StructType()
+    for field in (field for field in table.fields if markers[field.name]):
+        marked.add(field.name, field.dtype, metadata={"EXISTS_DEFAULT": markers[field.name]})
+    is_absent = [F.col(name) == F.expr(markers[name]) for name in marked.names]
+    faulty = spark.read.schema(marked).parquet(path).filter(reduce(or_, is_absent))
+    return list(compress(marked.names, faulty.agg(*map(F.bool_or, is_absent)).first()))
+
+
 def write_table(
     rows: DataFrame,
     folder: str,

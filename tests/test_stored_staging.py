@@ -54,6 +54,17 @@ def test_a_missing_column_leaves_earlier_output_intact(spark, new_source, target
     assert before and contents(target) == before
 
 
+def test_a_column_missing_from_just_one_file_is_noticed(spark, new_source, tmp_path, target):
+    lacking = ["provider_id", "visit_date", "duration_minutes", "show_status"]
+    sources = [new_source(), new_source(encounters=lacking), new_source()]
+    for table in ("patients.parquet", "encounters.parquet", "billing.parquet"):
+        (tmp_path / table).mkdir()
+        for number, source in enumerate(sources):
+            (tmp_path / table / f"{number}.parquet").symlink_to(Path(source, table))
+    with pytest.raises(SourceError, match=f"encounters lacks the columns {', '.join(lacking)}.$"):
+        JOBS["materialize_staging"](spark, str(tmp_path), target)
+
+
 def test_a_faulty_delivery_is_refused_whole(spark, new_source, tmp_path, empty_clinic, target):
     faulty = new_source(encounters=["show_status", "provider_id"])
     deliveries = [str(tmp_path / "nothing"), new_source(), faulty, empty_clinic]
