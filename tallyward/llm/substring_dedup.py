@@ -35,6 +35,7 @@ from tallyward.llm.batches import (
 from tallyward.llm.corpus import KEY
 from tallyward.llm.recompression import anchors
 from tallyward.operators.relational import join_groups
+from tallyward.sources.workspace import materialize, without_kept_shuffles
 
 BLOCK_BYTES = 4 << 20
 
@@ -58,9 +59,8 @@ def drop_repeated_passages(
     """
     texts = corpus.identified(docs)
 
-    def with_spans(spans: DataFrame, how: str) -> DataFrame:
-        gathered = spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
-        return join_groups(texts, gathered, KEY, how)
+    def per_document(spans: DataFrame) -> DataFrame:
+        return spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
 
     def per_block(rows: DataFrame, step, schema: str) -> DataFrame:
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +71,16 @@ def drop_repeated_passages(
     anchored = per_block(texts, _anchored_spans, f"{SPAN_SCHEMA}, anchor long")
     uses = F.count("*").over(Window.partitionBy("anchor"))
     shared = anchored.withColumn("uses", uses).filter(F.col("is_repeated") | (F.col("uses") > 1))
+    with without_kept_shuffles(docs.sparkSession):
+        candidates = join_groups(texts, materialize(per_document(shared)), KEY)
 
-    candidates = with_spans(shared, "inner")
     verified = per_block(candidates, _fingerprints, f"{SPAN_SCHEMA}, hash_a long, hash_b long")
     in_corpus_order = [F.asc_nulls_last("doc_id"), "digest", "span"]
     rank = F.rank().over(Window.partitionBy("hash_a", "hash_b").orderBy(*in_corpus_order))
     later = verified.withColumn("rank", rank).filter(F.col("is_repeated") | (F.col("rank") > 1))
 
     schema = "doc_id long, text string, n_words long, n_removed long"
-    return per_block(with_spans(later, "left"), _remove_spans, schema)
+    return per_block(join_groups(texts, per_document(later), KEY, "left"), _remove_spans, schema)
 
 
 def _anchored_spans(window: int, block: pa.RecordBatch) -> pa.RecordBatch:
