@@ -1,8 +1,10 @@
 """Byte-level byte-pair encoding with a given table of ranks.
 
-Each task splits a block of texts into words and lists every distinct word once. Higher-order
-functions fold the ranked merges over the bytes of those words, looking pairs up in a literal map,
-and the tokens are then put back in the order of the texts. Nothing is shuffled.
+Texts are split into words. Higher-order functions fold the ranked merges over the bytes of distinct
+words, looking pairs up in a literal map. No text is shuffled.
+
+The corpus's common words, a bounded number, are folded once for all and handed to the tasks as a
+memo. Every other word is folded once per text that has it. The memo only saves work.
 """
 
 from __future__ import annotations
@@ -11,48 +13,60 @@ import base64
 import heapq
 import json
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import count
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm import corpus
-from tallyward.llm.batches import as_lists, blocks, list_offsets, offsets_of
+from tallyward.llm.batches import (
+    as_bytes,
+    as_lists,
+    blocks,
+    list_offsets,
+    offsets_of,
+    owners,
+    ranges,
+)
 from tallyward.llm.corpus import let
+from tallyward.llm.learning import lot
 
 # The word pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-BLOCK_BYTES = 32 << 20
-TEXTS_PER_BATCH = 256
+BLOCK_BYTES = 8 << 20
+MEMO_WORDS = 1 << 19
+# The memo takes its words from a tenth of the corpus, or from this much text if that is less.
+MEMO_TEXT_BYTES = 36 << 20
+LONGEST_MEMO_WORD = 32
 # The fold is quadratic in the length of a word. Longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 256
 
-# While a word is folded, each of its parts is one integer of three fields: the rank of its merge
-# with the next part, its position, and its token. The least of them is the merge to apply next.
-FIELD_BITS = 21
-NO_TOKEN = (1 << FIELD_BITS) - 1
+# While a word is folded, each of its parts is one integer. From the top, its bits hold the rank of
+# its merge with the next part, its position, its token and the next part's token. So the least part
+# is the merge to apply next, and its lower bits are the key to look its rank up by.
+TOKEN_BITS = 18
+POSITION_SHIFT = 2 * TOKEN_BITS
+RANK_SHIFT = POSITION_SHIFT + LONGEST_FOLDED_WORD.bit_length()
+NO_TOKEN = (1 << TOKEN_BITS) - 1
 RANK_BUCKETS = 32749
 
-BLOCK_SCHEMA = (
-    "doc_ids array<long>, texts array<array<int>>, "
-    "words array<struct<bytes: array<int>, ids: array<int>>>"
-)
+# A text is its runs of tokens from the memo, with one of its distinct rare words between any two.
+SPLIT_SCHEMA = "doc_id long, runs array<array<int>>, rare array<array<long>>, between array<int>"
 
 
 class BytePairTokenizer:
     """Encodes like ``tiktoken`` without special tokens: a token's rank is also its id.
 
     ``ranks`` must hold all 256 single bytes. It becomes part of the plan, and the bound on ranks
-    of about two million limits its size.
+    of 262,142 limits its size.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -72,7 +86,8 @@ class BytePairTokenizer:
     @classmethod
     def multilingual(cls, folder: str | None = None) -> BytePairTokenizer:
         """The multilingual vocabulary in a folder, by default that named by ``TOKENIZER_DIR``."""
-        return cls.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS))
+        folder = folder or os.environ["TOKENIZER_DIR"]
+        return cls.from_file(os.path.join(folder, MULTILINGUAL_RANKS))
 
     def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: ``doc_id`` and the token ``ids`` of its whole text.
@@ -81,16 +96,25 @@ class BytePairTokenizer:
         included. Of equally ranked merges the leftmost comes first. ``block_bytes`` bounds a
         task's memory and does not affect the result; a longer text ends its block.
         """
-        split = partial(_split_blocks, self.ranks, self.pattern, block_bytes)
-        block_rows = corpus.identified(docs).drop("digest").mapInArrow(split, BLOCK_SCHEMA)
+        texts = corpus.identified(docs).drop("digest")
+        ranks, pattern = self.ranks, self.pattern
+        memo = docs.sparkSession.sparkContext.broadcast(self._memo(texts, block_bytes))
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, block_bytes):
+                yield _split_at_rare_words(block, pattern, ranks, memo.value)
+
+        def fold_rare(rank_map: Column) -> Column:
+            return F.transform("rare", lambda word: _fold(word, rank_map))
 
-        def tokens_of_words(rank_map: Column) -> Column:
-            return F.transform(
-                "words", lambda word: F.coalesce(word["ids"], _fold(word["bytes"], rank_map))
-            )
+        def splice(folded: Column) -> Column:
+            def with_next_word(run: Column, word: Column) -> Column:
+                return F.when(word.isNull(), run).otherwise(F.concat(run, folded[word]))
 
-        folded = block_rows.withColumn("words", let(self._rank_map(), tokens_of_words))
-        return folded.mapInArrow(_join_blocks, "doc_id long, ids array<int>")
+            return F.flatten(F.zip_with("runs", "between", with_next_word))
+
+        ids = let(let(self._rank_map, fold_rare), splice)
+        return texts.mapInArrow(split, SPLIT_SCHEMA).select("doc_id", ids.alias("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Null and unknown ids stand for none."""
@@ -101,6 +125,34 @@ class BytePairTokenizer:
         """Token ids as little-endian unsigned 32-bit integers, the way trainers map them."""
         return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(self.size)])
 
+    def _memo(self, texts: DataFrame, block_bytes: int) -> pa.Table:
+        """Each ``word`` that is a token, and up to ``MEMO_WORDS`` others, with their ``ids``."""
+        ranks, pattern = self.ranks, self.pattern
+
+        def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, block_bytes):
+                yield pa.record_batch({"word": _find_words(block["text"], pattern)[1]})
+
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("parts", _parts(batch["word"], ranks)) for batch in batches)
+
+        [size] = texts.agg(F.sum(F.octet_length("text"))).first()
+        folded = (
+            texts.filter(lot("text") < min(0.1, MEMO_TEXT_BYTES / (size or 1)))
+            .mapInArrow(list_words, "word binary")
+            .filter(F.length("word") <= LONGEST_MEMO_WORD)
+            .distinct()
+            .limit(MEMO_WORDS)
+            .repartition(texts.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(spell, "word binary, parts array<long>")
+            .select("word", let(self._rank_map, partial(_fold, F.col("parts"))).alias("ids"))
+        )
+        singles = as_lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), "int32"))
+        tokens = pa.table({"word": list(ranks), "ids": singles})
+        # A word that is a token is that token, even if no merges lead there. So these come first.
+        return pa.concat_tables([tokens, folded.toArrow().cast(tokens.schema)]).combine_chunks()
+
+    @cached_property
     def _rank_map(self) -> Column:
         """From each pair of tokens to the rank of their concatenation, if that is a token.
 
@@ -110,8 +162,8 @@ class BytePairTokenizer:
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 if token[:cut] in self.ranks and token[cut:] in self.ranks:
-                    pair = self.ranks[token[:cut]] << FIELD_BITS | self.ranks[token[cut:]]
-                    buckets[pair % RANK_BUCKETS][pair] = rank
+                    pair = self.ranks[token[:cut]] << TOKEN_BITS | self.ranks[token[cut:]]
+                    buckets[pair % RANK_BUCKETS][pair] = rank << RANK_SHIFT
         parsed = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, long>>")
         return parsed.cast("array<map<long, long>>")
 
@@ -123,47 +175,43 @@ def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
 
 
-def _fold(byte_tokens: Column, rank_map: Column) -> Column:
-    """Apply the lowest-ranked merge to a word until none is left."""
-    no_token = F.lit(NO_TOKEN).cast("long")
-    unmergeable = NO_TOKEN << 2 * FIELD_BITS
-    word_end = F.array(F.lit(unmergeable | NO_TOKEN))
+def _fold(byte_parts: Column, rank_map: Column) -> Column:
+    """Apply the lowest-ranked merge to the bytes of a word until none is left."""
 
-    def token_of(part: Column) -> Column:
-        return part.bitwiseAND(no_token)
+    def long(value: int) -> Column:
+        return F.lit(value).cast("long")
 
-    def position_of(part: Column) -> Column:
-        return part.bitwiseAND(NO_TOKEN << FIELD_BITS)
+    def bits(part: Column, low: int, high: int) -> Column:
+        return part.bitwiseAND(long((1 << high) - (1 << low)))
 
-    def new_part(position: Column, token: Column, next_token: Column) -> Column:
-        pair = F.shiftleft(token, FIELD_BITS).bitwiseOR(next_token)
-        rank = F.coalesce(rank_map[(pair % RANK_BUCKETS).cast("int")][pair], no_token)
-        return F.shiftleft(rank, 2 * FIELD_BITS).bitwiseOR(position).bitwiseOR(token)
+    unmergeable = long(NO_TOKEN << RANK_SHIFT)
 
-    def first_part(token: Column, index: Column) -> Column:
-        next_token = F.coalesce(F.get(byte_tokens, index + 1), no_token)
-        return new_part(F.shiftleft(index.cast("long"), FIELD_BITS), token.cast("long"), next_token)
+    def ranked(part: Column) -> Column:
+        pair = bits(part, 0, POSITION_SHIFT)
+        rank = rank_map[(pair % RANK_BUCKETS).cast("int")][pair]
+        return part.bitwiseOR(F.coalesce(rank, unmergeable))
 
-    def merge_at(parts: Column, index: Column) -> Column:
-        before, merged = parts[index - 1], F.shiftright(parts[index], 2 * FIELD_BITS)
-        renewed = F.array(
-            new_part(position_of(before), token_of(before), merged),
-            new_part(position_of(parts[index]), merged, token_of(parts[index + 2])),
-        )
-        rest = F.slice(parts, index + 3, F.size(parts))
-        return F.concat(F.slice(parts, 1, index - 1), renewed, rest)
+    def merge_at(parts: Column, best: Column, after: Column) -> Column:
+        merged = F.shiftright(best, RANK_SHIFT)
+        before = bits(parts[after - 2], TOKEN_BITS, RANK_SHIFT).bitwiseOR(merged)
+        own = F.shiftleft(merged, TOKEN_BITS).bitwiseOR(bits(parts[after], 0, TOKEN_BITS))
+        renewed = F.array(before, bits(best, POSITION_SHIFT, RANK_SHIFT).bitwiseOR(own))
+        rest = F.slice(parts, after + 2, LONGEST_FOLDED_WORD)
+        return F.concat(F.slice(parts, 1, after - 2), F.transform(renewed, ranked), rest)
 
     def merge_best(parts: Column, _: Column) -> Column:
-        index = F.array_position(parts, F.array_min(parts)).cast("int") - 1
-        can_merge = F.array_min(parts) < unmergeable
-        return F.when(can_merge, let(index, partial(merge_at, parts))).otherwise(parts)
+        def apply(best: Column) -> Column:
+            after = F.array_position(parts, best).cast("int")
+            merged = let(after, partial(merge_at, parts, best))
+            return F.when(best < unmergeable, merged).otherwise(parts)
+
+        return let(F.array_min(parts), apply)
 
     def tokens(parts: Column) -> Column:
-        inner = F.slice(parts, 2, F.size(parts) - 2)
-        return F.transform(inner, lambda part: token_of(part).cast("int"))
+        leading = F.slice(parts, 1, F.size(parts) - 1)
+        return F.transform(leading, lambda part: bits(part, 0, TOKEN_BITS).cast("int"))
 
-    parts = F.concat(word_end, F.transform(byte_tokens, first_part), word_end)
-    return F.aggregate(byte_tokens, parts, merge_best, tokens)
+    return F.aggregate(byte_parts, F.transform(byte_parts, ranked), merge_best, tokens)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -191,49 +239,65 @@ def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _split_blocks(
-    ranks: Mapping[bytes, int], pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct ``words``, and its ``texts`` as indexes into them."""
-    find_words = regex.compile(pattern).findall
-    for block in blocks(batches, block_bytes):
-        index_of: dict[str, int] = defaultdict(count().__next__)
-        texts = [
-            np.fromiter(map(index_of.__getitem__, find_words(text.as_py(), concurrent=False)), "i4")
-            for text in block["text"]
-        ]
-        columns = {
-            "doc_ids": block["doc_id"],
-            "texts": as_lists(offsets_of([len(text) for text in texts]), np.concatenate(texts)),
-            "words": _describe_words([word.encode() for word in index_of], ranks),
+def _find_words(texts: pa.Array, pattern: str) -> tuple[pa.ListArray, pa.Array]:
+    """Each text as indexes into the distinct matches of the pattern, and those matches."""
+    data, offsets = as_bytes(texts)
+    cuts = np.unique(offsets)
+    if pattern == SPLIT_PATTERN:
+        # No match runs on from a visible character into a space. Cut there, most stretches of text
+        # are equal, and the pattern has to see only the distinct ones.
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut[cuts] = True
+        cuts = offsets[0] + np.flatnonzero(is_cut[offsets[0] : offsets[-1] + 1])
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    stretches = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+
+    find = partial(regex.compile(pattern).findall, concurrent=False)
+    found = pa.array(map(find, stretches.dictionary.to_numpy(False)), pa.list_(pa.binary()))
+    words = found.flatten().dictionary_encode()
+    in_order = as_lists(list_offsets(found), words.indices).take(stretches.indices)
+    text_offsets = list_offsets(in_order)[np.searchsorted(cuts, offsets)]
+    return as_lists(text_offsets, in_order.flatten()), words.dictionary
+
+
+def _parts(words: pa.Array, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """Words as the fold takes them: one part per byte, after one that holds no token."""
+    data, offsets = as_bytes(words)
+    token_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+    tokens = token_of_byte[data[offsets[0] : offsets[-1]]]
+    tokens, sizes = np.insert(tokens, offsets - offsets[0], NO_TOKEN), np.diff(offsets) + 1
+    positions = ranges(np.zeros_like(sizes), sizes)
+    parts = positions << POSITION_SHIFT | tokens[:-1] << TOKEN_BITS | tokens[1:]
+    return as_lists(offsets_of(sizes), parts)
+
+
+def _settled_ids(words: pa.Array, ranks: Mapping[bytes, int], memo: pa.Table) -> pa.ListArray:
+    """The ids of the words that are in the memo or too long to fold, and null for the others."""
+    if long := words.filter(pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD)).to_pylist():
+        merged = [_merge_long_word(word, ranks) for word in long]
+        memo = pa.concat_tables([memo, pa.table([long, merged], schema=memo.schema)])
+    return memo["ids"].take(pc.index_in(words, memo["word"])).combine_chunks()
+
+
+def _split_at_rare_words(
+    block: pa.RecordBatch, pattern: str, ranks: Mapping[bytes, int], memo: pa.Table
+) -> pa.RecordBatch:
+    indexes, words = _find_words(block["text"], pattern)
+    ids, offsets = _settled_ids(words, ranks, memo), list_offsets(indexes)
+    tokens = ids.take(indexes.flatten())
+    rare_at = np.flatnonzero(tokens.is_null().to_numpy(False))
+    rare_offsets, texts = np.searchsorted(rare_at, offsets), np.arange(len(offsets))
+    run_offsets = list_offsets(tokens)[np.insert(rare_at, rare_offsets, offsets)]
+
+    text_of = owners(rare_offsets)
+    distinct, same = np.unique_inverse(text_of << 32 | indexes.flatten().to_numpy()[rare_at])
+    distinct_offsets = np.searchsorted(distinct >> 32, texts)
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "runs": as_lists(rare_offsets + texts, as_lists(run_offsets, tokens.flatten())),
+            "rare": as_lists(distinct_offsets, _parts(words.take(distinct & 0xFFFFFFFF), ranks)),
+            "between": as_lists(rare_offsets, (same - distinct_offsets[text_of]).astype(np.int32)),
         }
-        yield pa.record_batch({name: as_lists([0, len(c)], c) for name, c in columns.items()})
-
-
-def _describe_words(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> pa.StructArray:
-    """The tokens of each word's ``bytes``, and its final ``ids`` if it needs no fold."""
-
-    def final_ids(word: bytes) -> list[int] | None:
-        if word in ranks:
-            return [ranks[word]]
-        return _merge_long_word(word, ranks) if len(word) > LONGEST_FOLDED_WORD else None
-
-    token_of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    byte_tokens = token_of_byte[np.frombuffer(b"".join(words), np.uint8)]
-    columns = [
-        as_lists(offsets_of([len(word) for word in words]), byte_tokens),
-        pa.array(map(final_ids, words), pa.list_(pa.int32())),
-    ]
-    return pa.StructArray.from_arrays(columns, ["bytes", "ids"])
-
-
-def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn blocks with folded words back into one row per text."""
-    for batch in batches:
-        for block in zip(*batch.columns):
-            doc_ids, texts, words = (column.values for column in block)
-            for first in range(0, len(texts), TEXTS_PER_BATCH):
-                some = texts.slice(first, TEXTS_PER_BATCH)
-                tokens = words.take(some.flatten())
-                ids = as_lists(list_offsets(tokens)[list_offsets(some)], tokens.flatten())
-                yield pa.record_batch({"doc_id": doc_ids.slice(first, len(some)), "ids": ids})
+    )
