@@ -1,6 +1,6 @@
 """What the text operators share: how documents are identified, and how results find their rows.
 
-A corpus is any DataFrame with the columns ``doc_id`` and ``text``. A document is identified by
+A corpus is any DataFrame with an integer ``doc_id`` and a ``text``. A document is identified by
 both, so ids need not be filled or unique: rows equal in id and text are one document and get the
 same result, and rows that share only an id are each judged on their own text. Other columns are
 never read. Where one has the name of a result column, the result replaces it.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Element names of the HTML standard, by what they mean for the text.
@@ -42,6 +44,9 @@ CHROME_WORDS = frozenset(
 # Classes that describe a page's layout or topic, as in "has-sidebar" or "tag-cookies".
 DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
+# Python refuses to read a number of thousands of digits. Eight are already no character.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 MAX_DEPTH = 256
 UNMARKED, MAIN, ARTICLE = 0, 1, 2
 
@@ -56,6 +61,7 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    number: int = 0
     tag: str = ""
     slot: int = 0
     region: int = UNMARKED
@@ -71,9 +77,11 @@ def content_blocks(html: str) -> list[Block]:
     If the page marks an article or a main region, only that counts, unless it is a mere teaser:
     under a tenth of the text, while the page has headings elsewhere.
     """
-    reader = _BlockReader()
-    reader.feed(html.lstrip("﻿"))
-    reader.close()
+    html = OVERLONG_REFERENCE.sub(r"&#\1", html.lstrip("\ufeff"))
+    reader = _BlockReader(html)
+    if reader.around_title and ARTICLE not in reader.regions:
+        # What looked like chrome, such as a form or a "sidebar-layout", wraps the whole article.
+        reader = _BlockReader(html, trusted=reader.around_title)
     size = sum(len(block.text) for block in reader.blocks)
     for region in (ARTICLE, MAIN):
         inside = [block for block in reader.blocks if block.region >= region]
@@ -85,13 +93,19 @@ def content_blocks(html: str) -> list[Block]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    """Elements are numbered by their place in the page. ``trusted`` ones are never chrome."""
+
+    def __init__(self, html: str, trusted: Container[int] = ()):
         super().__init__()
+        self.around_title: set[int] = set()
         self.blocks: list[Block] = []
         self.regions: set[int] = set()
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces: list[str] = []
-        self._link_size = 0
+        self._link_size, self._numbers, self._trusted = 0, count(1), trusted
+        self.feed(html)
+        self.close()
+        self._end_block()
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -107,10 +121,15 @@ class _BlockReader(HTMLParser):
         if tag not in VOID_TAGS:
             if len(self._open) > MAX_DEPTH:
                 self._close(self._open[-1].tag)
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            element = _child(self._open[-1], next(self._numbers), tag, dict(attrs))
+            if element.number in self._trusted:
+                element = element._replace(is_chrome=False)
+            self._open.append(element)
             self._open_tags[tag] += 1
-            if not self._open[-1].is_chrome:
-                self.regions.add(self._open[-1].region)
+            if not element.is_chrome:
+                self.regions.add(element.region)
+            if tag == "h1" and element.region == ARTICLE and not self.around_title:
+                self.around_title = {outer.number for outer in self._open}
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -127,10 +146,6 @@ class _BlockReader(HTMLParser):
         # Browsers read "<![" as the start of a comment. The base class may raise an error instead.
         return self.parse_bogus_comment(start, report)
 
-    def close(self):
-        super().close()
-        self._end_block()
-
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that are open inside it."""
         closed = None
@@ -150,7 +165,7 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_size = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, number: int, tag: str, attributes: dict[str, str | None]) -> _Element:
     """What an element is, given its parent."""
     words, is_hidden, role = [], False, attributes.get("role")
     if attributes and tag not in ("html", "body"):
@@ -175,6 +190,7 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     )
     path = " ".join([tag, *words]) if tag in BLOCK_TAGS else ""
     return _Element(
+        number,
         tag,
         zlib.crc32(path.encode(), parent.slot),
         region,

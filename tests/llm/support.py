@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (2, ""),
         (3, " \t\n\x0b\x0c\r"),
         (4, "One"),
-        (5, "ÉCOLE école İstanbul ǅ ß no break \x1c\x85 😀 日本語 \x00"),
+        (5, "ÉCOLE école İstanbul ǅ ß\u00a0no\u2028break \x1c\x85 😀 日本語 \x00"),
         (6, shared),
         (6, shared),
         (6, prose(2, 30)),

@@ -35,7 +35,7 @@ def assert_encodes_like_tiktoken(spark, tokenizer, rows, **options):
 
 def test_odd_texts_encode_like_tiktoken_and_decode_exactly(spark, tokenizer):
     rng = random.Random(0)
-    characters = "ab e's'LL \n\n\t\r\x0b\x1c\x1f\x85\xa0 ​﻿12²Ⅷ٣é́日本😀!?-\x00"
+    characters = "ab e's'LL \n\n\t\r\x0b\x1c\x1f\x85\xa0\u2003\u200b\ufeff12²Ⅷ٣é́日本😀!?-\x00"
     texts = [
         *("".join(rng.choices(characters, k=200)) for _ in range(100)),
         "<|endoftext|> isn't special   \n  here  ",

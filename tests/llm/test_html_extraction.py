@@ -46,9 +46,11 @@ def unmarked_page(number: int, blocks: list[str]) -> str:
         ("<form><p>search</p><main><p>x</p></main></form>", ["x"]),
         ("<ul><li><a href=/>Home</a><li>see <a href=/>it</a> here</ul>", ["see it here"]),
         ("<table><tr><td class=menu>m<td>x<tr><td>y</table>", ["x", "y"]),
+        ("<form class=sidebar-layout><article><h1>T</h1>x<p class=ad>a</article>y", ["T", "x"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="overlong references"),
         ("<div>outside</div><article></article>", []),
         ("<![bogus[ x ]]></p></div>1 < 2", ["1 < 2"]),
-        ("<div>" * 5000 + "deep", ["deep"]),
+        pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep nesting"),
     ],
 )
 def test_blocks_of_single_pages(page, expected):
