@@ -1,22 +1,26 @@
-"""Streams of Parquet files. A file is read once, so new rows must come in new files."""
+"""Streams of Parquet files."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyward.schema import Table
-from tallyward.sources.files import child
+from tallyward.sources.files import child, exists
+from tallyward.sources.stored import AppendTable
 from tallyward.sources.tables import read_table, verify_tables
+from tallyward.sources.workspace import materialize
 
 REPLAY_BATCHES = 3
+FILE_IDENTITY = ["file_path", "file_size", "file_modification_time"]
 
 
 def follow_folder(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files in a folder, and of those that are put there later."""
+    """A stream of the files in a folder, and of those put there later. Each is read once."""
     # Without this Spark would skip files whose time stamp is a week older than the newest one's.
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -29,17 +33,27 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to fill a job with past records.
 
-    Each call first cuts the table's files that it has not seen into pieces below ``target``. So a
-    restarted job gets exactly the rows that were added since, however many files the table has.
+    Each call first cuts the rows that it has not seen into pieces below ``target``: those of new or
+    rewritten files whose id, the first column, is in no piece yet. So a restarted job gets exactly
+    the rows that were added since, however the table's files are arranged.
     """
     verify_tables(spark, source, [table])
-    pieces = child(target, "_replay", table.name)
-    piece_rows = math.ceil(read_table(spark, source, table).count() / batches)
-    # As a pattern, the table's name matches a single file as well as a folder.
-    files = follow_folder(spark, child(source, f"{{{table.name}.parquet}}"), table)
-    cutting = files.writeStream.trigger(availableNow=True).options(
-        maxRecordsPerFile=piece_rows, checkpointLocation=f"{pieces}-checkpoint"
-    )
-    cutting.start(pieces, format="parquet").awaitTermination()
-    cut = len(spark.read.schema(table.schema).parquet(pieces).inputFiles())
-    return follow_folder(spark, pieces, table, math.ceil(cut / batches))
+    folder, row_id = child(target, "_replay", table.name), table.columns[0]
+    rows = read_table(spark, source, table)
+    files = rows.select(*(f"_metadata.{name}" for name in FILE_IDENTITY))
+    files = files.groupBy(FILE_IDENTITY).count()
+    seen = AppendTable(spark, f"{folder}-files", files.schema.toNullable())
+    unseen = materialize(files.join(seen.read(), FILE_IDENTITY, "left_anti"))
+
+    def pieces() -> DataFrame:
+        return spark.read.schema(table.schema).parquet(folder)
+
+    sizes = dict(unseen.select("file_path", "count").collect())
+    if sizes or not exists(spark, folder):
+        new = rows.filter(F.col("_metadata.file_path").isin(*sizes))
+        if exists(spark, folder):
+            new = new.join(pieces().select(row_id), row_id, "left_anti")
+        piece_rows = math.ceil(sum(sizes.values()) / batches)
+        new.write.option("maxRecordsPerFile", piece_rows).parquet(folder, "append")
+        seen.append(unseen)
+    return follow_folder(spark, folder, table, math.ceil(len(pieces().inputFiles()) / batches))

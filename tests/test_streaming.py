@@ -122,6 +122,16 @@ def test_a_restart_takes_up_a_file_added_to_a_one_file_table(
     assert_matches_sql(result, messy_clinic, name)
 
 
+def test_a_restart_takes_only_the_new_rows_of_rewritten_and_moved_files(
+    spark, messy_clinic, tmp_path, target
+):
+    records = pq.read_table(f"{messy_clinic}/encounters.parquet").to_pylist()
+    for path, size in (("a", 300), ("a", 600), ("b", len(records))):
+        write_file(tmp_path / path / "encounters.parquet", ENCOUNTERS, records[:size])
+        periods = queries.stream_visit_monitor(spark, str(tmp_path / path), target)
+    assert_matches_sql(periods, messy_clinic, "stream_visit_monitor")
+
+
 def test_replaying_into_the_same_target_again_doubles_nothing(spark, small_clinic, target):
     for _ in range(2):
         periods = queries.stream_visit_monitor(spark, small_clinic, target)
