@@ -61,10 +61,12 @@ def tuples_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def tuples_in_archive(dump_files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Like ``tuples_in_folder``, for a table with one row per file and its ``sql_text``."""
+    # Never null. Else Spark would filter one use of the lines, and not share their shuffle.
+    block = F.zeroifnull(F.floor(F.col("position") / block_lines))
     lines = dump_files.select(
         F.struct("file_id", "file_name").alias("file"),
         F.posexplode(F.split("sql_text", "\n")).alias("position", "text"),
-    ).withColumn("block", F.floor(F.col("position") / block_lines))
+    ).withColumn("block", block)
     return _find_tuples(lines, F.col("file.file_id"), F.col("file.file_name"))
 
 
