@@ -58,8 +58,8 @@ RANK_SHIFT = POSITION_SHIFT + LONGEST_FOLDED_WORD.bit_length()
 NO_TOKEN = (1 << TOKEN_BITS) - 1
 RANK_BUCKETS = 32749
 
-# A text is its runs of tokens from the memo, with one of its distinct rare words between any two.
-SPLIT_SCHEMA = "doc_id long, runs array<array<int>>, rare array<array<long>>, between array<int>"
+# A text is runs of tokens from the memo and distinct rare words. Its order indexes both, in a row.
+SPLIT_SCHEMA = "doc_id long, runs array<array<int>>, rare array<array<long>>, order array<int>"
 
 
 class BytePairTokenizer:
@@ -107,13 +107,10 @@ class BytePairTokenizer:
         def fold_rare(rank_map: Column) -> Column:
             return F.transform("rare", lambda word: _fold(word, rank_map))
 
-        def splice(folded: Column) -> Column:
-            def with_next_word(run: Column, word: Column) -> Column:
-                return F.when(word.isNull(), run).otherwise(F.concat(run, folded[word]))
+        def splice(pieces: Column) -> Column:
+            return F.flatten(F.transform("order", lambda index: pieces[index]))
 
-            return F.flatten(F.zip_with("runs", "between", with_next_word))
-
-        ids = let(let(self._rank_map, fold_rare), splice)
+        ids = let(F.concat("runs", let(self._rank_map, fold_rare)), splice)
         return texts.mapInArrow(split, SPLIT_SCHEMA).select("doc_id", ids.alias("ids"))
 
     def decode(self, ids: Column) -> Column:
@@ -191,21 +188,20 @@ def _fold(byte_parts: Column, rank_map: Column) -> Column:
         rank = rank_map[(pair % RANK_BUCKETS).cast("int")][pair]
         return part.bitwiseOR(F.coalesce(rank, unmergeable))
 
-    def merge_at(parts: Column, best: Column, after: Column) -> Column:
+    def merge(parts: Column, best: Column) -> Column:
+        index = F.shiftright(bits(best, POSITION_SHIFT, RANK_SHIFT), POSITION_SHIFT).cast("int")
         merged = F.shiftright(best, RANK_SHIFT)
-        before = bits(parts[after - 2], TOKEN_BITS, RANK_SHIFT).bitwiseOR(merged)
-        own = F.shiftleft(merged, TOKEN_BITS).bitwiseOR(bits(parts[after], 0, TOKEN_BITS))
+        before = bits(parts[index - 1], TOKEN_BITS, RANK_SHIFT).bitwiseOR(merged)
+        own = F.shiftleft(merged, TOKEN_BITS).bitwiseOR(bits(parts[index + 1], 0, TOKEN_BITS))
         renewed = F.array(before, bits(best, POSITION_SHIFT, RANK_SHIFT).bitwiseOR(own))
-        rest = F.slice(parts, after + 2, LONGEST_FOLDED_WORD)
-        return F.concat(F.slice(parts, 1, after - 2), F.transform(renewed, ranked), rest)
+        # Renumbering the rest is cheaper than searching for the best part in the next step.
+        rest = F.slice(parts, index + 3, LONGEST_FOLDED_WORD)
+        moved_up = F.transform(rest, lambda part: part - (1 << POSITION_SHIFT))
+        result = F.concat(F.slice(parts, 1, index - 1), F.transform(renewed, ranked), moved_up)
+        return F.when(best < unmergeable, result).otherwise(parts)
 
     def merge_best(parts: Column, _: Column) -> Column:
-        def apply(best: Column) -> Column:
-            after = F.array_position(parts, best).cast("int")
-            merged = let(after, partial(merge_at, parts, best))
-            return F.when(best < unmergeable, merged).otherwise(parts)
-
-        return let(F.array_min(parts), apply)
+        return let(F.array_min(parts), partial(merge, parts))
 
     def tokens(parts: Column) -> Column:
         leading = F.slice(parts, 1, F.size(parts) - 1)
@@ -293,11 +289,15 @@ def _split_at_rare_words(
     text_of = owners(rare_offsets)
     distinct, same = np.unique_inverse(text_of << 32 | indexes.flatten().to_numpy()[rare_at])
     distinct_offsets = np.searchsorted(distinct >> 32, texts)
+    runs = np.diff(rare_offsets) + 1
+    word_pieces = runs[text_of] + same - distinct_offsets[text_of]
+    after_run = np.arange(len(same)) + text_of + 1
+    order = np.insert(ranges(np.zeros_like(runs), runs), after_run, word_pieces)
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "runs": as_lists(rare_offsets + texts, as_lists(run_offsets, tokens.flatten())),
             "rare": as_lists(distinct_offsets, _parts(words.take(distinct & 0xFFFFFFFF), ranks)),
-            "between": as_lists(rare_offsets, (same - distinct_offsets[text_of]).astype(np.int32)),
+            "order": as_lists(2 * rare_offsets + texts, order.astype(np.int32)),
         }
     )
