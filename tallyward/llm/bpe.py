@@ -36,6 +36,7 @@ from tallyward.llm.batches import (
 )
 from tallyward.llm.corpus import let
 from tallyward.llm.learning import lot
+from tallyward.sources.workspace import materialize
 
 # The word pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,10 +100,12 @@ class BytePairTokenizer:
         texts = corpus.identified(docs).drop("digest")
         ranks, pattern = self.ranks, self.pattern
         memo = docs.sparkSession.sparkContext.broadcast(self._memo(texts, block_bytes))
+        pa.default_memory_pool().release_unused()
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = memo.value.combine_chunks()
             for block in blocks(batches, block_bytes):
-                yield _split_at_rare_words(block, pattern, ranks, memo.value)
+                yield _split_at_rare_words(block, pattern, ranks, known)
 
         def fold_rare(rank_map: Column) -> Column:
             return F.transform("rare", lambda word: _fold(word, rank_map))
@@ -134,7 +137,9 @@ class BytePairTokenizer:
             return (batch.append_column("parts", _parts(batch["word"], ranks)) for batch in batches)
 
         [size] = texts.agg(F.sum(F.octet_length("text"))).first()
-        folded = (
+        # Spark prints a plan, literals included, anew after each of its shuffles. Storing the words
+        # keeps the large rank map out of the plan that has any.
+        spelled = materialize(
             texts.filter(lot("text") < min(0.1, MEMO_TEXT_BYTES / (size or 1)))
             .mapInArrow(list_words, "word binary")
             .filter(F.length("word") <= LONGEST_MEMO_WORD)
@@ -142,12 +147,13 @@ class BytePairTokenizer:
             .limit(MEMO_WORDS)
             .repartition(texts.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(spell, "word binary, parts array<long>")
-            .select("word", let(self._rank_map, partial(_fold, F.col("parts"))).alias("ids"))
         )
+        ids = let(self._rank_map, partial(_fold, F.col("parts")))
+        folded = spelled.select("word", ids.alias("ids"))
         singles = as_lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), "int32"))
         tokens = pa.table({"word": list(ranks), "ids": singles})
         # A word that is a token is that token, even if no merges lead there. So these come first.
-        return pa.concat_tables([tokens, folded.toArrow().cast(tokens.schema)]).combine_chunks()
+        return pa.concat_tables([tokens, folded.toArrow().cast(tokens.schema)])
 
     @cached_property
     def _rank_map(self) -> Column:
@@ -160,16 +166,17 @@ class BytePairTokenizer:
             for cut in range(1, len(token)):
                 if token[:cut] in self.ranks and token[cut:] in self.ranks:
                     pair = self.ranks[token[:cut]] << TOKEN_BITS | self.ranks[token[cut:]]
-                    buckets[pair % RANK_BUCKETS][pair] = rank << RANK_SHIFT
-        parsed = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, long>>")
-        return parsed.cast("array<map<long, long>>")
+                    buckets[pair % RANK_BUCKETS][pair] = rank
+        listed = F.lit(json.dumps(buckets, separators=(",", ":")))
+        return F.from_json(listed, "array<map<string, long>>").cast("array<map<long, long>>")
 
 
 def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     encoded = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
+    table = F.from_json(F.lit(encoded), "array<binary>")
+    found = F.transform(ids, lambda token: F.get(table, token))
     # Casts between binary and string keep the bytes, whether or not they are valid UTF-8.
-    table = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
-    return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
+    return F.concat_ws("", found.cast("array<string>")).cast("binary")
 
 
 def _fold(byte_parts: Column, rank_map: Column) -> Column:
@@ -185,8 +192,8 @@ def _fold(byte_parts: Column, rank_map: Column) -> Column:
 
     def ranked(part: Column) -> Column:
         pair = bits(part, 0, POSITION_SHIFT)
-        rank = rank_map[(pair % RANK_BUCKETS).cast("int")][pair]
-        return part.bitwiseOR(F.coalesce(rank, unmergeable))
+        rank = F.coalesce(rank_map[(pair % RANK_BUCKETS).cast("int")][pair], long(NO_TOKEN))
+        return F.shiftleft(rank, RANK_SHIFT).bitwiseOR(part)
 
     def merge(parts: Column, best: Column) -> Column:
         index = F.shiftright(bits(best, POSITION_SHIFT, RANK_SHIFT), POSITION_SHIFT).cast("int")
