@@ -36,7 +36,6 @@ from tallyward.llm.batches import (
 )
 from tallyward.llm.corpus import let
 from tallyward.llm.learning import lot
-from tallyward.sources.workspace import materialize
 
 # The word pattern of the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,7 +56,7 @@ TOKEN_BITS = 18
 POSITION_SHIFT = 2 * TOKEN_BITS
 RANK_SHIFT = POSITION_SHIFT + LONGEST_FOLDED_WORD.bit_length()
 NO_TOKEN = (1 << TOKEN_BITS) - 1
-RANK_BUCKETS = 32749
+RANK_BUCKETS = 65521
 
 # A text is runs of tokens from the memo and distinct rare words. Its order indexes both, in a row.
 SPLIT_SCHEMA = "doc_id long, runs array<array<int>>, rare array<array<long>>, order array<int>"
@@ -113,8 +112,9 @@ class BytePairTokenizer:
         def splice(pieces: Column) -> Column:
             return F.flatten(F.transform("order", lambda index: pieces[index]))
 
-        ids = let(F.concat("runs", let(self._rank_map, fold_rare)), splice)
-        return texts.mapInArrow(split, SPLIT_SCHEMA).select("doc_id", ids.alias("ids"))
+        words = corpus.with_constant(texts.mapInArrow(split, SPLIT_SCHEMA), "ranks", self._rank_map)
+        ids = let(F.concat("runs", let(F.col("ranks"), fold_rare)), splice)
+        return words.select("doc_id", ids.alias("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Null and unknown ids stand for none."""
@@ -137,9 +137,7 @@ class BytePairTokenizer:
             return (batch.append_column("parts", _parts(batch["word"], ranks)) for batch in batches)
 
         [size] = texts.agg(F.sum(F.octet_length("text"))).first()
-        # Spark prints a plan, literals included, anew after each of its shuffles. Storing the words
-        # keeps the large rank map out of the plan that has any.
-        spelled = materialize(
+        spelled = (
             texts.filter(lot("text") < min(0.1, MEMO_TEXT_BYTES / (size or 1)))
             .mapInArrow(list_words, "word binary")
             .filter(F.length("word") <= LONGEST_MEMO_WORD)
@@ -148,8 +146,8 @@ class BytePairTokenizer:
             .repartition(texts.sparkSession.sparkContext.defaultParallelism)
             .mapInArrow(spell, "word binary, parts array<long>")
         )
-        ids = let(self._rank_map, partial(_fold, F.col("parts")))
-        folded = spelled.select("word", ids.alias("ids"))
+        ids = let(F.col("ranks"), partial(_fold, F.col("parts"))).alias("ids")
+        folded = corpus.with_constant(spelled, "ranks", self._rank_map).select("word", ids)
         singles = as_lists(np.arange(len(ranks) + 1), pa.array(ranks.values(), "int32"))
         tokens = pa.table({"word": list(ranks), "ids": singles})
         # A word that is a token is that token, even if no merges lead there. So these come first.
@@ -173,10 +171,9 @@ class BytePairTokenizer:
 
 def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     encoded = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
-    table = F.from_json(F.lit(encoded), "array<binary>")
-    found = F.transform(ids, lambda token: F.get(table, token))
     # Casts between binary and string keep the bytes, whether or not they are valid UTF-8.
-    return F.concat_ws("", found.cast("array<string>")).cast("binary")
+    table = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
 
 
 def _fold(byte_parts: Column, rank_map: Column) -> Column:
@@ -188,24 +185,31 @@ def _fold(byte_parts: Column, rank_map: Column) -> Column:
     def bits(part: Column, low: int, high: int) -> Column:
         return part.bitwiseAND(long((1 << high) - (1 << low)))
 
-    unmergeable = long(NO_TOKEN << RANK_SHIFT)
+    def position(part: Column) -> Column:
+        return bits(part, POSITION_SHIFT, RANK_SHIFT)
+
+    choose = partial(F.call_function, "if")
+    unmergeable, one_place = long(NO_TOKEN << RANK_SHIFT), long(1 << POSITION_SHIFT)
 
     def ranked(part: Column) -> Column:
         pair = bits(part, 0, POSITION_SHIFT)
-        rank = F.coalesce(rank_map[(pair % RANK_BUCKETS).cast("int")][pair], long(NO_TOKEN))
+        rank = F.coalesce(rank_map[pair % RANK_BUCKETS][pair], long(NO_TOKEN))
         return F.shiftleft(rank, RANK_SHIFT).bitwiseOR(part)
 
     def merge(parts: Column, best: Column) -> Column:
-        index = F.shiftright(bits(best, POSITION_SHIFT, RANK_SHIFT), POSITION_SHIFT).cast("int")
-        merged = F.shiftright(best, RANK_SHIFT)
-        before = bits(parts[index - 1], TOKEN_BITS, RANK_SHIFT).bitwiseOR(merged)
-        own = F.shiftleft(merged, TOKEN_BITS).bitwiseOR(bits(parts[index + 1], 0, TOKEN_BITS))
-        renewed = F.array(before, bits(best, POSITION_SHIFT, RANK_SHIFT).bitwiseOR(own))
-        # Renumbering the rest is cheaper than searching for the best part in the next step.
-        rest = F.slice(parts, index + 3, LONGEST_FOLDED_WORD)
-        moved_up = F.transform(rest, lambda part: part - (1 << POSITION_SHIFT))
-        result = F.concat(F.slice(parts, 1, index - 1), F.transform(renewed, ranked), moved_up)
-        return F.when(best < unmergeable, result).otherwise(parts)
+        absorbed = parts[F.shiftright(position(best), POSITION_SHIFT) + 1]
+        token = F.shiftright(best, RANK_SHIFT)
+        pair = F.shiftleft(token, TOKEN_BITS).bitwiseOR(bits(absorbed, 0, TOKEN_BITS))
+
+        def updated(part: Column) -> Column:
+            before = bits(part, TOKEN_BITS, RANK_SHIFT).bitwiseOR(token)
+            renewed = let(choose(part == best, position(best).bitwiseOR(pair), before), ranked)
+            in_place = choose(position(part) < position(best) - one_place, part, renewed)
+            # Renumbering the rest is cheaper than searching for the best part in the next step.
+            return choose(position(part) > position(best), part - one_place, in_place)
+
+        merged = F.transform(F.array_remove(parts, absorbed), updated)
+        return choose(best < unmergeable, merged, parts)
 
     def merge_best(parts: Column, _: Column) -> Column:
         return let(F.array_min(parts), partial(merge, parts))
@@ -214,7 +218,8 @@ def _fold(byte_parts: Column, rank_map: Column) -> Column:
         leading = F.slice(parts, 1, F.size(parts) - 1)
         return F.transform(leading, lambda part: bits(part, 0, TOKEN_BITS).cast("int"))
 
-    return F.aggregate(byte_parts, F.transform(byte_parts, ranked), merge_best, tokens)
+    steps = F.array_repeat(F.lit(None), F.size(byte_parts) - 2)
+    return F.aggregate(steps, F.transform(byte_parts, ranked), merge_best, tokens)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -102,6 +102,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_constant(rows: DataFrame, name: str, literal: Column) -> DataFrame:
+    """Add a literal of megabytes as a column, for the next ``select`` to use exactly once.
+
+    Spark would spell such a literal out in every plan that it logs and retains, and send it to each
+    task as a graph of objects. As a subquery it is evaluated once and travels as one block of
+    bytes. Used once, it is inlined into the expression; used twice, it would be copied per row.
+    """
+    one_row = rows.sparkSession.sql("VALUES (0)")
+    return rows.withColumn(name, one_row.select(literal.alias(name)).scalar())
+
+
 def drop_positions(items: Column, positions: Column) -> Column:
     """A non-empty array without the items at these zero-based positions, in linear time."""
 

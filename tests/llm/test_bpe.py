@@ -74,6 +74,11 @@ def test_an_empty_table_and_no_shuffle(spark):
     assert encoded.collect() == [] and "Exchange" not in plan_of(encoded)
 
 
+def test_the_rank_map_is_neither_printed_nor_copied_per_row(spark, tokenizer):
+    plan = plan_of(tokenizer.encode(corpus_of(spark, [(1, "Unmergeable")])))
+    assert len(plan) < 50_000 and "AS ranks" not in plan
+
+
 def test_the_job_matches_tiktoken(spark, small_clinic, tokenizer):
     encode = tiktoken_encoder(tokenizer)
     expected = [
