@@ -4,22 +4,32 @@ The token streams of a host's pages are concatenated, and a suffix array shows w
 on several different pages. Blocks covered by such runs are the host's template and go; unique runs
 stay. Articles repeat text too, by quoting or copying each other. So a covered block goes only if
 its place in the page holds repeated text as a rule, or if nearly every page has it.
+
+Each bounded group of pages has a suffix array of its own. Spark adds up the groups' counts of runs
+and slots, so that every decision rests on the whole host.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyward.llm.batches import (
-    as_lists,
+    blocks,
     covered,
     list_offsets,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -29,10 +39,13 @@ from tallyward.llm.batches import (
 )
 from tallyward.llm.html_blocks import ARTICLE, content_blocks
 from tallyward.operators.skew import join_skewed
-from tallyward.sources.workspace import materialize
+from tallyward.session import settings
+from tallyward.sources.workspace import materialize, scratch_copy, without_kept_shuffles
 
 GROUP_BYTES = 6 << 20
 PAGES_PER_BATCH = 500
+# The large shuffles go in passes, so that the disks hold one share of them after the other.
+COUNTING_PASSES, TEXT_PASSES = 8, 4
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#:\s]*)"
 
 # The share of repeated tokens from which a block counts as covered, and a slot as template.
@@ -44,11 +57,15 @@ EVERYWHERE = 0.8
 MANY_PAGES = 5
 
 BLOCK_FIELDS = {"text": "string", "slot": "int64", "region": "int8", "is_heading": "bool"}
-TEXT_SCHEMA = "page_id long, url string, text string"
 PARSED_SCHEMA = (
-    "page_id long, url string, host string, part long, "
+    "page_id long, url string, site long, bytes int, part long, "
     "blocks array<struct<text: string, slot: long, region: byte, is_heading: boolean>>"
 )
+COUNTS_SCHEMA = "part long, run long, pages long"
+MEASURED_SCHEMA = (
+    "site long, part long, page long, slot long, region byte, is_heading boolean, "
+    "place int, size long, repeated long, most_pages long"
+)
 
 
 def extract_main_text(
@@ -59,8 +76,8 @@ def extract_main_text(
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. A run is long from ``min_run`` tokens on.
 
-    A host with more than ``group_bytes`` of HTML is dealt at random into groups of about that size,
-    each with a suffix array of its own: a template shows in every group of a thousand pages.
+    A suffix array covers about ``group_bytes`` of HTML. That only bounds a task's memory: runs are
+    matched between groups by a 64-bit hash, and counted over the whole host.
 
     Null and empty HTML give an empty text, and broken HTML is read as far as it makes sense. A page
     without a host, or alone on its host, is judged by its markup only. Copies of a page count as
@@ -68,27 +85,26 @@ def extract_main_text(
     page takes memory in proportion to its length.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    hosted = pages.select(
+    html = F.coalesce("html", F.lit(""))
+    parsed = pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.coalesce("html", F.lit("")).alias("html"),
-        host.alias("host"),
-        F.xxhash64("page_id", "url", "html").alias("lot"),
-    )
-    large_hosts = materialize(
-        hosted.groupBy("host")
-        .agg(F.ceil(F.sum(F.octet_length("html") + 256) / group_bytes).alias("parts"))
-        .filter(F.col("parts") > 1)
-    )
-    part = F.pmod("lot", F.coalesce("parts", F.lit(1)))
-    return (
-        join_skewed(hosted, large_hosts, ["host"], "left", spread_by="lot")
-        .withColumn("part", F.when(F.col("host") == "", F.col("lot")).otherwise(part))
-        .select("page_id", "url", "host", "part", "html")
-        .mapInArrow(_parse, PARSED_SCHEMA)
-        .groupBy("host", "part")
-        .applyInArrow(lambda group: _extract_group(group, min_run), TEXT_SCHEMA)
-    )
+        F.when(host != "", F.xxhash64(host)).alias("site"),
+        F.octet_length(html).alias("bytes"),
+        html.alias("text"),
+    ).mapInArrow(partial(_parse, group_bytes), PARSED_SCHEMA)
+
+    compact = settings(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"})
+    with compact, without_kept_shuffles(pages.sparkSession):
+        stored = materialize(parsed.withColumn("page", F.monotonically_increasing_id()))
+        hosted = stored.filter(F.isnotnull("site") & (F.size("blocks") > 0)).drop("page_id", "url")
+        template = _template_blocks(hosted, min_run)
+        dropped = materialize(template.groupBy("page").agg(F.collect_set("place").alias("dropped")))
+
+    places = F.transform("blocks", lambda _, place: place)
+    kept = F.array_except(places, F.coalesce("dropped", F.array()))
+    text = F.array_join(F.transform(kept, lambda place: F.get("blocks", place)["text"]), "\n\n")
+    return stored.join(dropped, "page", "left").select("page_id", "url", text.alias("text"))
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,73 +123,223 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return entries & 0xFFFFFFFF, np.cumsum(starts_group(entries >> 32)) - 1
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(group_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each page's ``blocks``, and number the groups of consecutive pages as ``part``."""
     block_lists = pa.list_(pa.struct(BLOCK_FIELDS))
-    for some in slices(batches, PAGES_PER_BATCH):
-        blocks = [content_blocks(html.as_py()) for html in some["html"]]
-        yield some.drop_columns("html").append_column("blocks", pa.array(blocks, block_lists))
+    first_part = TaskContext.get().partitionId() << 32
+    for part, group in enumerate(blocks(batches, group_bytes), first_part):
+        for some in slices([group], PAGES_PER_BATCH):
+            found = [content_blocks(html.as_py()) for html in some["text"]]
+            yield (
+                some.drop_columns("text")
+                .append_column("part", pa.repeat(part, len(some)))
+                .append_column("blocks", pa.array(found, block_lists))
+            )
+
+
+def _template_blocks(pages: DataFrame, min_run: int) -> DataFrame:
+    """The ``page`` and ``place`` of all blocks that are boilerplate."""
+    runs = _repeated_runs(pages, min_run)
+    measured = _per_group(pages, runs, partial(_measure, min_run), MEASURED_SCHEMA)
+    size, repeated = F.col("size"), F.col("repeated")
+    sums = F.sum(size).alias("size"), F.sum(repeated).alias("repeated")
+    page_slots = materialize(measured.groupBy("site", "page", "slot").agg(*sums))
+    originals = materialize(_originals(page_slots))
+    template_slots = materialize(
+        page_slots.join(originals, "page", "left_semi")
+        .groupBy("site", "slot")
+        .agg(F.count("*").alias("pages"), *sums)
+        .filter(repeated >= TEMPLATE_SLOT * size)
+        .select("site", "slot", "pages")
+    )
+    in_article = F.col("region") == ARTICLE
+    return (
+        join_skewed(measured, template_slots, ["site", "slot"], spread_by="page")
+        .filter(F.col("pages") >= F.when(in_article, MANY_PAGES).otherwise(2))
+        .drop("pages")
+        .unionByName(_omnipresent(pages, measured, originals, runs, min_run))
+        .filter((repeated >= COVERED_BLOCK * size) & ~(in_article & F.col("is_heading")))
+        .select("page", "place")
+    )
+
+
+def _repeated_runs(pages: DataFrame, min_run: int) -> DataFrame:
+    """Each group's runs that two or more pages of their host have, with that number of pages."""
+    # A host is counted in one pass. One that would overfill it shares its runs out over several.
+    sizes = materialize(pages.groupBy("site").agg(F.sum("bytes").alias("bytes")))
+    per_pass = (sizes.agg(F.sum("bytes")).first()[0] or 0) / COUNTING_PASSES
+    shares = F.lit(1)
+    for site, size in sizes.filter(F.col("bytes") > per_pass).collect():
+        needed = min(math.ceil(size / per_pass), COUNTING_PASSES)
+        shares = F.when(F.col("site") == site, needed).otherwise(shares)
+
+    def in_pass(number: int) -> DataFrame:
+        share = F.pmod(number - F.col("site") % COUNTING_PASSES, F.lit(COUNTING_PASSES))
+        some = pages.filter(share < shares).withColumns({"share": share, "shares": shares})
+        counts = some.mapInArrow(partial(_count, min_run), COUNTS_SCHEMA)
+        return materialize(_over_the_host(counts).filter(F.col("pages") >= 2))
+
+    return reduce(DataFrame.union, map(in_pass, range(COUNTING_PASSES)))
+
+
+def _over_the_host(counts: DataFrame) -> DataFrame:
+    """Give each group the host's total of ``pages``. Groups count a run once, so none is hot."""
+    return counts.withColumn("pages", F.sum("pages").over(Window.partitionBy("run")))
+
+
+def _originals(page_slots: DataFrame) -> DataFrame:
+    """Copies repeat everything, so only pages with a body of their own show what is template.
+
+    The body is the slot with most of the host's unique text.
+    """
+    own = F.col("size") - F.col("repeated")
+    bodies = materialize(
+        page_slots.groupBy("site", "slot")
+        .agg(F.sum(own).alias("own"))
+        .groupBy("site")
+        .agg(F.min_by("slot", F.struct(-F.col("own"), "slot")).alias("slot"))
+    )
+    in_body = join_skewed(page_slots, bodies, ["site", "slot"], "left_semi", spread_by="page")
+    return in_body.filter(own > (1 - TEMPLATE_SLOT) * F.col("size")).select("site", "page")
+
 
+def _omnipresent(
+    pages: DataFrame, measured: DataFrame, originals: DataFrame, runs: DataFrame, min_run: int
+) -> DataFrame:
+    """Blocks measured anew, by the runs that nearly all original pages of their host have."""
+    needed = F.greatest(F.lit(MANY_PAGES), EVERYWHERE * F.count("*")).alias("needed")
+    # A run that too few of all pages have cannot be on enough of the original ones.
+    groups = materialize(
+        measured.groupBy("site", "part")
+        .agg(F.max("most_pages").alias("most_pages"))
+        .join(originals.groupBy("site").agg(needed), "site")
+        .filter(F.col("most_pages") >= F.col("needed"))
+    )
+    if groups.isEmpty():
+        return measured.limit(0)
+    marks = originals.select("page", F.lit(True).alias("is_original"))
+    some = pages.join(groups, ["site", "part"])
+    counts = _per_group(
+        some.join(marks, "page", "left"),
+        runs.filter(F.col("pages") >= MANY_PAGES),
+        partial(_count_originals, min_run),
+        f"{COUNTS_SCHEMA}, needed double",
+    )
+    found = materialize(_over_the_host(counts).filter(F.col("pages") >= F.col("needed")))
+    return _per_group(some, found, partial(_measure, min_run), MEASURED_SCHEMA)
+
+
+def _per_group(
+    pages: DataFrame, runs: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Store what a step makes of the pages and the runs of each group that has pages."""
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def apply(own_pages: pa.Table, own_runs: pa.Table) -> pa.Table:
+        return step(own_pages, own_runs) if len(own_pages) else nothing
 
-def _extract_group(pages: pa.Table, min_run: int) -> pa.Table:
-    lists = pages["blocks"].combine_chunks()
-    blocks, offsets = lists.flatten(), list_offsets(lists)
-    is_kept = np.ones(len(blocks), bool)
-    if len(pages) > 1 and len(blocks):
-        is_kept = ~_is_template(blocks, owners(offsets), min_run)
-    kept = as_lists(offsets_of(is_kept)[offsets], blocks.field("text").filter(is_kept))
-    return pages.select(["page_id", "url"]).append_column("text", pc.binary_join(kept, "\n\n"))
+    def in_pass(number: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("part"), F.lit(TEXT_PASSES)) == number
+        left, right = (rows.filter(is_due).groupBy("part") for rows in (pages, runs))
+        return materialize(left.cogroup(right).applyInArrow(apply, schema))
+
+    return reduce(DataFrame.union, map(in_pass, range(TEXT_PASSES)))
 
 
 class _Runs:
-    """The token stream of a group's blocks, and the suffix array over it."""
+    """The suffix array over a group's token stream, and each host's distinct long runs in it."""
+
+    def __init__(self, pages: pa.Table, min_run: int):
+        self.pages = pages.sort_by("site")
+        lists = self.pages["blocks"].combine_chunks()
+        self.blocks, self.offsets = lists.flatten(), list_offsets(lists)
+        page = owners(self.offsets)
 
-    def __init__(self, texts: pa.Array, slot: np.ndarray, page: np.ndarray, min_run: int):
         # A block opens with its slot, so often that even a short one is a long run.
-        words = split_words(texts)
+        slots, slot = np.unique_inverse(self.blocks.field("slot").to_numpy())
+        words = split_words(self.blocks.field("text"))
         lengths = np.diff(words.offsets)
         self.sizes = np.maximum(lengths + 1, min_run)
-        ends_page = np.append(page[1:] != page[:-1], True)
-        self._starts = offsets_of(self.sizes + ends_page)[:-1]
-        ends = self._starts + self.sizes
-        tokens = np.repeat(len(words.distinct) + slot, self.sizes + ends_page)
-        tokens[ranges(ends - lengths, lengths)] = words.codes
-        tokens[ends[ends_page]] = tokens.max() + 1 + page[ends_page]
-
-        self._min_run = min_run
-        self._suffixes, self._interval = suffix_array(tokens, min_run)
-        self._page = np.repeat(page, self.sizes + ends_page)[self._suffixes]
-
-    def coverage(self, is_counted: np.ndarray, min_pages: float) -> np.ndarray:
-        """Each block's tokens that lie in long runs found on so many of the counted pages."""
-        is_new_page = starts_group(self._interval, self._page) & is_counted[self._page]
-        pages = np.bincount(self._interval, is_new_page)
-        starts = self._suffixes[pages[self._interval] >= min_pages]
-        before = offsets_of(covered(len(self._suffixes), starts, starts + self._min_run))
-        return before[self._starts + self.sizes] - before[self._starts]
-
-
-def _is_template(blocks: pa.StructArray, page: np.ndarray, min_run: int) -> np.ndarray:
-    """Which of a group's blocks are boilerplate. ``page`` numbers the page of each."""
-    slot = np.unique_inverse(blocks.field("slot").to_numpy()).inverse_indices
-    runs = _Runs(blocks.field("text"), slot, page, min_run)
-    repeated = runs.coverage(np.ones(page[-1] + 1, bool), 2)
-
-    # Copies repeat everything, so only pages with a body of their own show what is template.
-    in_body = slot == np.bincount(slot, runs.sizes - repeated).argmax()
-    own, whole = (np.bincount(page, in_body * n) for n in (runs.sizes - repeated, runs.sizes))
-    is_original = own > (1 - TEMPLATE_SLOT) * whole
-
-    def per_slot(values: np.ndarray) -> np.ndarray:
-        return np.bincount(slot, values * is_original[page])[slot]
-
-    opens_slot = np.zeros(len(slot))
-    opens_slot[np.unique(page << 32 | slot, return_index=True)[1]] = 1
-    in_article = blocks.field("region").to_numpy() == ARTICLE
-    in_template_slot = (
-        (per_slot(opens_slot) >= np.where(in_article, MANY_PAGES, 2))
-        & (per_slot(repeated) >= TEMPLATE_SLOT * per_slot(runs.sizes))
-        & (repeated >= COVERED_BLOCK * runs.sizes)
+        self._bounds, self._min_run = offsets_of(self.sizes), min_run
+        tokens = np.repeat(len(words.distinct) + slot, self.sizes)
+        tokens[ranges(self._bounds[1:] - lengths, lengths)] = words.codes
+
+        suffixes, interval = suffix_array(tokens, min_run)
+        on_page = np.repeat(page, self.sizes)[suffixes]
+        fits = suffixes + min_run <= self._bounds[self.offsets[1:]][on_page]
+        self._suffixes, self._page = suffixes[fits], on_page[fits]
+        site = self.pages["site"].to_numpy()[self._page]
+        is_first = starts_group(interval[fits], site)
+        self._run = np.cumsum(is_first) - 1
+
+        # Token numbers hold only within the group, but all groups agree on the hashes.
+        stream = np.append(words.fingerprints()[0], mix(slots.astype(np.uint64), 1))[tokens]
+        hashes = np.repeat(self.pages["site"].to_numpy()[page], self.sizes).view(np.uint64)
+        for step in range(min_run):
+            hashes = mix(hashes[: len(stream) - step], stream[step:])
+        self.hashes = hashes[self._suffixes[is_first]].view(np.int64)
+        self.first_page = self._page[is_first]
+
+    def of_host(self, column: str) -> np.ndarray:
+        """For each run, the value of a column that is the same on all its pages."""
+        return self.pages[column].to_numpy()[self.first_page]
+
+    def counts(self, is_counted: np.ndarray) -> pa.Table:
+        """For each run, how many of the group's counted pages have it."""
+        is_new_page = starts_group(self._run, self._page) & is_counted[self._page]
+        pages = np.bincount(self._run[is_new_page], minlength=len(self.hashes))
+        return pa.table({"part": self.of_host("part"), "run": self.hashes, "pages": pages})
+
+    def totals(self, known: pa.Table) -> np.ndarray:
+        """For each run, its ``pages`` in a table of runs, or 0 if it is not listed."""
+        row = pc.index_in(self.hashes, known["run"].combine_chunks())
+        return known["pages"].take(row).fill_null(0).to_numpy()
+
+    def coverage(self, is_chosen: np.ndarray) -> np.ndarray:
+        """Each block's tokens that lie in the chosen runs."""
+        starts = self._suffixes[is_chosen[self._run]]
+        before = offsets_of(covered(self._bounds[-1], starts, starts + self._min_run))
+        return np.diff(before[self._bounds])
+
+
+def _count(min_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pages of all runs in their host's ``share``, also of those that are seen once."""
+
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = np.flatnonzero(starts_group(batch["part"].to_numpy()))
+            yield from (batch[start:end] for start, end in pairwise([*heads, len(batch)]))
+
+    # A group that is read in several pieces is counted in pieces, which add up the same.
+    for _, group in groupby(stretches(), lambda rows: rows["part"][0].as_py()):
+        runs = _Runs(pa.Table.from_batches(list(group)), min_run)
+        is_due = runs.hashes % runs.of_host("shares") == runs.of_host("share")
+        yield from runs.counts(np.ones(len(runs.pages), bool)).filter(is_due).to_batches()
+
+
+def _count_originals(min_run: int, pages: pa.Table, known: pa.Table) -> pa.Table:
+    runs = _Runs(pages, min_run)
+    counts = runs.counts(runs.pages["is_original"].is_valid().to_numpy())
+    needed = runs.of_host("needed")
+    return counts.append_column("needed", [needed]).filter(runs.totals(known) >= needed)
+
+
+def _measure(min_run: int, pages: pa.Table, known: pa.Table) -> pa.Table:
+    """One row per block, with its ``size`` in tokens and how many are ``repeated`` in known runs.
+
+    The greatest ``most_pages`` of a host's blocks is the total of its commonest run in the group.
+    """
+    runs = _Runs(pages, min_run)
+    page, totals = owners(runs.offsets), runs.totals(known)
+    most_pages = np.zeros(len(pages), np.int64)
+    np.maximum.at(most_pages, runs.first_page, totals)
+    return pa.table(
+        {
+            **{name: runs.pages[name].take(page) for name in ("site", "part", "page")},
+            **{name: runs.blocks.field(name) for name in ("slot", "region", "is_heading")},
+            "place": (np.arange(len(page)) - runs.offsets[page]).astype(np.int32),
+            "size": runs.sizes,
+            "repeated": runs.coverage(totals > 0),
+            "most_pages": most_pages[page],
+        }
     )
-    omnipresent = runs.coverage(is_original, max(MANY_PAGES, EVERYWHERE * is_original.sum()))
-    is_subtitle = in_article & blocks.field("is_heading").to_numpy(zero_copy_only=False)
-    return (in_template_slot | (omnipresent >= COVERED_BLOCK * runs.sizes)) & ~is_subtitle

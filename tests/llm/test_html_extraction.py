@@ -76,6 +76,43 @@ def test_a_template_is_found_by_repetition_alone_and_copied_stories_stay(spark,
     assert_same_rows(extract(spark, rows, group_bytes=group_bytes), expected)
 
 
+@pytest.mark.parametrize("group_bytes", [300, 6000, 1 << 20])
+def test_text_shared_by_few_pages_goes_whatever_the_size_of_the_groups(spark, group_bytes):
+    def page(number: int) -> str:
+        menu = f"<div class=e>{prose(-2000 - number // 2, 12)}</div>"
+        return menu + unmarked_page(number, story(number))
+
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(40)]
+    rows += [(40, "http://a.example/", None), (41, "http://b.example/", page(0))]
+    expected = [(n, "\n\n".join(story(n))) for n in range(40)]
+    expected += [(40, ""), (41, "\n\n".join(block.text for block in content_blocks(page(0))))]
+    assert_same_rows(extract(spark, rows, group_bytes=group_bytes), expected)
+
+
+def test_shares_and_minimums_are_those_of_the_whole_host(spark_as_if_large):
+    pages_with = {"closing": 16, "credit": 15, "box": 5, "quote": 4}
+    shared = {name: prose(-3000 - count, 8) for name, count in pages_with.items()}
+
+    def parts(number: int) -> dict[str, str]:
+        blocks = {}
+        for place, (name, count) in enumerate(pages_with.items()):
+            blocks[f"before {name}"] = prose(10 * number + place, 40)
+            blocks |= {name: shared[name]} if number < count else {}
+        return blocks
+
+    rows, expected = [], []
+    # Page 20 comes in copies, so 20 pages are original, and 16 of them are nearly all.
+    for number in [*range(20), *[20] * 6]:
+        blocks = parts(number) | ({"credit": shared["credit"]} if number == 20 else {})
+        classes = {"box": " class=box", "quote": " class=quote"}
+        page = "".join(f"<p{classes.get(name, '')}>{text}" for name, text in blocks.items())
+        rows.append((number, f"http://a.example/{len(rows)}", f"<article>{page}</article>"))
+        kept = (text for name, text in blocks.items() if name not in ("closing", "box"))
+        expected.append((number, "\n\n".join(kept)))
+    for group_bytes in (3000, 1 << 20):
+        assert_same_rows(extract(spark_as_if_large, rows, group_bytes=group_bytes), expected)
+
+
 def test_pages_of_different_hosts_tell_nothing_about_each_other(spark):
     rows = [(n, f"http://site{n}.example/", unmarked_page(n, story(n))) for n in range(6)]
     assert all(text.startswith("Home\n\nWorld news") for _, text in extract(spark, rows))
