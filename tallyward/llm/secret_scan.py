@@ -20,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.llm import corpus
@@ -37,6 +37,16 @@ CANDIDATE = re.compile(
     r"""|(?<![\w+/-])([\w+/-]{16,}(?:\.[\w-]{16,})*={0,2})""",
     re.ASCII,
 )
+# A name that suggests a credential. The assignment is optional so that a long name is read once.
+CREDENTIAL_NAME = re.compile(
+    r"(?:auth|cred|key|pass|pwd|secret|token)[\w.-]*"
+    r"""(?P<assignment>["']?\]?[ \t]*(?::=|=>|[:=])[ \t]*)?""",
+    re.ASCII | re.IGNORECASE,
+)
+# What is assigned to such a name: in quotes, or up to the punctuation that ends its clause.
+ASSIGNED_VALUE = re.compile(
+    r"""["']([^\s"']{8,})["']|([^\s"']{8,}?)(?=["']|[,;.]?(?:\s|\Z))""", re.ASCII
+)
 REDACTED = "[SECRET]"
 CONTEXT_CHARACTERS = 60
 WORDS_BEFORE, WORDS_AFTER = 3, 2
@@ -81,6 +91,7 @@ class SecretScanner:
 
     Null and empty texts hold no secret, and a null path has no words. Repeated rows, and rows
     without an id, are reported like any other. A score equal to the threshold counts as a secret.
+    A secret that lies inside a longer one is not reported apart.
     """
 
     forest: PipelineModel
@@ -129,13 +140,13 @@ class SecretScanner:
 
     def scan(self, docs: DataFrame, path: str | None = None, threshold: float = 0.5) -> DataFrame:
         """One row per secret: ``doc_id``, ``path``, ``start``, ``value`` and ``score``."""
-        secrets = self._secrets(docs, path, threshold)
+        secrets = _outermost(self._secrets(docs, path, threshold), [*KEY, "path"])
         return secrets.select("doc_id", "path", "start", "value", "score")
 
     def redact(self, docs: DataFrame, path: str | None = None, threshold: float = 0.5) -> DataFrame:
         """Every row, with each secret in its ``text`` replaced by ``REDACTED``."""
         span = F.struct("start", (F.col("start") + F.length("value")).alias("end"))
-        secrets = self._secrets(docs, path, threshold)
+        secrets = _outermost(self._secrets(docs, path, threshold), KEY)
         found = secrets.groupBy(*KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
         def cleaned(result: Column) -> dict[str, Column]:
@@ -153,12 +164,32 @@ class SecretScanner:
         return self.score(find_candidates(docs, path)).filter(F.col("score") >= threshold)
 
 
+def _outermost(secrets: DataFrame, document: Sequence[str]) -> DataFrame:
+    """The secrets that do not lie inside a longer one of their document."""
+    end = F.col("start") + F.length("value")
+    by_start = Window.partitionBy(*document).orderBy("start")
+    reached = F.max(end).over(by_start.rangeBetween(Window.unboundedPreceding, -1))
+    is_outermost = (end > F.zeroifnull(reached)) & (end == F.max(end).over(by_start))
+    return secrets.withColumn("outermost", is_outermost).filter("outermost").drop("outermost")
+
+
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates are. A long run inside an assigned value is one of its own, too."""
+    spans = {match.span(match.lastindex) for match in CANDIDATE.finditer(text)}
+    reached = 0
+    for name in CREDENTIAL_NAME.finditer(text):
+        is_assigned = name["assignment"] and name.end() >= reached
+        if is_assigned and (value := ASSIGNED_VALUE.match(text, name.end())):
+            spans.add(value.span(value.lastindex))
+            reached = value.end()
+    return sorted(spans)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, BLOCK_BYTES):
         found = []
         for row, text in enumerate(block["text"].to_pylist()):
-            for match in CANDIDATE.finditer(text):
-                start, end = match.span(match.lastindex)
+            for start, end in _spans(text):
                 before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
                 after = text[end : end + CONTEXT_CHARACTERS]
                 found.append((row, start, text[start:end], before, after))
@@ -217,11 +248,12 @@ def _clues() -> Column:
         parts = corpus.matches(F.coalesce(name, F.lit("")), r"\p{Lu}?\p{Ll}+|\p{L}+")
         return F.transform(parts, lambda word: F.concat(F.lit(f"{name}:"), F.lower(word)))
 
+    is_assigned = F.col("before").rlike(r"""(?:=>|[:=])[ \t]*["']?$""")
     return F.concat(
         words("path"),
         F.slice(F.reverse(words("before")), 1, WORDS_BEFORE),
         F.slice(words("after"), 1, WORDS_AFTER),
-        F.array(F.when(F.col("before").rlike("""[:=] ?["']?$"""), "assigned").otherwise("bare")),
+        F.array(F.when(is_assigned, "assigned").otherwise("bare")),
     )
 
 

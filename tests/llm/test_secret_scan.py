@@ -51,6 +51,33 @@ def test_candidates_are_located_in_code_points(spark):
     assert candidates == [(text.index(value), value) for value in values]
 
 
+@pytest.mark.parametrize(
+    "text, value",
+    [
+        ("password = hunter2!x", "hunter2!x"),
+        ("api_key=Ab3$kP9!xQ2w", "Ab3$kP9!xQ2w"),
+        ("secret: Zk81mQp0Lx, and more", "Zk81mQp0Lx"),
+        ("PRIMARY_DATABASE_PASSWORD=p4$$w0rd", "p4$$w0rd"),
+        ("auth: accessToken2 \t:=  Zk81mQp0Lx", "Zk81mQp0Lx"),
+    ],
+)
+def test_short_unquoted_values_of_credential_names_are_candidates(spark, text, value):
+    docs = corpus_of(spark, [(1, text), (2, "colour = turquoise, token = short")])
+    candidates = rows_of(find_candidates(docs), "doc_id", "start", "value")
+    assert (1, text.index(value), value) in candidates
+    assert all(doc_id == 1 for doc_id, *_ in candidates)
+
+
+def test_a_run_inside_a_value_is_judged_apart_but_reported_once(spark, scanner):
+    run = "Zk81mQp0LxAb3kP9xQ2w"
+    values = {1: f"a7!{run}#9", 2: f"{run}#9"}
+    docs = corpus_of(spark, [(n, f"key = {value} end") for n, value in values.items()])
+    candidates = rows_of(find_candidates(docs), "doc_id", "value")
+    assert_same_rows(candidates, [*values.items(), (1, run), (2, run)])
+    assert_same_rows(rows_of(scanner.scan(docs, threshold=0), "doc_id", "value"), [*values.items()])
+    assert rows_of(scanner.redact(docs, threshold=0), "text") == [("key = [SECRET] end",)] * 2
+
+
 def test_the_dictionary_holds_the_commonest_words_of_all_texts(spark):
     docs = corpus_of(spark, [(1, "Table, table! of of of chair"), (2, "chair lamp"), (3, None)])
     assert frequent_words(docs, size=2) == ["chair", "table"]
