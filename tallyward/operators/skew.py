@@ -8,13 +8,14 @@ of whole raw tables are too large to leave to that, so they count rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.relational import join_groups
+from tallyward.operators.sizing import join_spread, partitions_for, spread
 from tallyward.session import broadcast_limit, shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 SAMPLE_BYTES_PER_PARTITION = 2048
 SALTS_PER_PARTITION = 4
 
+Step = Callable[[DataFrame], DataFrame]
+
 _found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
@@ -35,6 +38,7 @@ def join_skewed(
     spread_by: str,
     sample_from: DataFrame | None = None,
     nulls_match: bool = False,
+    sized: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows to a lookup table that has few rows per key.
 
@@ -43,7 +47,8 @@ def join_skewed(
     column, and only the lookup rows of these keys are copied to each of them.
 
     ``sample_from`` is a frame with the same keys as ``rows`` that is cheaper to read. A frame is
-    sampled only once, however many joins name it.
+    sampled only once, however many joins name it. A ``sized`` join takes its number of tasks from
+    the size of the tables, unless nulls match.
     """
     source = rows if sample_from is None else sample_from
     sampled, limit = source.select(*keys), broadcast_limit(rows.sparkSession)
@@ -59,7 +64,36 @@ def join_skewed(
         keys = [*keys, "_salt"]
     if nulls_match:
         return join_groups(rows, lookup, keys, how).drop("_salt")
-    return rows.join(lookup, list(keys), how).drop("_salt")
+    partitions = partitions_for(rows, lookup) if sized and is_shuffled else None
+    return join_spread(rows, lookup, keys, how, partitions).drop("_salt")
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Step,
+    *,
+    sample_from: DataFrame | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``step(rows)`` in tasks of bounded size, for a step that never mixes rows of different keys.
+
+    The rows of a large table are dealt out by key first, by default to as many tasks as its size
+    calls for. Those of hot keys take the step apart from the rest, so that its own partial
+    aggregates thin them out before they meet. ``sample_from`` is as in ``join_skewed``.
+    """
+    source = rows if sample_from is None else sample_from
+    partitions = partitions or partitions_for(source)
+    if not partitions:
+        return step(rows)
+
+    def dealt_out(usual: DataFrame) -> DataFrame:
+        return step(spread(usual, keys, partitions))
+
+    if not (hot := _remembered_hot_keys(source, keys)):
+        return dealt_out(rows)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    return dealt_out(rows.filter(~is_hot)).unionByName(step(rows.filter(is_hot)))
 
 
 def _remembered_hot_keys(source: DataFrame, keys: Sequence[str]) -> list[int]:

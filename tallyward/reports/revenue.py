@@ -13,7 +13,9 @@ from tallyward.functions.dates import in_year
 from tallyward.functions.numbers import MONEY, money_sum, percent, ratio, share
 from tallyward.operators.ordered import up_to_here
 from tallyward.operators.relational import join_groups
+from tallyward.operators.sizing import partitions_for, spread
 from tallyward.reports import measures
+from tallyward.sources.workspace import materialize
 from tallyward.staging.layer import StagingLayer
 from tallyward.staging.rules import join_encounters
 
@@ -229,25 +231,43 @@ def kpi_cube(staging: StagingLayer) -> DataFrame:
     """Volume, revenue, collection and no-shows for every subtotal of year, payer and department.
 
     ``rollup_level`` adds 4 if the year is summed over, 2 for the payer and 1 for the department,
-    which tells a subtotal from a null value. Visits are summed per patient first, so the cube
-    multiplies those rows rather than the visits.
+    which tells a subtotal from a null value. Visits are summed per patient and cell first. The
+    cube multiplies only the totals of the cells, and each patient's subtotals are told apart within
+    one task, so no shuffle carries a row per patient and subtotal.
     """
-    dimensions = ["year", "insurance_type", "department"]
-    return (
-        staging.billed_visits.withColumn("year", F.year("visit_date"))
-        .groupBy(*dimensions, "patient_id")
-        .agg(
+    level_bits = {"year": 4, "insurance_type": 2, "department": 1}
+    dimensions, level = list(level_bits), F.col("rollup_level")
+    sums = measures.summed("total_encounters", "total_billed", "total_revenue", "no_shows")
+
+    def sum_cells(visits: DataFrame) -> DataFrame:
+        return visits.groupBy(*dimensions, "patient_id").agg(
             measures.total_encounters(),
             measures.total_billed(),
             measures.total_revenue(),
             measures.no_shows(),
         )
+
+    def unless_summed_over(name: str) -> Column:
+        return F.when(level.bitwiseAND(level_bits[name]) == 0, F.col(name)).alias(name)
+
+    visits = staging.billed_visits.withColumn("year", F.year("visit_date"))
+    cells = materialize(staging.per_patient(visits, sum_cells))
+    totals = (
+        cells.groupBy(dimensions)
+        .agg(*sums)
         .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            F.count_distinct("patient_id").alias("patient_count"),
-            *measures.summed("total_encounters", "total_billed", "total_revenue", "no_shows"),
-        )
+        .agg(F.grouping_id().cast("int").alias("rollup_level"), *sums)
+    )
+    patients = (
+        spread(cells, ["patient_id"], partitions_for(visits))
+        .withColumn("rollup_level", F.explode(F.lit(list(range(1 << len(dimensions))))))
+        .select("patient_id", level, *map(unless_summed_over, dimensions))
+        .distinct()
+        .groupBy(level, *dimensions)
+        .agg(F.count("patient_id").alias("patient_count"))
+    )
+    return (
+        join_groups(totals, patients, ["rollup_level", *dimensions])
         .select(
             "rollup_level",
             *dimensions,

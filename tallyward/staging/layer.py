@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.dates import in_year
 from tallyward.operators.relational import row_counts
+from tallyward.operators.skew import Step
 from tallyward.schema import BILLING, ENCOUNTERS, PATIENTS, Table
 from tallyward.session import shuffle_partitions
 from tallyward.sources.files import child, read_text, write_text
@@ -107,6 +108,10 @@ class StagingLayer:
             return self.billed_visits.filter(in_year("visit_date", year))
         return rules.bill_visits(self.visits_in(year), self._bills)
 
+    def per_patient(self, visits: DataFrame, step: Step) -> DataFrame:
+        """Take a step that keeps patients apart over visits of this layer, in small tasks."""
+        return rules.per_patient(visits, step, self._scanned_encounters, self.patients)
+
     @cached_property
     def _scanned_encounters(self) -> DataFrame:
         return self.raw.encounters

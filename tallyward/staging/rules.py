@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import standardize
-from tallyward.operators.skew import join_skewed
+from tallyward.operators.sizing import partitions_for
+from tallyward.operators.skew import Step, estimated_bytes, join_skewed, per_key
+from tallyward.session import broadcast_limit, shuffle_partitions
 
 # Encounters that agree in these columns are one visit, imported more than once.
 VISIT_KEY = ["patient_id", "provider_id", "visit_date"]
@@ -22,7 +24,13 @@ def join_patients(
 ) -> DataFrame:
     """Join encounters to one row per patient, spreading out patients with very many of them."""
     return join_skewed(
-        encounters, patients, ["patient_id"], how, spread_by="encounter_id", sample_from=sample_from
+        encounters,
+        patients,
+        ["patient_id"],
+        how,
+        spread_by="encounter_id",
+        sample_from=sample_from,
+        sized=True,
     )
 
 
@@ -34,10 +42,31 @@ def join_encounters(
 ) -> DataFrame:
     """Join bills to one row per encounter, spreading out ids that very many bills name."""
     return join_skewed(
-        billing, encounters, ["encounter_id"], how, spread_by="billing_id", sample_from=sample_from
+        billing,
+        encounters,
+        ["encounter_id"],
+        how,
+        spread_by="billing_id",
+        sample_from=sample_from,
+        sized=True,
     )
 
 
+def per_patient(
+    visits: DataFrame, step: Step, encounters: DataFrame, patients: DataFrame
+) -> DataFrame:
+    """Take a step that keeps patients apart, in small tasks, over visits from these two tables."""
+    spark, partitions = visits.sparkSession, partitions_for(encounters)
+    if partitions and estimated_bytes(_intakes(patients)) > broadcast_limit(spark):
+        # Spark gives a shuffled join no fewer tasks than this. With as many, its shuffle is reused.
+        partitions = max(partitions, shuffle_partitions(spark))
+    return per_key(visits, ["patient_id"], step, sample_from=encounters, partitions=partitions)
+
+
+def _intakes(patients: DataFrame) -> DataFrame:
+    return patients.select("patient_id", "intake_date")
+
+
 def stage_patients(patients: DataFrame) -> DataFrame:
     """All patients, with the city standardised."""
     return patients.withColumn("city", standardize("city"))
@@ -50,9 +79,8 @@ def eligible_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     afterwards reuses the join's shuffle by patient.
     """
     assigned = encounters.filter(F.isnotnull("provider_id"))
-    intakes = patients.select("patient_id", "intake_date")
     return (
-        join_patients(assigned, intakes, sample_from=encounters)
+        join_patients(assigned, _intakes(patients), sample_from=encounters)
         .filter(F.col("visit_date") >= F.col("intake_date"))
         .select(encounters.columns)
     )
@@ -94,7 +122,8 @@ def with_no_show(encounters: DataFrame) -> DataFrame:
 
 def staged_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows of ``stage_encounters`` with ``no_show``, for reports that read few columns."""
-    return first_imports(with_no_show(eligible_visits(encounters, patients)))
+    eligible = with_no_show(eligible_visits(encounters, patients))
+    return per_patient(eligible, first_imports, encounters, patients)
 
 
 def has_valid_amounts() -> Column:
