@@ -140,11 +140,16 @@ def no_show_streaks(staging: StagingLayer, min_length: int = 3) -> DataFrame:
     """
     if min_length < 1:
         raise ValueError("A streak has at least one visit")
+    streaks = staging.per_patient(staging.visits, _streaks)
+    return streaks.filter(F.col("streak_length") >= min_length)
+
+
+def _streaks(visits: DataFrame) -> DataFrame:
     history = Window.partitionBy("patient_id", "enclosing_day").orderBy("visit_date", "piece")
     stretches = F.count_if(F.col("piece") > 0)
     is_latest = F.isnull("enclosing_day") & (F.col("stretch") == F.col("last_stretch"))
     return (
-        _daily_pieces(staging.visits)
+        _daily_pieces(visits)
         .withColumns(
             {
                 "stretch": stretches.over(up_to_here(history)),
@@ -160,7 +165,6 @@ def no_show_streaks(staging: StagingLayer, min_length: int = 3) -> DataFrame:
             F.sum("missed").alias("streak_length"),
             F.bool_or(is_latest).alias("is_open"),
         )
-        .filter(F.col("streak_length") >= min_length)
         .drop("enclosing_day", "stretch")
     )
 

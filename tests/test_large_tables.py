@@ -57,3 +57,17 @@ def test_the_cube_shuffles_no_row_per_patient_and_subtotal(spark, clinic, messy_
     assert_sized_shuffles(cube, "patient_id")
     assert_matches_sql(cube, clinic, "kpi_cube")
     assert_exact(spark, enlarged(messy_clinic), "kpi_cube")
+
+
+def test_streaks_take_one_shuffle_by_patient(spark, clinic, messy_clinic, enlarged, target):
+    assert_sized_shuffles(JOBS["no_show_streaks"](spark, enlarged(clinic)), "patient_id")
+    stage(spark, clinic).store(target)
+    stored = JOBS["no_show_streaks"](spark, clinic, staging=target)
+    assert [key for key, _ in record_shuffles(stored)] == ["patient_id"]
+    assert_exact(spark, enlarged(messy_clinic), "no_show_streaks")
+
+
+def test_streaks_reuse_a_shuffled_join_with_more_tasks(spark_as_if_large, clinic, enlarged):
+    with settings(spark_as_if_large, {"spark.sql.shuffle.partitions": "20"}):
+        streaks = JOBS["no_show_streaks"](spark_as_if_large, enlarged(clinic))
+        assert record_shuffles(streaks) == [("patient_id", 20)] * 2
