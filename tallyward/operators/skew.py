@@ -75,12 +75,15 @@ def per_key(
     *,
     sample_from: DataFrame | None = None,
     partitions: int | None = None,
+    if_gathered: Step | None = None,
 ) -> DataFrame:
     """``step(rows)`` in tasks of bounded size, for a step that never mixes rows of different keys.
 
     The rows of a large table are dealt out by key first, by default to as many tasks as its size
     calls for. Those of hot keys take the step apart from the rest, so that its own partial
     aggregates thin them out before they meet. ``sample_from`` is as in ``join_skewed``.
+
+    ``if_gathered`` is a cheaper way to the step's result, for keys whose rows are in one task.
     """
     source = rows if sample_from is None else sample_from
     partitions = partitions or partitions_for(source)
@@ -88,7 +91,7 @@ def per_key(
         return step(rows)
 
     def dealt_out(usual: DataFrame) -> DataFrame:
-        return step(spread(usual, keys, partitions))
+        return (if_gathered or step)(spread(usual, keys, partitions))
 
     if not (hot := _remembered_hot_keys(source, keys)):
         return dealt_out(rows)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import tidy
-from tallyward.operators.skew import join_skewed
+from tallyward.operators.skew import join_skewed, per_key
 from tallyward.staging.rules import VISIT_KEY
 
 
@@ -32,18 +32,27 @@ def has_untidy_city() -> Column:
 
 def repeated_visits(encounters: DataFrame) -> DataFrame:
     """Visit keys that several encounters have, nulls being equal, with the lowest of their ids."""
-    return (
-        encounters.groupBy(VISIT_KEY)
-        .agg(F.count("*").alias("occurrence_count"), F.min("encounter_id").alias("first_id"))
-        .filter(F.col("occurrence_count") > 1)
-    )
+
+    def count_imports(visits: DataFrame) -> DataFrame:
+        first_id = F.min("encounter_id").alias("first_id")
+        return visits.groupBy(VISIT_KEY).agg(F.count("*").alias("occurrence_count"), first_id)
+
+    return per_key(encounters, VISIT_KEY, count_imports).filter(F.col("occurrence_count") > 1)
 
 
 def with_repeat_flag(encounters: DataFrame) -> DataFrame:
     """Add ``is_repeat``, which is true if the same visit was also imported under a lower id."""
-    firsts = repeated_visits(encounters).drop("occurrence_count")
-    joined = join_skewed(
-        encounters, firsts, VISIT_KEY, "left", spread_by="encounter_id", nulls_match=True
-    )
+
+    def by_join(visits: DataFrame) -> DataFrame:
+        firsts = repeated_visits(visits).drop("occurrence_count")
+        return join_skewed(
+            visits, firsts, VISIT_KEY, "left", spread_by="encounter_id", nulls_match=True
+        )
+
+    def by_window(visits: DataFrame) -> DataFrame:
+        same_visit = Window.partitionBy(VISIT_KEY)
+        return visits.withColumn("first_id", F.min("encounter_id").over(same_visit))
+
+    joined = per_key(encounters, ["patient_id"], by_join, if_gathered=by_window)
     is_repeat = F.col("encounter_id") > F.col("first_id")
     return joined.withColumn("is_repeat", is_repeat).drop("first_id")

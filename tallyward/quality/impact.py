@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import month_start
 from tallyward.functions.numbers import MONEY
 from tallyward.operators.relational import first_label
+from tallyward.operators.sizing import join_spread, partitions_for
+from tallyward.operators.skew import per_key
 from tallyward.quality import defects
 from tallyward.sources.raw import RawLayer
 from tallyward.staging.rules import join_patients
@@ -68,16 +70,21 @@ def staging_reconciliation(raw: RawLayer) -> DataFrame:
     for name, applies in amount_classes.items():
         tallies[f"{name}_rows"] = F.count_if(applies)
         tallies[f"{name}_paid"] = F.sum(F.when(applies, F.col("amount_paid")))
-    bills = raw.billing.groupBy("encounter_id").agg(
-        *(tally.alias(name) for name, tally in tallies.items())
-    )
+
+    def tally_bills(billing: DataFrame) -> DataFrame:
+        return billing.groupBy("encounter_id").agg(
+            *(tally.alias(name) for name, tally in tallies.items())
+        )
+
+    partitions = partitions_for(raw.encounters, raw.billing)
+    bills = per_key(raw.billing, ["encounter_id"], tally_bills, partitions=partitions)
 
     entries = [_entry("encounters", F.col("visit"), F.col("visits"), F.lit(None))] + [
         _entry("billing", _bill_outcome(name), F.col(f"{name}_rows"), F.col(f"{name}_paid"))
         for name in amount_classes
     ]
     return (
-        visits.join(bills, "encounter_id", "full")
+        join_spread(visits, bills, ["encounter_id"], "full", partitions)
         .groupBy("visit")
         .agg(F.count("visit").alias("visits"), *(F.sum(name).alias(name) for name in tallies))
         .select(F.inline(F.array(*entries)))

@@ -71,3 +71,10 @@ def test_streaks_reuse_a_shuffled_join_with_more_tasks(spark_as_if_large, clinic
     with settings(spark_as_if_large, {"spark.sql.shuffle.partitions": "20"}):
         streaks = JOBS["no_show_streaks"](spark_as_if_large, enlarged(clinic))
         assert record_shuffles(streaks) == [("patient_id", 20)] * 2
+
+
+def test_the_reconciliation_sizes_its_shuffles(spark, clinic, messy_clinic, enlarged):
+    outcomes = JOBS["staging_reconciliation"](spark, enlarged(clinic))
+    assert_sized_shuffles(outcomes, "patient_id", "encounter_id", "encounter_id")
+    assert_exact(spark, enlarged(messy_clinic), "staging_reconciliation")
+    assert_exact(spark, messy_clinic, "duplicate_encounters")
