@@ -84,3 +84,7 @@ class IndexedMirror(Mirror):
     def find(self, values: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that have one of these values in the indexed columns. Nulls match nothing."""
         return self._index.read(before, keys_of=values.select(self.by))
+
+    def updated(self, found: DataFrame, version: int) -> DataFrame:
+        """Rows found before a version as it left them, and all the rows that it indexed."""
+        return self._index.updated(found, version)

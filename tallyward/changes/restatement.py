@@ -24,7 +24,13 @@ from tallyward.sources.raw import RawLayer
 from tallyward.sources.stored import KeyedTable, by_id_range, by_month
 from tallyward.sources.tables import concurrently
 from tallyward.sources.workspace import materialize
-from tallyward.staging.rules import VISIT_KEY, bill_visits, eligible_visits, first_imports
+from tallyward.staging.rules import (
+    VISIT_KEY,
+    bill_visits,
+    eligible_visits,
+    first_imports,
+    per_patient,
+)
 
 # The columns that revenue depends on.
 VISITS = ENCOUNTERS.narrowed_to("encounter_id", *VISIT_KEY)
@@ -89,11 +95,12 @@ class RestatedRevenue:
         rebilled = self._visits.read(keys_of=self._bills.touched(version)).select(VISIT_KEY)
         keys = materialize(self._visits.touched(version).union(rebilled).distinct())
 
-        def worth(before: int) -> DataFrame:
-            encounters = materialize(self._visits.find(keys, before))
-            return self._revenue(encounters, materialize(self._bills.find(encounters, before)))
-
-        was, now = concurrently(keys.sparkSession, worth, [version, version + 1])
+        # Each stored table is searched once. The batch itself tells what became of the rows found.
+        old_visits = materialize(self._visits.find(keys, version))
+        new_visits = materialize(self._visits.updated(old_visits, version))
+        old_bills = materialize(self._bills.find(old_visits.unionByName(new_visits), version))
+        was = self._revenue(old_visits, old_bills)
+        now = self._revenue(new_visits, materialize(self._bills.updated(old_bills, version)))
         restated = add_up_months((self.read(), 1), (was, -1), (now, 1))
         self._months.upsert(restated.subtract(self.read()), F.col("total_encounters") == 0, version)
 
@@ -102,5 +109,6 @@ class RestatedRevenue:
         concurrently(of_visits.sparkSession, lambda pair: action(*pair), pairs)
 
     def _revenue(self, encounters: DataFrame, billing: DataFrame) -> DataFrame:
-        visits = first_imports(eligible_visits(encounters, self.snapshot.patients))
+        eligible = eligible_visits(encounters, self.snapshot.patients)
+        visits = per_patient(eligible, first_imports, encounters, self.snapshot.patients)
         return monthly_revenue_by_payer(bill_visits(visits, billing))

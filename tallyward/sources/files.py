@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Version 2 stores ids as differences, which takes far less room than their plain values.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder. Works for local paths and URIs alike."""

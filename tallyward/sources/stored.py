@@ -20,8 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.operators.relational import join_groups
+from tallyward.operators.sieve import rows_with_keys
 from tallyward.session import shuffle_partitions
-from tallyward.sources.files import child, list_names, locate, read_text, write_text
+from tallyward.sources.files import (
+    COMPACT_PARQUET,
+    child,
+    list_names,
+    locate,
+    read_text,
+    write_text,
+)
 from tallyward.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -153,7 +161,8 @@ class AppendTable:
         """Write a folder, and return the parts that have rows in it."""
         path = child(self.folder, name)
         writer = _in_parts(rows.to(self.schema), _part_of(self.layout, parts)).write
-        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", PART)
+        writer = writer.options(**COMPACT_PARQUET, partitionOverwriteMode="static")
+        writer.parquet(path, "overwrite", PART)
         written = [part for part in list_names(self.spark, path) if part.startswith(PART)]
         self._written |= {path, *(child(path, part) for part in written)}
         return written
@@ -254,14 +263,18 @@ class KeyedTable(AppendTable):
         if keys_of is None:
             return self._combine(self._folders(before))
         wanted = keys_of.select([key for key in self.keys if key in keys_of.columns])
-        return self._combine(self._folders(before, near=wanted), wanted.distinct())
+        return self._combine(self._folders(before, near=wanted), wanted)
+
+    def updated(self, rows: DataFrame, version: int) -> DataFrame:
+        """Rows that were read before a version, with all of that version's changes applied."""
+        batch = self.read_batch(version)
+        untouched = join_groups(rows, batch.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._present(batch))
 
     def _combine(self, folders: Folders, wanted: DataFrame | None = None) -> DataFrame:
         def scan(which: slice) -> DataFrame:
             rows = self._scan({part: names[which] for part, names in folders.items()})
-            if wanted is None:
-                return rows
-            return join_groups(rows, wanted, wanted.columns, "left_semi")
+            return rows if wanted is None else rows_with_keys(rows, wanted)
 
         rows, depth = scan(slice(1)), max(map(len, folders.values()), default=0)
         if depth > 1:
@@ -272,4 +285,7 @@ class KeyedTable(AppendTable):
                 latest = ranked.filter(F.col("_age") == 1).drop("_age")
             untouched = join_groups(rows, changes.select(self.keys), self.keys, "left_anti")
             rows = untouched.unionByName(latest)
+        return self._present(rows)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
         return rows.filter(~F.col("_deleted").eqNullSafe(True)).select(self.columns)

@@ -4,15 +4,19 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward import catalog
+from tallyward.changes.mirror import IndexedMirror
 from tallyward.operators import sizing
+from tallyward.operators.sieve import sieved
 from tallyward.reports import revenue
-from tallyward.session import shuffle_partitions
+from tallyward.session import settings, shuffle_partitions
 from tallyward.staging.layer import stage
 from tests.support import assert_matches_sql, plan_of
 
 JOBS = catalog.jobs()
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
 
 
 @pytest.fixture
@@ -78,3 +82,25 @@ def test_the_reconciliation_sizes_its_shuffles(spark, clinic, messy_clinic, enla
     assert_sized_shuffles(outcomes, "patient_id", "encounter_id", "encounter_id")
     assert_exact(spark, enlarged(messy_clinic), "staging_reconciliation")
     assert_exact(spark, messy_clinic, "duplicate_encounters")
+
+
+@pytest.mark.parametrize("slots, most_kept", [(1, 5000), (50, 200)])
+def test_a_sieve_keeps_all_wanted_rows_and_few_others_unless_full(spark, slots, most_kept):
+    rows = spark.range(5000).select(F.nullifzero("id").alias("key"))
+    wanted = {None, *range(50, 5000, 50)}
+    keys = spark.createDataFrame([(key,) for key in wanted], "key int")
+    kept = {row.key for row in sieved(rows, keys, slots).collect()}
+    assert wanted <= kept and len(kept) <= most_kept
+
+
+def test_restating_searches_each_index_once(spark, messy_clinic, enlarged, monkeypatch):
+    searched = []
+
+    def note(mirror, *arguments, find=IndexedMirror.find):
+        searched.append(mirror.table.name)
+        return find(mirror, *arguments)
+
+    monkeypatch.setattr(IndexedMirror, "find", note)
+    with settings(spark, TINY_BROADCASTS):
+        assert_exact(spark, enlarged(messy_clinic), "restate_monthly_revenue")
+    assert searched == ["encounters", "billing"]
