@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import money, money_sum, share
 from tallyward.operators.relational import first_label
+from tallyward.operators.sizing import join_spread, partitions_for
+from tallyward.operators.skew import per_key
 
 # Each bucket with the greatest age in days that it takes.
 AGE_BUCKETS = {"0-30": 30, "31-60": 60, "61-90": 90, "91-120": 120}
@@ -17,35 +19,43 @@ OLDEST_BUCKET, UNSENT = "over 120", "unsent"
 PAYMENT_DEADLINES = (30, 60, 90)
 
 
-def _accounts(postings: DataFrame) -> DataFrame:
+def _accounts(postings: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ``billing_id``, null included, with each posting counted once.
 
     Postings are summed before they meet the bills, so a much-posted bill skews no join.
     """
     first_payment = F.min(F.when(F.col("amount_received") > 0, F.col("posted_date")))
-    return (
-        postings.dropDuplicates(["posting_id"])
-        .groupBy("billing_id")
-        .agg(
+
+    def drop_copies(delivered: DataFrame) -> DataFrame:
+        return delivered.dropDuplicates(["posting_id"])
+
+    def sum_postings(posted: DataFrame) -> DataFrame:
+        return posted.groupBy("billing_id").agg(
             F.count("*").alias("posting_count"),
             money_sum("amount_received").alias("total_received"),
             money_sum("amount_written_off").alias("total_written_off"),
             first_payment.alias("first_paid"),
         )
-    )
+
+    once = per_key(postings, ["posting_id"], drop_copies)
+    return per_key(once, ["billing_id"], sum_postings, sample_from=postings, partitions=partitions)
 
 
 def _bills_as_of(
     billing: DataFrame, submissions: DataFrame, postings: DataFrame, as_of: date
 ) -> DataFrame:
     """Every bill with its account and its first sending, as they stood at the end of a day."""
-    sendings = (
-        submissions.filter(F.col("submitted_date") <= as_of)
-        .groupBy("billing_id")
-        .agg(F.min("submitted_date").alias("first_sent"), F.count("*").alias("sendings"))
-    )
-    accounts = _accounts(postings.filter(F.col("posted_date") <= as_of))
-    return billing.join(accounts, "billing_id", "left").join(sendings, "billing_id", "left")
+
+    def count_sendings(submitted: DataFrame) -> DataFrame:
+        first_sent = F.min("submitted_date").alias("first_sent")
+        return submitted.groupBy("billing_id").agg(first_sent, F.count("*").alias("sendings"))
+
+    partitions = partitions_for(billing, submissions, postings)
+    sent = submissions.filter(F.col("submitted_date") <= as_of)
+    sendings = per_key(sent, ["billing_id"], count_sendings, partitions=partitions)
+    accounts = _accounts(postings.filter(F.col("posted_date") <= as_of), partitions)
+    with_accounts = join_spread(billing, accounts, ["billing_id"], "left", partitions)
+    return join_spread(with_accounts, sendings, ["billing_id"], "left", partitions)
 
 
 def receivables_aging(

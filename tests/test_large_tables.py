@@ -104,3 +104,9 @@ def test_restating_searches_each_index_once(spark, messy_clinic, enlarged, monke
     with settings(spark, TINY_BROADCASTS):
         assert_exact(spark, enlarged(messy_clinic), "restate_monthly_revenue")
     assert searched == ["encounters", "billing"]
+
+
+def test_payment_speed_sizes_its_shuffles(spark_as_if_large, clinic, messy_clinic, enlarged):
+    speeds = JOBS["payer_payment_speed"](spark_as_if_large, enlarged(clinic))
+    assert_sized_shuffles(speeds, "posting_id", "billing_id", "billing_id", "billing_id")
+    assert_exact(spark_as_if_large, enlarged(messy_clinic), "payer_payment_speed")
