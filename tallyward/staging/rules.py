@@ -89,12 +89,16 @@ def eligible_visits(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 def stage_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The eligible encounter with the lowest id of each visit.
 
-    Spark applies the limit of one row per visit before any shuffle too, so a visit that was
-    imported a great many times is not gathered in one task.
+    For patients with very many encounters, Spark applies the limit of one row per visit before the
+    shuffle too, so a visit that was imported a great many times is not gathered in one task.
     """
     import_no = F.row_number().over(Window.partitionBy(VISIT_KEY).orderBy("encounter_id"))
-    numbered = eligible_visits(encounters, patients).withColumn("import_no", import_no)
-    return numbered.filter(F.col("import_no") == 1).drop("import_no")
+
+    def drop_repeats(visits: DataFrame) -> DataFrame:
+        numbered = visits.withColumn("import_no", import_no)
+        return numbered.filter(F.col("import_no") == 1).drop("import_no")
+
+    return per_patient(eligible_visits(encounters, patients), drop_repeats, encounters, patients)
 
 
 def first_imports(encounters: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyward.operators.sieve import sieved
 from tallyward.reports import revenue
 from tallyward.session import settings, shuffle_partitions
 from tallyward.staging.layer import stage
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, patient, plan_of, visit
 
 JOBS = catalog.jobs()
 TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
@@ -110,3 +110,19 @@ def test_payment_speed_sizes_its_shuffles(spark_as_if_large, clinic, messy_clini
     speeds = JOBS["payer_payment_speed"](spark_as_if_large, enlarged(clinic))
     assert_sized_shuffles(speeds, "posting_id", "billing_id", "billing_id", "billing_id")
     assert_exact(spark_as_if_large, enlarged(messy_clinic), "payer_payment_speed")
+
+
+def test_repeats_are_dropped_in_one_sized_shuffle(spark, clinic, messy_clinic, enlarged):
+    assert_sized_shuffles(JOBS["stg_encounters"](spark, enlarged(clinic)), "patient_id")
+    assert_exact(spark, enlarged(messy_clinic), "stg_encounters")
+
+
+def test_a_hot_patient_of_a_large_table_is_spread_out(spark_as_if_large, make_clinic, enlarged):
+    rows = range(6000)
+    source = make_clinic(
+        patients=[patient(key) for key in rows],
+        encounters=[visit(i, i if i % 3 else 0, "2023-01-01", provider_id=i) for i in rows],
+    )
+    staged = stage(spark_as_if_large, enlarged(source)).encounters
+    sizes = [size for _, size in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 10
