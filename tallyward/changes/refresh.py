@@ -65,7 +65,8 @@ class RefreshedVisits:
     def _restage(self, version: int, changes: DataFrame) -> DataFrame:
         self._raw.merge(changes, version)
         keys = self._raw.touched(version)
-        after = materialize(stage_encounters(self._raw.find(keys), self.snapshot.patients))
+        imports = materialize(self._raw.find(keys))
+        after = materialize(stage_encounters(imports, self.snapshot.patients))
         differences = materialize(visit_differences(self._staged.read(keys_of=keys), after))
         restaged = keys.distinct().join(after, VISIT_KEY, "left")
         self._staged.upsert(restaged, F.isnull("encounter_id"), version)

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallyward.operators.relational import join_groups
 from tallyward.operators.sieve import rows_with_keys
+from tallyward.operators.sizing import partitions_for
 from tallyward.session import shuffle_partitions
 from tallyward.sources.files import (
     COMPACT_PARQUET,
@@ -146,7 +147,7 @@ class AppendTable:
         parts, folders = self._state()
         folders = {} if replace else folders
         added, merged = f"batch-{batch:08d}", f"merged-{batch:08d}"
-        touched = self._write(rows, added, parts)
+        touched = self._write(rows, added, parts, is_whole=replace)
         if crowded := [part for part in touched if len(folders.get(part, ())) >= self.max_folders]:
             earlier = self._combine({part: folders.pop(part) for part in crowded})
             folders |= {part: [merged] for part in self._write(earlier, merged, parts)}
@@ -157,10 +158,14 @@ class AppendTable:
         log.info("Committed batch %d of %s", batch, self.folder)
         self._remove_own(self._written - self._needed())
 
-    def _write(self, rows: DataFrame, name: str, parts: int) -> list[str]:
+    def _arranged(self, rows: DataFrame, part: Column, is_whole: bool) -> DataFrame:
+        """A batch or the table's whole content with its parts, dealt out to the writing tasks."""
+        return _in_parts(rows, part)
+
+    def _write(self, rows: DataFrame, name: str, parts: int, is_whole: bool = False) -> list[str]:
         """Write a folder, and return the parts that have rows in it."""
         path = child(self.folder, name)
-        writer = _in_parts(rows.to(self.schema), _part_of(self.layout, parts)).write
+        writer = self._arranged(rows.to(self.schema), _part_of(self.layout, parts), is_whole).write
         writer = writer.options(**COMPACT_PARQUET, partitionOverwriteMode="static")
         writer.parquet(path, "overwrite", PART)
         written = [part for part in list_names(self.spark, path) if part.startswith(PART)]
@@ -271,6 +276,14 @@ class KeyedTable(AppendTable):
         untouched = join_groups(rows, batch.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(self._present(batch))
 
+    def _arranged(self, rows: DataFrame, part: Column, is_whole: bool) -> DataFrame:
+        """A large content is cut into even ranges of keys, however few parts it falls in."""
+        if is_whole and self.keys and (partitions := partitions_for(rows)):
+            dealt = rows.withColumn(PART, part).repartitionByRange(partitions, PART, *self.keys)
+        else:
+            dealt = _in_parts(rows, part)
+        return dealt.sortWithinPartitions(PART, *self.keys)
+
     def _combine(self, folders: Folders, wanted: DataFrame | None = None) -> DataFrame:
         def scan(which: slice) -> DataFrame:
             rows = self._scan({part: names[which] for part, names in folders.items()})

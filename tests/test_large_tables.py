@@ -12,6 +12,7 @@ from tallyward.operators import sizing
 from tallyward.operators.sieve import sieved
 from tallyward.reports import revenue
 from tallyward.session import settings, shuffle_partitions
+from tallyward.sources.stored import KeyedTable
 from tallyward.staging.layer import stage
 from tests.support import assert_matches_sql, patient, plan_of, visit
 
@@ -126,3 +127,17 @@ def test_a_hot_patient_of_a_large_table_is_spread_out(spark_as_if_large, make_cl
     staged = stage(spark_as_if_large, enlarged(source)).encounters
     sizes = [size for _, size in staged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 10
+
+
+def test_a_large_part_is_written_by_many_tasks(spark, clinic, enlarged, target):
+    visits = stage(spark, enlarged(clinic)).raw.encounters
+    table = KeyedTable(spark, target, visits.schema, ["encounter_id"])
+    table.create(visits)
+    files = table.read().select(F.input_file_name().alias("file"))
+    sizes = [size for _, size in files.groupBy("file").count().collect()]
+    assert sum(sizes) == visits.count() and max(sizes) < sum(sizes) / 8
+
+
+def test_a_batch_too_large_to_broadcast_is_refreshed_exactly(spark, messy_clinic, enlarged):
+    with settings(spark, TINY_BROADCASTS):
+        assert_exact(spark, enlarged(messy_clinic), "refresh_staged_encounters")
