@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.schema import AMOUNT, DATE, ID, INT, TEXT, TIMESTAMP, Table
-from tallyward.sources.files import child, exists
+from tallyward.sources.files import COMPACT_PARQUET, child, exists
 
 log = logging.getLogger(__name__)
 
@@ -143,6 +143,8 @@ def write_table(
     writer = rows.write.option("partitionOverwriteMode", "static")
     if FORMATS[file_format] == "csv":
         writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    else:
+        writer = writer.options(**COMPACT_PARQUET)
     writer.save(path, FORMATS[file_format], "overwrite", partition_by)
     log.info("Wrote %s", path)
     return _reader(rows.sparkSession, file_format).schema(rows.schema).load(path)

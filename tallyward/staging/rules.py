@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import standardize
-from tallyward.operators.sizing import partitions_for
+from tallyward.operators.sizing import join_spread, partitions_for
 from tallyward.operators.skew import Step, estimated_bytes, join_skewed, per_key
 from tallyward.session import broadcast_limit, shuffle_partitions
+from tallyward.sources.workspace import materialize
 
 # Encounters that agree in these columns are one visit, imported more than once.
 VISIT_KEY = ["patient_id", "provider_id", "visit_date"]
@@ -136,9 +137,23 @@ def has_valid_amounts() -> Column:
 
 
 def stage_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Bills with valid amounts whose encounter exists in the raw layer, staged or not."""
+    """Bills with valid amounts whose encounter exists in the raw layer, staged or not.
+
+    Of large tables only the encounter ids are shuffled, to find the unknown ones. As long as those
+    are few enough to be broadcast, the bills themselves stay where they are.
+    """
     valid, recorded = billing.filter(has_valid_amounts()), encounters.select("encounter_id")
-    return join_encounters(valid, recorded, "left_semi", billing).select(billing.columns)
+    if not (partitions := partitions_for(billing, encounters)):
+        return join_encounters(valid, recorded, "left_semi", billing).select(billing.columns)
+    key = ["encounter_id"]
+    linked = valid.dropna(subset=key)
+
+    def distinct_ids(bills: DataFrame) -> DataFrame:
+        return bills.select(key).distinct()
+
+    named = per_key(linked, key, distinct_ids, sample_from=billing, partitions=partitions)
+    unknown = materialize(join_spread(named, recorded, key, "left_anti", partitions))
+    return join_encounters(linked, unknown, "left_anti", billing).select(billing.columns)
 
 
 def bill_visits(visits: DataFrame, billing: DataFrame) -> DataFrame:

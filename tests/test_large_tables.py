@@ -13,6 +13,7 @@ from tallyward.operators.sieve import sieved
 from tallyward.reports import revenue
 from tallyward.session import settings, shuffle_partitions
 from tallyward.sources.stored import KeyedTable
+from tallyward.sources.tables import write_table
 from tallyward.staging.layer import stage
 from tests.support import assert_matches_sql, patient, plan_of, visit
 
@@ -141,3 +142,20 @@ def test_a_large_part_is_written_by_many_tasks(spark, clinic, enlarged, target):
 def test_a_batch_too_large_to_broadcast_is_refreshed_exactly(spark, messy_clinic, enlarged):
     with settings(spark, TINY_BROADCASTS):
         assert_exact(spark, enlarged(messy_clinic), "refresh_staged_encounters")
+
+
+def test_staging_shuffles_no_whole_bill(spark, spark_as_if_large, clinic, messy_clinic, enlarged):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert record_shuffles(JOBS["stg_billing"](spark, enlarged(clinic))) == []
+    assert_exact(spark_as_if_large, enlarged(messy_clinic), "stg_billing")
+
+
+def test_tables_are_stored_more_tightly_than_by_default(spark, clinic, tmp_path):
+    bills = stage(spark, clinic).raw.billing
+    bills.write.parquet(str(tmp_path / "plain.parquet"))
+    write_table(bills, str(tmp_path), "tight")
+    plain, tight = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"{name}.parquet/part-*"))
+        for name in ("plain", "tight")
+    )
+    assert 0 < tight < 0.6 * plain
