@@ -19,7 +19,7 @@ OLDEST_BUCKET, UNSENT = "over 120", "unsent"
 PAYMENT_DEADLINES = (30, 60, 90)
 
 
-def _accounts(postings: DataFrame, partitions: int | None = None) -> DataFrame:
+def _accounts(postings: DataFrame, partitions: int | None) -> DataFrame:
     """One row per ``billing_id``, null included, with each posting counted once.
 
     Postings are summed before they meet the bills, so a much-posted bill skews no join.
@@ -91,9 +91,10 @@ def reconcile_payments(billing: DataFrame, postings: DataFrame) -> DataFrame:
     """
     issues = {"unknown_bill": F.isnull("is_billed"), "not_posted": F.isnull("posting_count")}
     difference = money(money("total_received") - money("amount_paid"))
+    bills = billing.withColumn("is_billed", F.lit(True))
+    partitions = partitions_for(billing, postings)
     return (
-        billing.withColumn("is_billed", F.lit(True))
-        .join(_accounts(postings), "billing_id", "full")
+        join_spread(bills, _accounts(postings, partitions), ["billing_id"], "full", partitions)
         .filter(F.isnull("is_billed") | (difference != 0))
         .select(
             "billing_id",

@@ -159,3 +159,9 @@ def test_tables_are_stored_more_tightly_than_by_default(spark, clinic, tmp_path)
         for name in ("plain", "tight")
     )
     assert 0 < tight < 0.6 * plain
+
+
+def test_reconciling_payments_sizes_its_shuffles(spark, clinic, messy_clinic, enlarged):
+    issues = JOBS["reconcile_payments"](spark, enlarged(clinic))
+    assert_sized_shuffles(issues, "posting_id", "billing_id", "billing_id")
+    assert_exact(spark, enlarged(messy_clinic), "reconcile_payments")
