@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Container
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -61,7 +62,6 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    number: int = 0
     tag: str = ""
     slot: int = 0
     region: int = UNMARKED
@@ -100,7 +100,8 @@ class _BlockReader(HTMLParser):
         self.around_title: set[int] = set()
         self.blocks: list[Block] = []
         self.regions: set[int] = set()
-        self._open, self._open_tags = [_Element()], Counter()
+        self._open, self._open_tags = [_Element()], defaultdict(int)
+        self._open_numbers = [0]
         self._pieces: list[str] = []
         self._link_size, self._numbers, self._trusted = 0, count(1), trusted
         self.feed(html)
@@ -121,15 +122,16 @@ class _BlockReader(HTMLParser):
         if tag not in VOID_TAGS:
             if len(self._open) > MAX_DEPTH:
                 self._close(self._open[-1].tag)
-            element = _child(self._open[-1], next(self._numbers), tag, dict(attrs))
-            if element.number in self._trusted:
+            number, element = next(self._numbers), _child(self._open[-1], tag, attrs)
+            if number in self._trusted:
                 element = element._replace(is_chrome=False)
             self._open.append(element)
+            self._open_numbers.append(number)
             self._open_tags[tag] += 1
             if not element.is_chrome:
                 self.regions.add(element.region)
             if tag == "h1" and element.region == ARTICLE and not self.around_title:
-                self.around_title = {outer.number for outer in self._open}
+                self.around_title = set(self._open_numbers)
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -146,6 +148,10 @@ class _BlockReader(HTMLParser):
         # Browsers read "<![" as the start of a comment. The base class may raise an error instead.
         return self.parse_bogus_comment(start, report)
 
+    def updatepos(self, start, end):
+        # The base class counts lines and columns here, which nothing asks for.
+        return end
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of this name, if any, and all that are open inside it."""
         closed = None
@@ -153,6 +159,7 @@ class _BlockReader(HTMLParser):
             if self._open[-1].tag in BLOCK_TAGS:
                 self._end_block()
             closed = self._open.pop().tag
+            self._open_numbers.pop()
             self._open_tags[closed] -= 1
 
     def _end_block(self) -> None:
@@ -165,20 +172,37 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_size = [], 0
 
 
-def _child(parent: _Element, number: int, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
     """What an element is, given its parent."""
-    words, is_hidden, role = [], False, attributes.get("role")
-    if attributes and tag not in ("html", "body"):
+    if not attrs:
+        return _classify(parent, tag)
+    attributes, names, is_hidden = dict(attrs), "", False
+    if tag not in ("html", "body"):
         # The id of a heading is made from its words, and says nothing about its purpose.
         named_by = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
-        names = " ".join(attributes.get(name) or "" for name in named_by)
-        words = re.findall("[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_CLASS.sub("", names))
-        words = [word.lower() for word in words]
+        names = " ".join([attributes.get(name) or "" for name in named_by])
         style = (attributes.get("style") or "").replace(" ", "").lower()
         is_hidden = "hidden" in attributes or "display:none" in style
-
+    is_body = attributes.get("itemprop") == "articleBody"
+    is_link = tag == "a" and "href" in attributes
+    return _classify(parent, tag, names, attributes.get("role"), is_hidden, is_body, is_link)
+
+
+@lru_cache(maxsize=4096)
+def _classify(
+    parent: _Element,
+    tag: str,
+    names: str = "",
+    role: str | None = None,
+    is_hidden: bool = False,
+    is_body: bool = False,
+    is_link: bool = False,
+) -> _Element:
+    """Siblings, and pages with one template, ask this about the same elements again and again."""
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_CLASS.sub("", names))
+    words = [word.lower() for word in words]
     is_main = "main" in (tag, role)
-    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+    is_article = "article" in (tag, role) or is_body
     region = max(parent.region, ARTICLE if is_article else MAIN if is_main else UNMARKED)
     # A header of the page is chrome, but that of an article holds its title.
     is_header = tag == "header" or words[:1] == ["header"]
@@ -190,12 +214,11 @@ def _child(parent: _Element, number: int, tag: str, attributes: dict[str, str |
     )
     path = " ".join([tag, *words]) if tag in BLOCK_TAGS else ""
     return _Element(
-        number,
         tag,
         zlib.crc32(path.encode(), parent.slot),
         region,
         is_hidden or (is_chrome and not is_main),
         parent.in_header or is_header,
         parent.in_heading or tag in HEADING_TAGS,
-        parent.in_link or (tag == "a" and "href" in attributes),
+        parent.in_link or is_link,
     )

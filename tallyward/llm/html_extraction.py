@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyward.llm.batches import (
+    as_lists,
     blocks,
     covered,
     list_offsets,
@@ -44,6 +45,7 @@ from tallyward.sources.workspace import materialize, scratch_copy, without_kept_
 
 GROUP_BYTES = 6 << 20
 PAGES_PER_BATCH = 500
+HASH_BYTES = 8
 # The large shuffles go in passes, so that the disks hold one share of them after the other.
 COUNTING_PASSES, TEXT_PASSES = 8, 4
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?([^/?#:\s]*)"
@@ -58,10 +60,11 @@ MANY_PAGES = 5
 
 BLOCK_FIELDS = {"text": "string", "slot": "int64", "region": "int8", "is_heading": "bool"}
 PARSED_SCHEMA = (
-    "page_id long, url string, site long, bytes int, part long, "
+    "page_id long, url string, site long, tokens long, part long, "
     "blocks array<struct<text: string, slot: long, region: byte, is_heading: boolean>>"
 )
 COUNTS_SCHEMA = "part long, run long, pages long"
+LISTED_SCHEMA = "bucket int, part long, runs array<long>, pages array<int>"
 MEASURED_SCHEMA = (
     "site long, part long, page long, slot long, region byte, is_heading boolean, "
     "place int, size long, repeated long, most_pages long"
@@ -85,20 +88,18 @@ def extract_main_text(
     page takes memory in proportion to its length.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    html = F.coalesce("html", F.lit(""))
     parsed = pages.select(
         F.col("page_id").cast("long"),
         "url",
         F.when(host != "", F.xxhash64(host)).alias("site"),
-        F.octet_length(html).alias("bytes"),
-        html.alias("text"),
-    ).mapInArrow(partial(_parse, group_bytes), PARSED_SCHEMA)
+        F.coalesce("html", F.lit("")).alias("text"),
+    ).mapInArrow(partial(_parse, min_run, group_bytes), PARSED_SCHEMA)
 
     compact = settings(pages.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"})
     with compact, without_kept_shuffles(pages.sparkSession):
         stored = materialize(parsed.withColumn("page", F.monotonically_increasing_id()))
         hosted = stored.filter(F.isnotnull("site") & (F.size("blocks") > 0)).drop("page_id", "url")
-        template = _template_blocks(hosted, min_run)
+        template = _template_blocks(hosted, min_run, group_bytes)
         dropped = materialize(template.groupBy("page").agg(F.collect_set("place").alias("dropped")))
 
     places = F.transform("blocks", lambda _, place: place)
@@ -113,33 +114,59 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     Returns the starts in that order, and for each the number of its interval: the neighbours with
     which it has a common prefix of ``depth`` tokens. Tokens are small non-negative integers.
     """
-    rank, known = tokens.astype(np.int64) + 1, 1
-    while known < depth:
-        step = min(known, depth - known)
-        following = np.append(rank, np.zeros(step, np.int64))[step:]
-        rank = np.unique_inverse(rank * (rank.max() + 1) + following).inverse_indices + 1
+    rank = np.zeros(len(tokens) + depth, np.int64)
+    rank[: len(tokens)] = tokens
+    rank[: len(tokens)] += 1
+    starts, is_first = np.arange(len(tokens)), np.ones(len(tokens), bool)
+    tied, known = np.arange(len(tokens)), 1
+    while len(tied):
+        step, some = min(known, depth - known), starts[tied]
+        keys, order = _sort_stably(rank[some] * (rank.max() + 1) + rank[step:][some])
+        starts[tied] = some = some[order]
+        is_first[tied] = heads = starts_group(keys)
         known += step
-    entries = np.sort(rank << 32 | np.arange(len(rank)))
-    return entries & 0xFFFFFFFF, np.cumsum(starts_group(entries >> 32)) - 1
-
-
-def _parse(group_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read each page's ``blocks``, and number the groups of consecutive pages as ``part``."""
+        if known == depth:
+            break
+        # A suffix alone in its interval has found its place, and is not sorted again.
+        rank[some] = np.maximum.accumulate(tied * heads) + 1
+        tied = tied[~(heads & np.append(heads[1:], True))]
+    return starts, np.cumsum(is_first) - 1
+
+
+def _sort_stably(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in order, and their former places. Equal keys keep their order."""
+    bits = len(keys).bit_length()
+    if int(keys.max()) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    # Sorting numbers that carry their place is several times faster than an indirect sort.
+    entries = keys << bits
+    entries |= np.arange(len(keys))
+    entries.sort()
+    return entries >> bits, entries & ((1 << bits) - 1)
+
+
+def _parse(
+    min_run: int, group_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each page's ``blocks``, their ``tokens``, and its group of consecutive pages as ``part``."""
     block_lists = pa.list_(pa.struct(BLOCK_FIELDS))
     first_part = TaskContext.get().partitionId() << 32
     for part, group in enumerate(blocks(batches, group_bytes), first_part):
         for some in slices([group], PAGES_PER_BATCH):
             found = [content_blocks(html.as_py()) for html in some["text"]]
+            tokens = [sum(max(b.text.count(" ") + 2, min_run) for b in page) for page in found]
             yield (
                 some.drop_columns("text")
+                .append_column("tokens", pa.array(tokens, pa.int64()))
                 .append_column("part", pa.repeat(part, len(some)))
                 .append_column("blocks", pa.array(found, block_lists))
             )
 
 
-def _template_blocks(pages: DataFrame, min_run: int) -> DataFrame:
+def _template_blocks(pages: DataFrame, min_run: int, group_bytes: int) -> DataFrame:
     """The ``page`` and ``place`` of all blocks that are boilerplate."""
-    runs = _repeated_runs(pages, min_run)
+    runs = _repeated_runs(pages, min_run, group_bytes)
     measured = _per_group(pages, runs, partial(_measure, min_run), MEASURED_SCHEMA)
     size, repeated = F.col("size"), F.col("repeated")
     sums = F.sum(size).alias("size"), F.sum(repeated).alias("repeated")
@@ -163,21 +190,33 @@ def _template_blocks(pages: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def _repeated_runs(pages: DataFrame, min_run: int) -> DataFrame:
-    """Each group's runs that two or more pages of their host have, with that number of pages."""
+def _repeated_runs(pages: DataFrame, min_run: int, group_bytes: int) -> DataFrame:
+    """Each group's runs that two or more pages of their host have, with that number of pages.
+
+    There are about as many runs as words, too many for a row each. So a group lists its counts by
+    bucket, a range of hashes, and one task adds up the lists that all groups have for a bucket.
+    """
     # A host is counted in one pass. One that would overfill it shares its runs out over several.
-    sizes = materialize(pages.groupBy("site").agg(F.sum("bytes").alias("bytes")))
-    per_pass = (sizes.agg(F.sum("bytes")).first()[0] or 0) / COUNTING_PASSES
+    sizes = materialize(pages.groupBy("site").agg(F.sum("tokens").alias("tokens")))
+    per_pass = (sizes.agg(F.sum("tokens")).first()[0] or 0) / COUNTING_PASSES
     shares = F.lit(1)
-    for site, size in sizes.filter(F.col("bytes") > per_pass).collect():
+    for site, size in sizes.filter(F.col("tokens") > per_pass).collect():
         needed = min(math.ceil(size / per_pass), COUNTING_PASSES)
         shares = F.when(F.col("site") == site, needed).otherwise(shares)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
 
     def in_pass(number: int) -> DataFrame:
         share = F.pmod(number - F.col("site") % COUNTING_PASSES, F.lit(COUNTING_PASSES))
-        some = pages.filter(share < shares).withColumns({"share": share, "shares": shares})
-        counts = some.mapInArrow(partial(_count, min_run), COUNTS_SCHEMA)
-        return materialize(_over_the_host(counts).filter(F.col("pages") >= 2))
+        runs = sizes.filter(share < shares).agg(F.sum(F.col("tokens") / shares)).first()[0] or 0
+        buckets = max(math.ceil(HASH_BYTES * runs / group_bytes), cores) if runs else 1
+        return materialize(
+            pages.filter(share < shares)
+            .withColumns({"share": share, "shares": shares})
+            .mapInArrow(partial(_count, min_run, buckets), LISTED_SCHEMA)
+            .repartitionById(buckets, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(_add_up, COUNTS_SCHEMA)
+        )
 
     return reduce(DataFrame.union, map(in_pass, range(COUNTING_PASSES)))
 
@@ -284,11 +323,10 @@ class _Runs:
         """For each run, the value of a column that is the same on all its pages."""
         return self.pages[column].to_numpy()[self.first_page]
 
-    def counts(self, is_counted: np.ndarray) -> pa.Table:
+    def counts(self, is_counted: np.ndarray) -> np.ndarray:
         """For each run, how many of the group's counted pages have it."""
         is_new_page = starts_group(self._run, self._page) & is_counted[self._page]
-        pages = np.bincount(self._run[is_new_page], minlength=len(self.hashes))
-        return pa.table({"part": self.of_host("part"), "run": self.hashes, "pages": pages})
+        return np.bincount(self._run[is_new_page], minlength=len(self.hashes))
 
     def totals(self, known: pa.Table) -> np.ndarray:
         """For each run, its ``pages`` in a table of runs, or 0 if it is not listed."""
@@ -302,7 +340,9 @@ class _Runs:
         return np.diff(before[self._bounds])
 
 
-def _count(min_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    min_run: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Count the pages of all runs in their host's ``share``, also of those that are seen once."""
 
     def stretches() -> Iterator[pa.RecordBatch]:
@@ -311,17 +351,42 @@ def _count(min_run: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield from (batch[start:end] for start, end in pairwise([*heads, len(batch)]))
 
     # A group that is read in several pieces is counted in pieces, which add up the same.
-    for _, group in groupby(stretches(), lambda rows: rows["part"][0].as_py()):
+    for part, group in groupby(stretches(), lambda rows: rows["part"][0].as_py()):
         runs = _Runs(pa.Table.from_batches(list(group)), min_run)
-        is_due = runs.hashes % runs.of_host("shares") == runs.of_host("share")
-        yield from runs.counts(np.ones(len(runs.pages), bool)).filter(is_due).to_batches()
+        due = np.flatnonzero(runs.hashes % runs.of_host("shares") == runs.of_host("share"))
+        bucket = (runs.hashes[due].view(np.uint64) >> 32) * buckets >> 32
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        due, bucket = due[order], bucket[order]
+        heads = np.flatnonzero(starts_group(bucket))
+        offsets, pages = np.append(heads, len(due)), runs.counts(np.ones(len(runs.pages), bool))
+        yield pa.record_batch(
+            {
+                "bucket": bucket[heads].astype(np.int32),
+                "part": np.full(len(heads), part),
+                "runs": as_lists(offsets, runs.hashes[due]),
+                "pages": as_lists(offsets, pages[due].astype(np.int32)),
+            }
+        )
+
+
+def _add_up(lists: pa.Table) -> pa.Table:
+    """A row for each listed run that is on two or more pages in all, with that total."""
+    runs, pages = (pc.list_flatten(lists[name]).to_numpy() for name in ("runs", "pages"))
+    part = np.repeat(lists["part"].to_numpy(), pc.list_value_length(lists["runs"]).to_numpy())
+    ordered = np.sort(runs)
+    repeated = np.union1d(ordered[~starts_group(ordered)], runs[pages >= 2])
+    found = pc.index_in(runs, pa.array(repeated))
+    rows, same = pc.indices_nonzero(found.is_valid()).to_numpy(), found.drop_null().to_numpy()
+    totals = np.bincount(same, pages[rows]).astype(np.int64)
+    return pa.table({"part": part[rows], "run": runs[rows], "pages": totals[same]})
 
 
 def _count_originals(min_run: int, pages: pa.Table, known: pa.Table) -> pa.Table:
     runs = _Runs(pages, min_run)
     counts = runs.counts(runs.pages["is_original"].is_valid().to_numpy())
     needed = runs.of_host("needed")
-    return counts.append_column("needed", [needed]).filter(runs.totals(known) >= needed)
+    columns = {"part": runs.of_host("part"), "run": runs.hashes, "pages": counts, "needed": needed}
+    return pa.table(columns).filter(runs.totals(known) >= needed)
 
 
 def _measure(min_run: int, pages: pa.Table, known: pa.Table) -> pa.Table:

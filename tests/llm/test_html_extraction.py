@@ -57,6 +57,12 @@ def test_blocks_of_single_pages(page, expected):
     assert [block.text for block in content_blocks(page)] == expected
 
 
+def test_equal_tags_are_judged_by_their_own_surroundings_and_attributes():
+    page = "<p class=x>a<nav><p class=x>b</nav><p class=x hidden>c<p><a name=n>d</a><p><a href=n>e"
+    for _ in range(2):
+        assert [block.text for block in content_blocks(page)] == ["a", "d"]
+
+
 @pytest.mark.parametrize("depth", [1, 3, 6, 400])
 def test_the_suffix_array_matches_sorting(depth):
     tokens = np.random.default_rng(0).integers(3, size=300)
@@ -66,6 +72,33 @@ def test_the_suffix_array_matches_sorting(depth):
     assert intervals.tolist() == [sorted(set(prefixes)).index(prefixes[start]) for start in starts]
 
 
+@pytest.mark.parametrize("spacing", [1, 1 << 24])
+def test_the_suffix_array_sorts_rare_repeats_among_small_and_large_tokens(spacing):
+    tokens = np.random.default_rng(1).integers(100, size=300) * spacing
+    tokens[200:220], tokens[-4:] = tokens[10:30], tokens[10:14]
+    prefixes = [tuple(tokens[start : start + 6]) for start in range(len(tokens))]
+    starts, intervals = suffix_array(tokens, 6)
+    assert starts.tolist() == sorted(range(len(tokens)), key=prefixes.__getitem__)
+    assert intervals.tolist() == [sorted(set(prefixes)).index(prefixes[start]) for start in starts]
+
+
+def test_long_articles_do_not_become_a_row_per_word(spark, monkeypatch):
+    frame_type, made = type(spark.range(0)), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def recorded(*arguments):
+        made.append(map_in_arrow(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(frame_type, "mapInArrow", recorded)
+    stories = {number: [*story(number), prose(1000 + number, 5000)] for number in range(12)}
+    rows = [(n, f"http://a.example/{n}", unmarked_page(n, s)) for n, s in stories.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    expected = [(number, "\n\n".join(blocks)) for number, blocks in stories.items()]
+    assert_same_rows(rows_of(extract_main_text(pages), "page_id", "text"), expected)
+    assert 12 < sum(frame.count() for frame in made) < 12 * 5000 / 10
+
+
 @pytest.mark.parametrize("group_bytes", [80_000, 1 << 20])
 def test_a_template_is_found_by_repetition_alone_and_copied_stories_stay(spark, group_bytes):
     stories = {number: story(number) for number in range(120)}
